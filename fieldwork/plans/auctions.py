@@ -203,3 +203,45 @@ WITH a AS (SELECT auctionId, min(item) AS item, max(price) AS price, max({_OPEN}
 SELECT item, count(*) AS n_auctions, avg(price / open_bid) AS avg_markup
 FROM a WHERE price IS NOT NULL AND open_bid > 0 GROUP BY item
 """
+
+
+# ---- the load-and-report job ---------------------------------------------------------------
+
+SQL_BIDS_PER_AUCTION = "SELECT auctionId, count(bid) AS n_bids FROM {view} GROUP BY auctionId"
+SQL_MAX_PRICE = "SELECT auctionId, max(price) AS max_price FROM {view} GROUP BY auctionId"
+
+
+def auction_job(spark: SparkSession, bids_raw: DataFrame, view: str, out_dir: str) -> DataFrame:
+    """Bind bid rows, keep them as a cached view, and write the auction reports.
+
+    The nine fields are bound by position with the price as a number. While the
+    view is cached, the job writes total bids, distinct auctions, bids per
+    auction and highest price per auction (the last two in SQL over the view)
+    and the per-item report under ``out_dir``, then releases the cache. It
+    returns the per-item report read back from its output.
+    """
+    from fieldwork.schemas import BID_COLUMNS
+    from fieldwork.sinks import cache_table, write_parquet
+    from fieldwork.sources import bind_by_position
+
+    bound = bind_by_position(bids_raw, BID_COLUMNS).withColumn("price", F.col("price").cast("double"))
+    cached = cache_table(spark, bound, view)
+    try:
+        write_parquet(total_bids(cached), f"{out_dir}/total_bids")
+        write_parquet(distinct_auctions(cached), f"{out_dir}/distinct_auctions")
+        write_parquet(spark.sql(SQL_BIDS_PER_AUCTION.format(view=view)), f"{out_dir}/bids_per_auction")
+        write_parquet(spark.sql(SQL_MAX_PRICE.format(view=view)), f"{out_dir}/max_price")
+        write_parquet(item_report(cached), f"{out_dir}/items")
+    finally:
+        spark.catalog.uncacheTable(view)
+    return spark.read.parquet(f"{out_dir}/items")
+
+
+def auction_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the auction job on the stored bids with a fresh view name and folder."""
+    import uuid
+
+    from fieldwork.session import work_dir
+
+    return auction_job(spark, _bids(spark, base_dir), f"bids_{uuid.uuid4().hex[:12]}",
+                       work_dir(spark, "auction-job"))

@@ -328,3 +328,41 @@ _MOD_TS = f"""CASE WHEN {_mod(1)} <> '' AND CAST({_mod(4)} AS INT) BETWEEN 1 AND
 LATEST_INCIDENTS_SQL = f"""SELECT CCN, REPORTDATETIME, SHIFT, OFFENSE, METHOD, LASTMODIFIEDDATE FROM ({CLEAN_SQL})
 QUALIFY row_number() OVER (PARTITION BY CCN ORDER BY {_MOD_TS} DESC NULLS LAST, OFFENSE, METHOD, SHIFT,
   REPORTDATETIME, LASTMODIFIEDDATE) = 1"""
+
+
+# ---- jobs ----------------------------------------------------------------------------------
+
+def crime_job(spark: SparkSession, incidents_raw: DataFrame, officers: DataFrame, out_dir: str) -> DataFrame:
+    """Drop header lines, export method counts and officer-joined incidents as Parquet.
+
+    Both outputs fail if their folder exists. Returns the joined rows read back
+    from what was written.
+    """
+    from fieldwork.sinks import write_parquet
+
+    incidents = without_headers(incidents_raw)
+    write_parquet(count_by(incidents, "METHOD"), f"{out_dir}/methods")
+    write_parquet(officer_join(incidents, officers), f"{out_dir}/officer_incidents")
+    return spark.read.parquet(f"{out_dir}/officer_incidents")
+
+
+def crime_sql_job(spark: SparkSession, incidents_raw: DataFrame, view: str) -> DataFrame:
+    """Bind the twenty named columns (all required), register a view, count methods in SQL."""
+    from fieldwork.schemas import INCIDENTS
+    from fieldwork.sources import bind_schema
+
+    bound = bind_schema(incidents_raw, INCIDENTS)
+    return sql_over_view(bound, view, SQL_BY_METHOD)
+
+
+def crime_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the crime export job into a fresh folder."""
+    from fieldwork.session import work_dir
+
+    return crime_job(spark, _raw_incidents(spark, base_dir), _officers(spark, base_dir),
+                     work_dir(spark, "crime-job"))
+
+
+def crime_sql_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the SQL method count over the bound raw incidents."""
+    return crime_sql_job(spark, _raw_incidents(spark, base_dir), INCIDENTS_VIEW)

@@ -323,3 +323,44 @@ SELECT strftime(make_date(1970, 1, 1) + CAST(floor(ts / 86400) AS INTEGER), '%Y-
        count(*) AS n, avg(rating) AS avg_rating
 FROM v GROUP BY 1
 """
+
+
+# ---- the load-and-publish job --------------------------------------------------------------
+
+def movie_ratings_job(spark: SparkSession, movies_raw: DataFrame, ratings_raw: DataFrame,
+                      database: str, suffix: str, out_dir: str) -> DataFrame:
+    """Load movies and ratings, publish both as catalog tables, and report on them.
+
+    Fields of both inputs are bound by position. Rating rows whose rating is not
+    a whole number are set aside (written with their reason under
+    ``out_dir/quarantine``); the rest are published with an integer rating.
+    The unique-rater count, ten best and twenty worst titles are written under
+    ``out_dir``; the returned rating count and mean per title is computed from
+    the published tables.
+    """
+    from fieldwork.schemas import MOVIE_COLUMNS, RATING_COLUMNS
+    from fieldwork.sinks import save_table, write_parquet
+    from fieldwork.sources import bind_by_position
+
+    m = bind_by_position(movies_raw, MOVIE_COLUMNS)
+    r = bind_by_position(ratings_raw, RATING_COLUMNS)
+    write_parquet(quarantine(r), f"{out_dir}/quarantine")
+    movies_table = f"{database}.movies_{suffix}"
+    ratings_table = f"{database}.ratings_{suffix}"
+    save_table(m, movies_table)
+    save_table(valid_ratings(r), ratings_table)
+    published_m, published_r = spark.table(movies_table), spark.table(ratings_table)
+    write_parquet(unique_raters(published_r), f"{out_dir}/unique_raters")
+    write_parquet(top_rated(published_r, published_m), f"{out_dir}/top_rated")
+    write_parquet(worst_rated(published_r, published_m), f"{out_dir}/worst_rated")
+    return per_title(published_r, published_m).select("movieName", "n", "avg_rating")
+
+
+def movie_ratings_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the load-and-publish job on the stored tables with fresh table names."""
+    import uuid
+
+    from fieldwork.session import work_dir
+
+    return movie_ratings_job(spark, _movies(spark, base_dir), _ratings(spark, base_dir),
+                             "fieldwork_movies", uuid.uuid4().hex[:12], work_dir(spark, "movie-ratings-job"))

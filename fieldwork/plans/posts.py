@@ -133,3 +133,47 @@ TOP_SHARED_PER_CATEGORY_SQL = f"""SELECT category, CAST(rk AS INTEGER) AS rank,
     row_number() OVER (PARTITION BY category ORDER BY {count_sql('shares')} DESC NULLS LAST, type,
                        {count_sql('post_month')} NULLS LAST) AS rk
   FROM ({CLEAN_SQL})) WHERE rk <= 3"""
+
+
+# ---- the intermediate-table job ------------------------------------------------------------
+
+INTERMEDIATE_DDL = (
+    "CREATE TABLE {table} (post_month STRING, post_weekday STRING, type STRING, "
+    "category STRING, comment STRING, `like` INT, share INT) USING parquet"
+)
+
+
+def intermediate_job(spark: SparkSession, posts_raw: DataFrame, table: str, out_dir: str) -> DataFrame:
+    """Build the managed intermediate table and write the three post reports.
+
+    Header lines are dropped, the table is created, and rows are inserted
+    matching columns by position. December maximum likes, the third most
+    shared post and maximum likes per category are then computed from the
+    table and written under ``out_dir``. Returns the table's rows.
+    """
+    from fieldwork.sinks import insert_by_position, write_parquet
+
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.', 1)[0]}")
+    spark.sql(INTERMEDIATE_DDL.format(table=table))
+    insert_by_position(intermediate(without_headers(posts_raw)), table)
+    stored = spark.table(table)
+    as_posts = stored.select(
+        "post_month", "type", "category",
+        F.col("like").cast("string").alias("likes"), F.col("share").cast("string").alias("shares"),
+    )
+    write_parquet(december_max_likes(as_posts), f"{out_dir}/december_max_likes")
+    write_parquet(third_most_shared(as_posts), f"{out_dir}/third_most_shared")
+    write_parquet(max_likes_by_category(as_posts), f"{out_dir}/max_likes_by_category")
+    return stored
+
+
+def posts_intermediate_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the intermediate-table job with a fresh table name."""
+    import uuid
+
+    from fieldwork.session import work_dir
+
+    table = f"fieldwork_posts.intermediate_{uuid.uuid4().hex[:12]}"
+    return intermediate_job(spark, read_table(spark, base_dir, "posts"), table,
+                            work_dir(spark, "posts-intermediate"))
