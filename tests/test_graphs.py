@@ -1,0 +1,118 @@
+"""Iterative analyses checked against brute-force answers computed here."""
+
+import numpy as np
+import pytest
+
+from fieldwork.plans import graphs
+from tests.oracle import duck
+
+
+def _components_brute(pairs):
+    parent = {}
+
+    def find(a):
+        while parent.setdefault(a, a) != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    by_auction = {}
+    for bidder, auction in pairs:
+        find(bidder)
+        if auction in by_auction:
+            ra, rb = find(by_auction[auction]), find(bidder)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        else:
+            by_auction[auction] = bidder
+    groups = {}
+    for b in parent:
+        groups.setdefault(find(b), []).append(b)
+    out = {}
+    for members in groups.values():
+        smallest = min(members)
+        for m in members:
+            out[m] = (smallest, len(members))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bidder_components(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    got = {r["bidder"]: (r["component"], r["size"]) for r in graphs.bidder_components(spark, base).collect()}
+    pairs = duck(base).execute("SELECT bidder, auctionId FROM bids WHERE bidder IS NOT NULL AND auctionId IS NOT NULL").fetchall()
+    assert got == _components_brute(pairs)
+
+
+def test_components_chain(spark):
+    # A made-up chain a-x-b-y-c plus a separate pair: labels must travel the whole chain.
+    df = spark.createDataFrame([("c", "y"), ("b", "y"), ("b", "x"), ("a", "x"), ("e", "z"), ("d", "z")], "bidder string, auctionId string")
+    got = {r["bidder"]: (r["component"], r["size"]) for r in graphs.bidder_groups(df).collect()}
+    assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_location_clusters_are_stable(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    got = sorted(tuple(r) for r in graphs.crime_location_clusters(spark, base).collect())
+    assert len(got) == 8 and all(r[3] > 0 for r in got)
+    pts = np.array(duck(base).execute(
+        "SELECT CAST(BLOCKXCOORD AS DOUBLE), CAST(BLOCKYCOORD AS DOUBLE) FROM incidents "
+        "WHERE CCN <> 'CCN' AND TRY_CAST(BLOCKXCOORD AS DOUBLE) IS NOT NULL AND TRY_CAST(BLOCKYCOORD AS DOUBLE) IS NOT NULL"
+    ).fetchall())
+    centers = np.array([[r[1], r[2]] for r in got])
+    d = ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+    assign = d.argmin(axis=1)
+    for i, r in enumerate(got):
+        members = pts[assign == i]
+        assert len(members) == r[3]
+        mean = members.mean(axis=0)
+        assert np.allclose(mean, centers[i], rtol=1e-6, atol=0)
+
+
+def _bias_brute(rows, lam=10.0):
+    users = sorted({u for u, _, _ in rows})
+    items = sorted({i for _, i, _ in rows})
+    ui = {u: k for k, u in enumerate(users)}
+    ii = {i: k for k, i in enumerate(items)}
+    r = np.array([x for _, _, x in rows], dtype=float)
+    mu = r.mean()
+    u_idx = np.array([ui[u] for u, _, _ in rows])
+    i_idx = np.array([ii[i] + len(users) for _, i, _ in rows])
+    n = len(users) + len(items)
+
+    def matvec(b):
+        pred = b[u_idx] + b[i_idx]
+        out = lam * b
+        np.add.at(out, u_idx, pred)
+        np.add.at(out, i_idx, pred)
+        return out
+
+    rhs = np.zeros(n)
+    np.add.at(rhs, u_idx, r - mu)
+    np.add.at(rhs, i_idx, r - mu)
+    x = np.zeros(n)
+    res = rhs - matvec(x)
+    p = res.copy()
+    for _ in range(5000):
+        ap = matvec(p)
+        alpha = res @ res / (p @ ap)
+        x += alpha * p
+        new = res - alpha * ap
+        if np.sqrt(new @ new) < 1e-12:
+            break
+        p = new + (new @ new) / (res @ res) * p
+        res = new
+    return {("user", u): x[k] for u, k in ui.items()} | {("movie", i): x[k + len(users)] for i, k in ii.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_bias_model_matches_exact_minimiser(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    rows = duck(base).execute(
+        "SELECT userId, movieId, CAST(trim(rating) AS DOUBLE) FROM ratings WHERE regexp_full_match(trim(rating), '[+-]?[0-9]+')"
+    ).fetchall()
+    want = _bias_brute(rows)
+    got = {(r["kind"], r["id"]): r["bias"] for r in graphs.ratings_bias_model(spark, base).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-4
