@@ -1,13 +1,19 @@
 """Regularised user and item rating offsets (a baseline predictor), fitted exactly.
 
 The offsets minimise  sum (r - mu - b_u - b_i)^2 + lam * (sum b_u^2 + sum b_i^2).
-With the item offsets fixed, each user's offset has a closed form, and the
-other way round, so the fit alternates the two closed forms (block coordinate
-descent), which converges to the unique minimiser. Ratings are first reduced
-to one row per (user, item) with a count and a residual sum; each half-round
-is then one join against the other side's offsets and one grouped sum.
-Frequent users and items are joined map-side (``split_join``), and lineage is
-cut every round.
+Setting the gradient to zero gives a sparse symmetric positive-definite
+system. Each user's offset is a closed form of the item offsets,
+``b_u = (s_u - sum_i c_ui b_i) / (lam + n_u)``, so the system reduces to one
+over items only (the Schur complement), which is solved by conjugate
+gradients: every step applies the reduced matrix with two passes over the
+(user, item) pairs - a join and a grouped sum each - plus two scalar
+aggregates. Vectors stay distributed DataFrames keyed by item; only scalars
+reach the driver. The reduced matrix is at least ``lam`` times the identity,
+so a residual norm of ``lam * tol`` bounds every offset's error by ``tol``.
+
+Ratings are first reduced to one row per (user, item) with a count ``c`` and
+a residual sum ``s``; frequent users and items are joined map-side
+(``split_join``), and lineage is cut every step.
 """
 
 from __future__ import annotations
@@ -19,40 +25,84 @@ from fieldwork.operators.joins import hot_keys, split_join
 from fieldwork.session import cut_lineage
 
 
-def _half_round(pairs: DataFrame, other: DataFrame, other_key: str, hot_other: DataFrame,
-                key: str, lam: float) -> DataFrame:
-    joined = split_join(pairs, other, other_key, hot_other)
-    return joined.groupBy(key).agg(
-        ((F.sum("s") - F.sum(F.col("c") * F.col("b"))) / (F.lit(lam) + F.sum("c"))).alias("b")
-    )
+class _System:
+    def __init__(self, pairs: DataFrame, user: str, item: str, lam: float):
+        self.pairs, self.user, self.item, self.lam = pairs, user, item, lam
+        self.hot_users = cut_lineage(hot_keys(pairs, user))
+        self.hot_items = cut_lineage(hot_keys(pairs, item))
+        self.users = cut_lineage(pairs.groupBy(user).agg(
+            F.sum("c").alias("n_u"), F.sum("s").alias("s_u")))
+        self.items = cut_lineage(pairs.groupBy(item).agg(
+            F.sum("c").alias("n_i"), F.sum("s").alias("s_i")))
+
+    def user_side(self, v: DataFrame, col: str) -> DataFrame:
+        """Per user: sum_i c_ui v_i (v keyed by item, value column ``col``)."""
+        joined = split_join(self.pairs, v.select(self.item, F.col(col).alias("_v")), self.item, self.hot_items)
+        return joined.groupBy(self.user).agg(F.sum(F.col("c") * F.col("_v")).alias("cv"))
+
+    def item_side(self, w: DataFrame) -> DataFrame:
+        """Per item: sum_u c_ui w_u (w keyed by user, column ``w``)."""
+        joined = split_join(self.pairs, w.select(self.user, "w"), self.user, self.hot_users)
+        return joined.groupBy(self.item).agg(F.sum(F.col("c") * F.col("w")).alias("cw"))
+
+    def apply(self, v: DataFrame, col: str) -> DataFrame:
+        """The reduced matrix times ``v``: (lam + n_i) v_i - sum_u c_ui (sum_j c_uj v_j) / (lam + n_u)."""
+        w = self.user_side(v, col).join(self.users, self.user).select(
+            self.user, (F.col("cv") / (F.lit(self.lam) + F.col("n_u"))).alias("w"))
+        back = self.item_side(w)
+        return v.join(self.items, self.item).join(back, self.item, "left").select(
+            self.item, ((F.lit(self.lam) + F.col("n_i")) * F.col(col) - F.coalesce("cw", F.lit(0.0))).alias("av"))
+
+    def rhs(self) -> DataFrame:
+        w = self.users.select(self.user, (F.col("s_u") / (F.lit(self.lam) + F.col("n_u"))).alias("w"))
+        back = self.item_side(w)
+        return self.items.join(back, self.item, "left").select(
+            self.item, (F.col("s_i") - F.coalesce("cw", F.lit(0.0))).alias("g"))
+
+    def user_offsets(self, b_item: DataFrame) -> DataFrame:
+        cv = self.user_side(b_item, "x")
+        return self.users.join(cv, self.user, "left").select(
+            self.user, ((F.col("s_u") - F.coalesce("cv", F.lit(0.0))) / (F.lit(self.lam) + F.col("n_u"))).alias("b"))
+
+
+def _scalar(df: DataFrame, expr) -> float:
+    return df.agg(expr).collect()[0][0] or 0.0
 
 
 def fit_biases(ratings: DataFrame, user: str, item: str, value: str, lam: float = 10.0,
-               tol: float = 1e-9, max_rounds: int = 2000) -> tuple[float, DataFrame, DataFrame]:
-    """Fit ``mu`` and offsets; returns (mu, user offsets (user, b), item offsets (item, b))."""
+               tol: float = 1e-5, max_steps: int = 500) -> tuple[float, DataFrame, DataFrame]:
+    """Fit ``mu`` and offsets; returns (mu, user offsets (user, b), item offsets (item, b)).
+
+    Every item offset is within ``tol`` of the exact minimiser (the residual
+    bound above), and user offsets follow from them in closed form.
+    """
     mu = ratings.agg(F.avg(value)).collect()[0][0]
     if mu is None:
-        empty_u = ratings.select(user).where(F.lit(False)).withColumn("b", F.lit(0.0))
-        return 0.0, empty_u, ratings.select(item).where(F.lit(False)).withColumn("b", F.lit(0.0))
-    pairs = cut_lineage(
-        ratings.groupBy(user, item).agg(
-            F.count(F.lit(1)).cast("double").alias("c"), F.sum(F.col(value) - F.lit(mu)).alias("s")
-        )
-    )
-    hot_users = cut_lineage(hot_keys(pairs, user))
-    hot_items = cut_lineage(hot_keys(pairs, item))
-    b_item = cut_lineage(pairs.select(item).distinct().withColumn("b", F.lit(0.0)))
-    b_user = None
-    for _ in range(max_rounds):
-        new_user = cut_lineage(_half_round(pairs, b_item, item, hot_items, user, lam))
-        new_item = cut_lineage(_half_round(pairs, new_user, user, hot_users, item, lam))
-        change = new_item.join(b_item.withColumnRenamed("b", "old"), item).agg(
-            F.max(F.abs(F.col("b") - F.col("old")))).collect()[0][0] or 0.0
-        if b_user is not None:
-            user_change = new_user.join(b_user.withColumnRenamed("b", "old"), user).agg(
-                F.max(F.abs(F.col("b") - F.col("old")))).collect()[0][0] or 0.0
-            change = max(change, user_change)
-        b_user, b_item = new_user, new_item
-        if change <= tol:
-            return mu, b_user, b_item
-    raise RuntimeError(f"offsets did not settle within {max_rounds} rounds")
+        none = F.lit(None).cast("double")
+        return 0.0, ratings.select(user).where(F.lit(False)).withColumn("b", none), \
+            ratings.select(item).where(F.lit(False)).withColumn("b", none)
+    pairs = cut_lineage(ratings.groupBy(user, item).agg(
+        F.count(F.lit(1)).cast("double").alias("c"), F.sum(F.col(value) - F.lit(mu)).alias("s")))
+    system = _System(pairs, user, item, lam)
+    # Conjugate gradients from x = 0: r = p = g.
+    state = cut_lineage(system.rhs().select(item, F.lit(0.0).alias("x"), F.col("g").alias("r"), F.col("g").alias("p")))
+    rr = _scalar(state, F.sum(F.col("r") * F.col("r")))
+    floor = rr * 1e-26
+    for _ in range(max_steps):
+        if rr ** 0.5 <= lam * tol or rr <= floor:
+            break
+        ap = system.apply(state, "p")
+        step = cut_lineage(state.join(ap, item), "bias-step")
+        alpha = rr / _scalar(step, F.sum(F.col("p") * F.col("av")))
+        new_r = F.col("r") - alpha * F.col("av")
+        new_rr = _scalar(step, F.sum(new_r * new_r))
+        beta = new_rr / rr
+        state = cut_lineage(step.select(
+            item, (F.col("x") + alpha * F.col("p")).alias("x"), new_r.alias("r"),
+            (new_r + beta * F.col("p")).alias("p")), "bias-state")
+        rr = new_rr
+    else:
+        raise RuntimeError(f"offsets did not settle within {max_steps} steps")
+    b_item = state.select(item, "x")
+    b_user = system.user_offsets(b_item)
+    return mu, b_user, b_item.withColumnRenamed("x", "b")

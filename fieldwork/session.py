@@ -41,12 +41,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/work/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it.
+def cut_lineage(df, purpose: str = "round"):
+    """Write ``df`` as a table below the checkpoint folder and return a DataFrame reading it.
 
     Used by iterative jobs so that each round starts from stored data rather
-    than from an ever-growing plan; a lost executor then recomputes at most one
-    round.
+    than from an ever-growing plan: the next round's plan is a plain file scan,
+    and a lost executor recomputes at most the current round.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
