@@ -177,3 +177,23 @@ def posts_intermediate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"fieldwork_posts.intermediate_{uuid.uuid4().hex[:12]}"
     return intermediate_job(spark, read_table(spark, base_dir, "posts"), table,
                             work_dir(spark, "posts-intermediate"))
+
+
+# ---- database load and extract -------------------------------------------------------------
+
+def db_load(spark: SparkSession, posts_raw: DataFrame, url: str, table: str, properties: dict[str, str],
+            extract_dir: str, external_table: str) -> DataFrame:
+    """Append post rows (header lines dropped) to a nineteen-VARCHAR database table, extract the
+    table to comma-separated files, and declare an external table over them.
+
+    Appending twice doubles the rows. Returns the external table's rows.
+    """
+    from fieldwork.sinks.catalog import external_csv_table
+    from fieldwork.sinks.jdbc import text_column_types, write_jdbc
+    from fieldwork.sources.jdbc import import_table
+
+    write_jdbc(without_headers(posts_raw).select(*POST_COLUMNS), url, table, properties, "append",
+               text_column_types(POST_COLUMNS))
+    import_table(spark, url, table, properties, extract_dir)
+    external_csv_table(spark, external_table, POST_COLUMNS, extract_dir)
+    return spark.table(external_table)

@@ -23,3 +23,17 @@ def cache_table(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
     df.createOrReplaceTempView(view)
     spark.catalog.cacheTable(view)
     return spark.table(view)
+
+
+def external_csv_table(spark: SparkSession, table: str, columns: list[str], location: str, sep: str = ",") -> None:
+    """Declare a table of text columns over existing delimited files; dropping it keeps the files."""
+    cols = ", ".join(f"`{c}` STRING" for c in columns)
+    spark.sql(
+        f"CREATE TABLE {table} ({cols}) USING csv OPTIONS (sep '{sep}', header 'false', "
+        f"nullValue '\\u0001', emptyValue '') LOCATION '{location}'"
+    )
+
+
+def managed_text_table(spark: SparkSession, table: str, schema_ddl: str, sep: str = ",") -> None:
+    """Declare an empty managed table stored as delimited text."""
+    spark.sql(f"CREATE TABLE {table} ({schema_ddl}) USING csv OPTIONS (sep '{sep}')")
