@@ -5,7 +5,7 @@ Setting the gradient to zero gives a sparse symmetric positive-definite
 system. Each user's offset is a closed form of the item offsets,
 ``b_u = (s_u - sum_i c_ui b_i) / (lam + n_u)``, so the system reduces to one
 over items only (the Schur complement), which is solved by conjugate
-gradients: every step applies the reduced matrix with two passes over the
+gradients with a diagonal preconditioner: every step applies the reduced matrix with two passes over the
 (user, item) pairs - a join and a grouped sum each - plus two scalar
 aggregates. Vectors stay distributed DataFrames keyed by item; only scalars
 reach the driver. The reduced matrix is at least ``lam`` times the identity,
@@ -53,6 +53,14 @@ class _System:
         return v.join(self.items, self.item).join(back, self.item, "left").select(
             self.item, ((F.lit(self.lam) + F.col("n_i")) * F.col(col) - F.coalesce("cw", F.lit(0.0))).alias("av"))
 
+    def diagonal(self) -> DataFrame:
+        """Diagonal of the reduced matrix: lam + n_i - sum_u c_ui^2 / (lam + n_u)."""
+        joined = split_join(self.pairs, self.users.select(self.user, "n_u"), self.user, self.hot_users)
+        dropped = joined.groupBy(self.item).agg(
+            F.sum(F.col("c") * F.col("c") / (F.lit(self.lam) + F.col("n_u"))).alias("d"))
+        return self.items.join(dropped, self.item, "left").select(
+            self.item, (F.lit(self.lam) + F.col("n_i") - F.coalesce("d", F.lit(0.0))).alias("m"))
+
     def rhs(self) -> DataFrame:
         w = self.users.select(self.user, (F.col("s_u") / (F.lit(self.lam) + F.col("n_u"))).alias("w"))
         back = self.item_side(w)
@@ -84,23 +92,27 @@ def fit_biases(ratings: DataFrame, user: str, item: str, value: str, lam: float
     pairs = cut_lineage(ratings.groupBy(user, item).agg(
         F.count(F.lit(1)).cast("double").alias("c"), F.sum(F.col(value) - F.lit(mu)).alias("s")))
     system = _System(pairs, user, item, lam)
-    # Conjugate gradients from x = 0: r = p = g.
-    state = cut_lineage(system.rhs().select(item, F.lit(0.0).alias("x"), F.col("g").alias("r"), F.col("g").alias("p")))
+    # Conjugate gradients preconditioned by the diagonal, from x = 0: r = g, z = r / m, p = z.
+    start = system.rhs().join(system.diagonal(), item)
+    state = cut_lineage(start.select(
+        item, "m", F.lit(0.0).alias("x"), F.col("g").alias("r"), (F.col("g") / F.col("m")).alias("p")), "bias-state")
     rr = _scalar(state, F.sum(F.col("r") * F.col("r")))
+    rz = _scalar(state, F.sum(F.col("r") * F.col("r") / F.col("m")))
     floor = rr * 1e-26
     for _ in range(max_steps):
         if rr ** 0.5 <= lam * tol or rr <= floor:
             break
         ap = system.apply(state, "p")
         step = cut_lineage(state.join(ap, item), "bias-step")
-        alpha = rr / _scalar(step, F.sum(F.col("p") * F.col("av")))
+        alpha = rz / _scalar(step, F.sum(F.col("p") * F.col("av")))
         new_r = F.col("r") - alpha * F.col("av")
-        new_rr = _scalar(step, F.sum(new_r * new_r))
-        beta = new_rr / rr
+        sums = step.agg(F.sum(new_r * new_r), F.sum(new_r * new_r / F.col("m"))).collect()[0]
+        new_rr, new_rz = sums[0] or 0.0, sums[1] or 0.0
+        beta = new_rz / rz
         state = cut_lineage(step.select(
-            item, (F.col("x") + alpha * F.col("p")).alias("x"), new_r.alias("r"),
-            (new_r + beta * F.col("p")).alias("p")), "bias-state")
-        rr = new_rr
+            item, "m", (F.col("x") + alpha * F.col("p")).alias("x"), new_r.alias("r"),
+            (new_r / F.col("m") + beta * F.col("p")).alias("p")), "bias-state")
+        rr, rz = new_rr, new_rz
     else:
         raise RuntimeError(f"offsets did not settle within {max_steps} steps")
     b_item = state.select(item, "x")
