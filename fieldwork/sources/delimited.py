@@ -102,12 +102,9 @@ def first_line(spark: SparkSession, lines: DataFrame) -> str | None:
     files = sorted(lines.inputFiles())
     if not files:
         return None
-    row = (
-        lines.where((F.col("_metadata.file_path") == files[0]) & (F.col("_metadata.file_block_start") == 0))
-        .select("line")
-        .limit(1)
-        .collect()
-    )
+    # One file read on its own: its first partition is its first block, and a
+    # limit takes rows from the first partition first.
+    row = spark.read.text(files[0]).limit(1).collect()
     return row[0][0] if row else None
 
 
