@@ -131,15 +131,16 @@ def recommend_unrated(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDA
     """
     v = ratings.where(is_valid_rating("rating")).select("userId", "movieId", rating_value("rating", "float").alias("r"))
     v = v.join(movies.select("movieId").distinct(), "movieId")
-    users = StringIndexer(inputCol="userId", outputCol="u").fit(v)
-    items = StringIndexer(inputCol="movieId", outputCol="i").fit(v)
-    indexed = items.transform(users.transform(v)).select(
-        F.col("u").cast("int").alias("u"), F.col("i").cast("int").alias("i"), "r", "userId", "movieId")
+    from fieldwork.operators.indexing import dense_ids
+
+    user_ids = dense_ids(v, "userId", "u")
+    item_ids = dense_ids(v, "movieId", "i")
+    indexed = v.join(user_ids, "userId").join(item_ids, "movieId").select("u", "i", "r")
     rated = indexed.select("u", "i").distinct()
     als = ALS(userCol="u", itemCol="i", ratingCol="r", rank=10, maxIter=10, regParam=0.1,
               coldStartStrategy="drop", seed=seed)
     model = als.fit(indexed)
-    n_items = len(items.labels)
+    n_items = item_ids.count()
     per_user = rated.groupBy("u").agg(F.count(F.lit(1)).alias("n_rated"))
     light_users = per_user.where(F.col("n_rated") <= light).select(F.col("u"))
     heavy = per_user.where(F.col("n_rated") > light)
@@ -154,8 +155,6 @@ def recommend_unrated(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDA
     from fieldwork.operators.ranking import top_n_per_group
 
     top = top_n_per_group(unrated, ["u"], [F.desc("score"), F.asc("i")], k)
-    user_ids = indexed.select("u", "userId").distinct()
-    item_ids = indexed.select("i", "movieId").distinct()
     return top.join(user_ids, "u").join(item_ids, "i").select("userId", "rank", "movieId", "score")
 
 

@@ -37,3 +37,13 @@ def test_extract_round_trip_keeps_odd_text(spark, scratch):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in census.ZIP_COLUMNS))
     back = census.extract_and_parse(spark, df, f"{scratch}/extract").collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_sequence_file_round_trip(spark, sf0001, scratch):
+    from fieldwork.sinks import write_sequence_file
+    from fieldwork.sources import read_table
+
+    pairs = census.as_pairs(read_table(spark, sf0001, "zip_population"))
+    write_sequence_file(pairs, f"{scratch}/seq")
+    back = spark.sparkContext.sequenceFile(f"{scratch}/seq", "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
+    assert sorted(back.collect()) == sorted(tuple(r) for r in pairs.collect())
