@@ -16,6 +16,7 @@ from fieldwork.functions import tokens
 from fieldwork.operators.joins import attach_counts
 from fieldwork.operators.ranking import top_k
 from fieldwork.operators.sketches import approx_distinct, heavy_hitters
+from fieldwork.session import cut_lineage
 from fieldwork.sources import read_table
 
 TOP_WORDS = 100
@@ -44,8 +45,10 @@ def word_count(lines: DataFrame) -> DataFrame:
 def with_counts(lines: DataFrame) -> DataFrame:
     """Every token occurrence with its line, position and the token's total count."""
     occ = occurrences(lines, "line_id")
-    counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    total = occ.count()
+    # The vocabulary with its counts is stored once, so the hot and cold halves of
+    # the join and the total all read it instead of re-aggregating the text.
+    counts = cut_lineage(occ.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).collect()[0][0] or 0
     joined = attach_counts(occ, counts, "word", total)
     return joined.select("line_id", "token_pos", "word", "n")
 
