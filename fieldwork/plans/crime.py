@@ -366,3 +366,32 @@ def crime_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def crime_sql_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the SQL method count over the bound raw incidents."""
     return crime_sql_job(spark, _raw_incidents(spark, base_dir), INCIDENTS_VIEW)
+
+
+# ---- corrected cases -----------------------------------------------------------------------
+
+def corrected_cases(incidents: DataFrame) -> DataFrame:
+    """Cases reported more than once: rows, distinct versions and distinct offenses per case.
+
+    A version is a distinct (OFFENSE, METHOD, SHIFT, REPORTDATETIME,
+    LASTMODIFIEDDATE); exact repeats are one version. Distinct counts are taken
+    in two aggregation levels, so a case with many rows never gathers them.
+    """
+    per_version = incidents.groupBy("CCN", "OFFENSE", "METHOD", "SHIFT", "REPORTDATETIME", "LASTMODIFIEDDATE").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_offense = per_version.groupBy("CCN", "OFFENSE").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"))
+    per_case = per_offense.groupBy("CCN").agg(
+        F.sum("n").cast("bigint").alias("n_rows"), F.sum("v").cast("bigint").alias("n_versions"),
+        F.count(F.lit(1)).alias("n_offenses"))
+    return per_case.where(F.col("n_rows") > 1)
+
+
+def crime_corrected_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cases with more than one report row, with their versions and offenses."""
+    return corrected_cases(_incidents(spark, base_dir))
+
+
+CORRECTED_CASES_SQL = f"""SELECT CCN, count(*) AS n_rows,
+  count(DISTINCT (OFFENSE, METHOD, SHIFT, REPORTDATETIME, LASTMODIFIEDDATE)) AS n_versions,
+  count(DISTINCT OFFENSE) AS n_offenses
+FROM ({CLEAN_SQL}) GROUP BY CCN HAVING count(*) > 1"""

@@ -364,3 +364,38 @@ def movie_ratings_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return movie_ratings_job(spark, _movies(spark, base_dir), _ratings(spark, base_dir),
                              "fieldwork_movies", uuid.uuid4().hex[:12], work_dir(spark, "movie-ratings-job"))
+
+
+# ---- release-year view of ratings ----------------------------------------------------------
+
+# A release year in parentheses at the end of a title, e.g. 'Heat (1995)'.
+TITLE_YEAR = r"\(([0-9]{4})\)\s*$"
+
+
+def by_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Valid ratings per release year taken from the title: films, ratings and mean rating.
+
+    Titles without a trailing '(yyyy)' form the NULL year. Ratings are aggregated
+    per film before the join, so a popular film is one row when it meets movies.
+    """
+    films = movies.select("movieId", F.regexp_extract("movieName", TITLE_YEAR, 1).alias("y")).select(
+        "movieId", F.when(F.col("y") != "", F.col("y").cast("int")).alias("release_year"))
+    joined = per_movie(ratings).join(films, "movieId")
+    return joined.groupBy("release_year").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.sum("n").alias("n_ratings"),
+        (F.sum("total") / F.sum("n")).alias("avg_rating"))
+
+
+def movies_by_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated films, valid ratings and mean rating per release year."""
+    return by_release_year(_ratings(spark, base_dir), _movies(spark, base_dir))
+
+
+BY_RELEASE_YEAR_SQL = f"""
+WITH v AS ({VALID_RATINGS_SQL}),
+f AS (SELECT movieId, count(*) AS n, sum(rating) AS total FROM v GROUP BY movieId),
+m AS (SELECT movieId, CAST(nullif(regexp_extract(movieName, '\\(([0-9]{{4}})\\)\\s*$', 1), '') AS INTEGER) AS release_year
+      FROM movies)
+SELECT m.release_year, count(*) AS n_movies, sum(f.n) AS n_ratings, sum(f.total) / sum(f.n) AS avg_rating
+FROM f JOIN m ON f.movieId = m.movieId GROUP BY m.release_year
+"""

@@ -197,3 +197,24 @@ def db_load(spark: SparkSession, posts_raw: DataFrame, url: str, table: str, pro
     import_table(spark, url, table, properties, extract_dir)
     external_csv_table(spark, external_table, POST_COLUMNS, extract_dir)
     return spark.table(external_table)
+
+
+# ---- engagement by hour --------------------------------------------------------------------
+
+def engagement_by_hour(posts: DataFrame) -> DataFrame:
+    """Posts and mean likes, shares and interactions per posting hour (read as a number)."""
+    return posts.groupBy(count_number("post_hour").alias("post_hour")).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg(count_number("likes")).alias("avg_likes"),
+        F.avg(count_number("shares")).alias("avg_shares"),
+        F.avg(count_number("total_interactions")).alias("avg_interactions"))
+
+
+def posts_engagement_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement per posting hour."""
+    return engagement_by_hour(_posts(spark, base_dir))
+
+
+ENGAGEMENT_BY_HOUR_SQL = f"""SELECT {count_sql('post_hour')} AS post_hour, count(*) AS n_posts,
+  avg({count_sql('likes')}) AS avg_likes, avg({count_sql('shares')}) AS avg_shares,
+  avg({count_sql('total_interactions')}) AS avg_interactions
+FROM ({CLEAN_SQL}) GROUP BY 1"""
