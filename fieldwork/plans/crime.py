@@ -17,6 +17,7 @@ from fieldwork.operators.latest import first_per_key
 from fieldwork.operators.ranking import top_k
 from fieldwork.schemas import INCIDENT_COLUMNS
 from fieldwork.sources import drop_header_rows, read_table
+from fieldwork.sources.delimited import drop_header_rows_narrow
 
 REPORT_COLUMNS = ["CCN", "REPORTDATETIME", "SHIFT", "OFFENSE", "METHOD"]
 VERSION_COLUMNS = REPORT_COLUMNS + ["LASTMODIFIEDDATE"]
@@ -53,7 +54,7 @@ def with_month(incidents: DataFrame) -> DataFrame:
 
 
 def by_month(incidents: DataFrame) -> DataFrame:
-    return count_by(with_month(incidents), "MONTH")
+    return count_by(incidents.select(month_name(report_date("REPORTDATETIME")).alias("MONTH")), "MONTH")
 
 
 def flatten_officers(officers: DataFrame) -> DataFrame:
@@ -156,8 +157,12 @@ def sql_over_view(df: DataFrame, view: str, sql_template: str) -> DataFrame:
 
 # ---- queries over stored tables ------------------------------------------------------------
 
-def _incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return without_headers(read_table(spark, base_dir, "incidents"))
+def _incidents(spark: SparkSession, base_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """Incident rows without header lines; with ``cols``, only those columns are scanned in full."""
+    raw = read_table(spark, base_dir, "incidents")
+    if cols is None:
+        return without_headers(raw)
+    return drop_header_rows_narrow(raw, INCIDENT_COLUMNS, cols)
 
 
 def _raw_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,47 +175,47 @@ def _officers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crime_by_method(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incident rows per method."""
-    return count_by(_incidents(spark, base_dir), "METHOD")
+    return count_by(_incidents(spark, base_dir, ["METHOD"]), "METHOD")
 
 
 def crime_robberies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Robbery rows."""
-    return robberies(_incidents(spark, base_dir))
+    return robberies(_incidents(spark, base_dir, REPORT_COLUMNS))
 
 
 def crime_robbery_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of robbery rows (0 when none)."""
-    return count_rows(robberies(_incidents(spark, base_dir)), "n")
+    return count_rows(_incidents(spark, base_dir, ["OFFENSE"]).where(F.col("OFFENSE") == "ROBBERY"), "n")
 
 
 def crime_day_robberies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Robbery rows of the day shift."""
-    return day_robberies(_incidents(spark, base_dir))
+    return day_robberies(_incidents(spark, base_dir, REPORT_COLUMNS))
 
 
 def crime_by_offense(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incident rows per offense."""
-    return count_by(_incidents(spark, base_dir), "OFFENSE")
+    return count_by(_incidents(spark, base_dir, ["OFFENSE"]), "OFFENSE")
 
 
 def crime_busiest_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shift with the most rows."""
-    return busiest_shift(_incidents(spark, base_dir))
+    return busiest_shift(_incidents(spark, base_dir, ["SHIFT"]))
 
 
 def crime_homicides_by_method(spark: SparkSession, base_dir: str) -> DataFrame:
     """Homicide rows per method."""
-    return homicides_by_method(_incidents(spark, base_dir))
+    return homicides_by_method(_incidents(spark, base_dir, ["OFFENSE", "METHOD"]))
 
 
 def crime_with_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each row with the English name of its report month."""
-    return with_month(_incidents(spark, base_dir))
+    return with_month(_incidents(spark, base_dir, REPORT_COLUMNS))
 
 
 def crime_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per report month name, years merged."""
-    return by_month(_incidents(spark, base_dir))
+    return by_month(_incidents(spark, base_dir, ["REPORTDATETIME"]))
 
 
 def crime_officers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,42 +240,42 @@ def crime_sql_by_offense(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crime_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """First twenty rows in case-number order."""
-    return preview(_incidents(spark, base_dir))
+    return preview(_incidents(spark, base_dir, VERSION_COLUMNS))
 
 
 def crime_offense_by_shift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per offense split by shift."""
-    return offense_by_shift(_incidents(spark, base_dir))
+    return offense_by_shift(_incidents(spark, base_dir, ["OFFENSE", "SHIFT"]))
 
 
 def crime_monthly_offense(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per calendar month and offense."""
-    return monthly_offense(_incidents(spark, base_dir))
+    return monthly_offense(_incidents(spark, base_dir, ["REPORTDATETIME", "OFFENSE"]))
 
 
 def crime_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incident and robbery counts per district."""
-    return by_district(_incidents(spark, base_dir))
+    return by_district(_incidents(spark, base_dir, ["DISTRICT", "OFFENSE"]))
 
 
 def crime_officer_area_offense(spark: SparkSession, base_dir: str) -> DataFrame:
     """Officer-joined counts per area and offense."""
-    return officer_area_offense(_incidents(spark, base_dir), _officers(spark, base_dir))
+    return officer_area_offense(_incidents(spark, base_dir, ["CCN", "OFFENSE"]), _officers(spark, base_dir))
 
 
 def crime_unmatched_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases with no officer record."""
-    return unmatched_incidents(_incidents(spark, base_dir), _officers(spark, base_dir))
+    return unmatched_incidents(_incidents(spark, base_dir, ["CCN"]), _officers(spark, base_dir))
 
 
 def crime_date_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows whose report date cannot be read."""
-    return date_quality(_incidents(spark, base_dir))
+    return date_quality(_incidents(spark, base_dir, ["CCN", "REPORTDATETIME"]))
 
 
 def crime_latest_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current row per case."""
-    return latest_incidents(_incidents(spark, base_dir))
+    return latest_incidents(_incidents(spark, base_dir, VERSION_COLUMNS))
 
 
 # ---- reference SQL (DuckDB), used by the tests -------------------------------------------
@@ -388,7 +393,7 @@ def corrected_cases(incidents: DataFrame) -> DataFrame:
 
 def crime_corrected_cases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cases with more than one report row, with their versions and offenses."""
-    return corrected_cases(_incidents(spark, base_dir))
+    return corrected_cases(_incidents(spark, base_dir, VERSION_COLUMNS))
 
 
 CORRECTED_CASES_SQL = f"""SELECT CCN, count(*) AS n_rows,

@@ -46,7 +46,11 @@ def bidder_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crime_location_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight stable k-means clusters of incident block coordinates."""
-    return location_clusters(without_headers(read_table(spark, base_dir, "incidents")))
+    from fieldwork.schemas import INCIDENT_COLUMNS
+    from fieldwork.sources.delimited import drop_header_rows_narrow
+
+    raw = read_table(spark, base_dir, "incidents")
+    return location_clusters(drop_header_rows_narrow(raw, INCIDENT_COLUMNS, ["BLOCKXCOORD", "BLOCKYCOORD"]))
 
 
 def ratings_bias_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from fieldwork.functions import count_number
 from fieldwork.operators.ranking import nth_row, top_n_per_group
 from fieldwork.schemas import POST_COLUMNS
 from fieldwork.sources import drop_header_rows, read_table
+from fieldwork.sources.delimited import drop_header_rows_narrow
 
 
 def without_headers(posts: DataFrame) -> DataFrame:
@@ -73,38 +74,42 @@ def top_shared_per_category(posts: DataFrame, n: int = 3) -> DataFrame:
 
 # ---- queries over stored tables ------------------------------------------------------------
 
-def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return without_headers(read_table(spark, base_dir, "posts"))
+def _posts(spark: SparkSession, base_dir: str, cols: list[str] | None = None) -> DataFrame:
+    """Post rows without header lines; with ``cols``, only those columns are scanned in full."""
+    raw = read_table(spark, base_dir, "posts")
+    if cols is None:
+        return without_headers(raw)
+    return drop_header_rows_narrow(raw, POST_COLUMNS, cols)
 
 
 def posts_december_max_likes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest likes among December posts."""
-    return december_max_likes(_posts(spark, base_dir))
+    return december_max_likes(_posts(spark, base_dir, ["post_month", "likes"]))
 
 
 def posts_third_most_shared(spark: SparkSession, base_dir: str) -> DataFrame:
     """The third row by shares."""
-    return third_most_shared(_posts(spark, base_dir))
+    return third_most_shared(_posts(spark, base_dir, ["category", "type", "shares"]))
 
 
 def posts_max_likes_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Largest likes per category."""
-    return max_likes_by_category(_posts(spark, base_dir))
+    return max_likes_by_category(_posts(spark, base_dir, ["category", "likes"]))
 
 
 def posts_engagement_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean likes and shares, total interactions per type."""
-    return engagement_by_type(_posts(spark, base_dir))
+    return engagement_by_type(_posts(spark, base_dir, ["type", "likes", "shares", "total_interactions"]))
 
 
 def posts_paid_vs_unpaid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean reach and interactions by paid flag."""
-    return paid_vs_unpaid(_posts(spark, base_dir))
+    return paid_vs_unpaid(_posts(spark, base_dir, ["paid", "lifetime_reach", "total_interactions"]))
 
 
 def posts_top_shared_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three most shared posts per category."""
-    return top_shared_per_category(_posts(spark, base_dir))
+    return top_shared_per_category(_posts(spark, base_dir, ["category", "type", "post_month", "shares"]))
 
 
 # ---- reference SQL (DuckDB), used by the tests -------------------------------------------
@@ -211,7 +216,7 @@ def engagement_by_hour(posts: DataFrame) -> DataFrame:
 
 def posts_engagement_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Engagement per posting hour."""
-    return engagement_by_hour(_posts(spark, base_dir))
+    return engagement_by_hour(_posts(spark, base_dir, ["post_hour", "likes", "shares", "total_interactions"]))
 
 
 ENGAGEMENT_BY_HOUR_SQL = f"""SELECT {count_sql('post_hour')} AS post_hour, count(*) AS n_posts,

@@ -144,3 +144,19 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def drop_header_rows_narrow(df: DataFrame, names: list[str], needed: list[str]) -> DataFrame:
+    """The ``needed`` columns of ``df`` without header lines, reading few columns.
+
+    A header line holds every column's own name. A row whose ``needed`` fields
+    are not all their names therefore cannot be one, and is kept after reading
+    only ``needed``. The rare rows whose ``needed`` fields do equal their names
+    are checked across all fields; that branch filters on the names, which
+    Parquet row-group statistics and dictionaries use to skip almost all data.
+    """
+    named = reduce(lambda a, b: a & b, [F.col(f"`{c}`").eqNullSafe(F.lit(c)) for c in needed])
+    cols = [F.col(f"`{c}`") for c in needed]
+    plain = df.where(~named).select(*cols)
+    look_alike = df.where(named & ~is_header_row(names)).select(*cols)
+    return plain.unionByName(look_alike)

@@ -69,3 +69,20 @@ def test_latest_prefers_newest_then_smallest_offense(spark):
     )
     got = {r["CCN"]: r["OFFENSE"] for r in crime.latest_incidents(df).collect()}
     assert got == {"1": "THEFT", "2": "ROBBERY", "3": "BURGLARY"}
+
+
+def test_narrow_header_removal_keeps_look_alikes(spark):
+    from fieldwork.sources.delimited import drop_header_rows_narrow
+    cols = crime.INCIDENT_COLUMNS
+    header = tuple(cols)
+    look_alike = tuple("x" if c == "CCN" else c for c in cols)  # made up: names everywhere but CCN
+    plain = tuple("v" for _ in cols)
+    df = spark.createDataFrame([header, header, look_alike, plain], ", ".join(f"{c} string" for c in cols))
+    got = sorted(r[0] for r in drop_header_rows_narrow(df, cols, ["SHIFT"]).collect())
+    assert got == ["SHIFT", "v"]
+
+
+def test_narrow_scan_reads_only_needed_columns(spark, sf001):
+    plan = crime.crime_by_method(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert any("ReadSchema: struct<METHOD:string>" in line for line in scans)
