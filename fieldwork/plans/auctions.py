@@ -62,11 +62,20 @@ def max_price(bids: DataFrame) -> DataFrame:
 
 
 def auction_summary(bids: DataFrame) -> DataFrame:
-    """One row per auction: item, bids, distinct bidders, top amount, opening bid, price."""
-    per_bidder = bids.groupBy("auctionId", "bidder").agg(
-        F.min("item").alias("item"), F.count(F.lit(1)).alias("n"),
-        F.max(bid_amount("bid")).alias("max_bid"), F.max(bid_amount("openbid")).alias("open_bid"),
-        F.max("price").alias("price"),
+    """One row per auction: item, bids, distinct bidders, top amount, opening bid, price.
+
+    Three aggregation levels. The pass over every bid row groups by (auction,
+    bidder, item) with fixed-width buffers only, so it is a hash aggregation;
+    the smallest item per auction and the distinct bidders are then taken over
+    those far fewer rows.
+    """
+    per_item = bids.groupBy("auctionId", "bidder", "item").agg(
+        F.count(F.lit(1)).alias("n"), F.max(bid_amount("bid")).alias("max_bid"),
+        F.max(bid_amount("openbid")).alias("open_bid"), F.max("price").alias("price"),
+    )
+    per_bidder = per_item.groupBy("auctionId", "bidder").agg(
+        F.min("item").alias("item"), F.sum("n").alias("n"), F.max("max_bid").alias("max_bid"),
+        F.max("open_bid").alias("open_bid"), F.max("price").alias("price"),
     )
     return per_bidder.groupBy("auctionId").agg(
         F.min("item").alias("item"), F.sum("n").alias("n_bids"),
@@ -88,10 +97,15 @@ def bidder_activity(bids: DataFrame) -> DataFrame:
 
 
 def item_markup(bids: DataFrame) -> DataFrame:
-    """Mean ratio of closing price to opening bid per item, each auction once."""
-    per_auction = bids.groupBy("auctionId").agg(
-        F.min("item").alias("item"), F.max("price").alias("price"),
-        F.max(bid_amount("openbid")).alias("open_bid"),
+    """Mean ratio of closing price to opening bid per item, each auction once.
+
+    Bid rows are first reduced per (auction, item) with a hash aggregation;
+    the smallest item per auction is then taken over those few rows.
+    """
+    per_pair = bids.groupBy("auctionId", "item").agg(
+        F.max("price").alias("price"), F.max(bid_amount("openbid")).alias("open_bid"))
+    per_auction = per_pair.groupBy("auctionId").agg(
+        F.min("item").alias("item"), F.max("price").alias("price"), F.max("open_bid").alias("open_bid"),
     ).where(F.col("price").isNotNull() & (F.col("open_bid") > 0))
     return per_auction.groupBy("item").agg(
         F.count(F.lit(1)).alias("n_auctions"),
