@@ -115,6 +115,11 @@ def epoch_day(seconds: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(_c(seconds) / 86400).cast("int"))
 
 
+def epoch_to_date(seconds: Column | str) -> Column:
+    """Seconds since 1970 as 'yyyy-MM-dd' text in the session time zone."""
+    return F.from_unixtime(_c(seconds), "yyyy-MM-dd")
+
+
 def row_to_line(cols: list[str], sep: str = ",") -> Column:
     """Join fields with ``sep``, no quoting; a NULL field becomes the text 'null'."""
     return F.array_join(F.array(*[F.col(f"`{c}`").cast("string") for c in cols]), sep, "null")
