@@ -32,12 +32,14 @@ def _level(col: str):
 
 
 def _categorical(cols: list[str]) -> tuple[list, list[str]]:
-    stages, outputs = [], []
-    for c in cols:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-        outputs.append(f"{c}_vec")
-    return stages, outputs
+    """Index and one-hot encode ``cols``; each stage handles all columns in one pass."""
+    idx = [f"{c}_idx" for c in cols]
+    vec = [f"{c}_vec" for c in cols]
+    stages = [
+        StringIndexer(inputCols=cols, outputCols=idx, handleInvalid="keep"),
+        OneHotEncoder(inputCols=idx, outputCols=vec, handleInvalid="keep"),
+    ]
+    return stages, vec
 
 
 # ---- offense classifier --------------------------------------------------------------------
@@ -63,7 +65,7 @@ def fit_offense_classifier(features: DataFrame) -> PipelineModel:
     stages, vectors = _categorical(OFFENSE_FEATURES)
     label = StringIndexer(inputCol="OFFENSE", outputCol="label", handleInvalid="skip")
     assemble = VectorAssembler(inputCols=vectors, outputCol="features")
-    lr = LogisticRegression(family="multinomial", maxIter=100, regParam=0.001)
+    lr = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001)
     return Pipeline(stages=[label, *stages, assemble, lr]).fit(features)
 
 
