@@ -11,7 +11,6 @@ exactly the returned means and counts.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

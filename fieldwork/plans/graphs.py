@@ -9,7 +9,6 @@ from fieldwork.functions import bid_amount, is_valid_rating, rating_value
 from fieldwork.operators.bias_model import fit_biases
 from fieldwork.operators.clustering import stable_kmeans
 from fieldwork.operators.components import bipartite_components, with_component_sizes
-from fieldwork.plans.crime import without_headers
 from fieldwork.sources import read_table
 
 LOCATION_CLUSTERS = 8

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from fieldwork.functions import modified_epoch_seconds, month_name, report_date
 from fieldwork.plans import crime

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from fieldwork.functions import epoch_day, epoch_to_date
 from fieldwork.operators.layout import partition_profile

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from fieldwork.plans import movies
 from tests.oracle import check

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from fieldwork import schemas
 from fieldwork.sinks.catalog import external_csv_table

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from fieldwork.functions import tokens
 from fieldwork.plans import words
