@@ -396,6 +396,7 @@ WITH v AS ({VALID_RATINGS_SQL}),
 f AS (SELECT movieId, count(*) AS n, sum(rating) AS total FROM v GROUP BY movieId),
 m AS (SELECT movieId, CAST(nullif(regexp_extract(movieName, '\\(([0-9]{{4}})\\)\\s*$', 1), '') AS INTEGER) AS release_year
       FROM movies)
-SELECT m.release_year, count(*) AS n_movies, sum(f.n) AS n_ratings, sum(f.total) / sum(f.n) AS avg_rating
+SELECT m.release_year, count(*) AS n_movies, CAST(sum(f.n) AS BIGINT) AS n_ratings,
+  CAST(sum(f.total) AS DOUBLE) / sum(f.n) AS avg_rating
 FROM f JOIN m ON f.movieId = m.movieId GROUP BY m.release_year
 """
