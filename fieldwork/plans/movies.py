@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.functions import is_valid_rating, rating_value
+from fieldwork.functions import is_valid_rating, rating_reason, rating_value
 from fieldwork.operators.aggregate import count_distinct_values, count_if
 from fieldwork.operators.ranking import top_k, top_n_per_group
 from fieldwork.sources import read_table
@@ -115,11 +115,7 @@ def top_by_genre(ratings: DataFrame, movies: DataFrame, n: int = 3) -> DataFrame
 def quarantine(ratings: DataFrame) -> DataFrame:
     """Rating rows whose rating is not a whole number, with the reason."""
     return ratings.where(~is_valid_rating("rating")).select(
-        "userId", "movieId", "rating", "ts",
-        F.when(F.col("rating").isNull(), "missing")
-        .when(F.trim("rating") == "", "empty")
-        .otherwise("not_integer").alias("reason"),
-    )
+        "userId", "movieId", "rating", "ts", rating_reason("rating").alias("reason"))
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:

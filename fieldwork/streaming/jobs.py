@@ -217,3 +217,21 @@ def start_hourly_watermarked(ratings: DataFrame, out: str, checkpoint: str, late
 
 def hourly_watermarked_result(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(HOURLY).parquet(out)
+
+
+# ---- set-aside rating rows per reason ------------------------------------------------------
+
+QUARANTINE_COUNTS = T.StructType([T.StructField("reason", T.StringType()), T.StructField("n", T.LongType())])
+
+
+def start_quarantine_counts(ratings: DataFrame, out: str, checkpoint: str) -> None:
+    """Running count of rating rows that are not whole numbers, per reason."""
+    from fieldwork.functions import rating_reason
+
+    agg = ratings.where(~is_valid_rating("rating")).groupBy(rating_reason("rating").alias("reason")).agg(
+        F.count(F.lit(1)).alias("n"))
+    _upsert_stream(agg, out, checkpoint)
+
+
+def quarantine_counts_result(spark: SparkSession, out: str) -> DataFrame:
+    return current_rows(spark, out, QUARANTINE_COUNTS, ["reason"])

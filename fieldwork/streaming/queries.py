@@ -84,3 +84,15 @@ AUCTION_MAX_SQL = "SELECT auctionId, count(*) AS n_bids, max(price) AS max_price
 DEDUP_SQL = "SELECT DISTINCT userId, movieId, rating, ts FROM ratings"
 DAILY_COUNTS_SQL = f"""SELECT make_date(1970, 1, 1) + CAST(floor(ts / 86400) AS INTEGER) AS day,
   count(*) AS n, avg(rating) AS avg_rating FROM ({_VALID}) GROUP BY 1"""
+
+
+def ratings_stream_quarantine_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running counts of set-aside rating rows per reason."""
+    root = work_dir(spark, "quarantine-counts")
+    jobs.start_quarantine_counts(stream_table(spark, base_dir, "ratings"), f"{root}/out", f"{root}/_checkpoint")
+    return jobs.quarantine_counts_result(spark, f"{root}/out")
+
+
+QUARANTINE_COUNTS_SQL = """SELECT CASE WHEN rating IS NULL THEN 'missing' WHEN trim(rating) = '' THEN 'empty'
+  ELSE 'not_integer' END AS reason, count(*) AS n
+FROM ratings WHERE rating IS NULL OR NOT regexp_full_match(trim(rating), '[+-]?[0-9]+') GROUP BY 1"""

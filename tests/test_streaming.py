@@ -20,6 +20,7 @@ CASES = [
     (queries.words_stream_count, words.WORD_COUNT_SQL),
     (queries.ratings_stream_dedup, queries.DEDUP_SQL),
     (queries.ratings_stream_daily_counts, queries.DAILY_COUNTS_SQL),
+    (queries.ratings_stream_quarantine_counts, queries.QUARANTINE_COUNTS_SQL),
 ]
 
 
