@@ -131,11 +131,23 @@ def user_activity(ratings: DataFrame) -> DataFrame:
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
     """Each user's current rating of each film: largest ts, then largest rating.
 
-    A ``max(struct(ts, rating))`` aggregate, so it is partially aggregated map-side.
+    The pair (ts, rating) is packed into one exact decimal whose order is the
+    pair's order - ts times 2^33 plus the rating shifted to 1..2^32 (0 for a
+    rating beyond 32 bits) - so the choice is a plain ``max`` with a fixed-width
+    buffer: a hash aggregation combined map-side, with no sort of the ratings.
     """
-    v = valid_ratings(ratings)
-    best = v.groupBy("userId", "movieId").agg(F.max(F.struct("ts", "rating")).alias("b"))
-    return best.select("userId", "movieId", F.col("b.rating").alias("rating"), F.col("b.ts").alias("ts"))
+    shift = F.lit(2**33).cast("decimal(38,0)")
+    low = F.coalesce(F.col("rating").cast("decimal(38,0)") + F.lit(2**31 + 1), F.lit(0).cast("decimal(38,0)"))
+    packed = F.col("ts").cast("decimal(38,0)") * shift + low
+    v = valid_ratings(ratings).select("userId", "movieId", packed.cast("decimal(38,0)").alias("k"))
+    best = v.groupBy("userId", "movieId").agg(F.max("k").alias("k"))
+    ts = F.floor(F.col("k") / shift)
+    part = F.col("k") - ts * shift
+    return best.select(
+        "userId", "movieId",
+        F.when(part > 0, (part - F.lit(2**31 + 1)).cast("int")).alias("rating"),
+        ts.cast("bigint").alias("ts"),
+    )
 
 
 def monthly_trend(ratings: DataFrame) -> DataFrame:

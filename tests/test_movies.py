@@ -63,3 +63,12 @@ def test_approx_unique_raters_within_bound(spark, sf001):
 def test_top_by_genre_plan_limits_before_shuffle(spark, sf001):
     plan = movies.movies_top_by_genre(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "windowgrouplimit" in plan.lower()
+
+
+def test_latest_per_pair_order_on_edges(spark):
+    # Made-up rows: negative and equal times, extreme and oversize ratings.
+    rows = [("u", "m", "3", 5), ("u", "m", "4", 5), ("u", "m", "9", -7), ("v", "m", "-2147483648", -1),
+            ("v", "m", "-5", -1), ("w", "m", "99999999999", 10), ("w", "m", "1", 9), ("x", "m", "2", 9223372036)]
+    df = spark.createDataFrame(rows, "userId string, movieId string, rating string, ts bigint")
+    got = {(r["userId"]): (r["rating"], r["ts"]) for r in movies.latest_per_pair(df).collect()}
+    assert got == {"u": (4, 5), "v": (-5, -1), "w": (None, 10), "x": (2, 9223372036)}
