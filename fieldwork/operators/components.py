@@ -4,7 +4,7 @@ Members (e.g. bidders) and hubs (e.g. auctions) alternate: each round, every
 hub takes the smallest label of its members, then every member takes the
 smallest label of its hubs. Labels only decrease and a round moves a label two
 edges, so the number of rounds is bounded by the graph's diameter. Each round
-is two joins and two ``min`` aggregations; no member-to-member pairs are ever
+is two joins and two ``min`` aggregations over integer ids; no member-to-member pairs are ever
 formed, so a hub with many members costs rows in proportion to its members,
 not their square. Hot members and hubs are joined map-side (``split_join``).
 Lineage is cut every round through the checkpoint folder, so a lost executor
@@ -16,28 +16,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.operators.indexing import dense_ids
 from fieldwork.operators.joins import hot_keys, split_join
 from fieldwork.session import cut_lineage
 
 
 def bipartite_components(edges: DataFrame, member: str, hub: str, max_rounds: int = 1000) -> DataFrame:
-    """For each distinct ``member``, the smallest member of its component (``component``)."""
-    e = cut_lineage(edges.select(member, hub).where(F.col(member).isNotNull() & F.col(hub).isNotNull()).distinct())
-    hot_members = cut_lineage(hot_keys(e, member))
-    hot_hubs = cut_lineage(hot_keys(e, hub))
-    labels = cut_lineage(e.select(member).distinct().withColumn("label", F.col(member)))
+    """For each distinct ``member``, the smallest member of its component (``component``).
+
+    Members and hubs are first numbered with dense integer ids, so every round
+    joins and takes minima over integers (hash aggregations on compact rows).
+    The smallest member name of each component is looked up once at the end.
+    """
+    clean = edges.select(member, hub).where(F.col(member).isNotNull() & F.col(hub).isNotNull()).distinct()
+    member_ids = cut_lineage(dense_ids(clean, member, "m"), "member-ids")
+    hub_ids = dense_ids(clean, hub, "h")
+    e = cut_lineage(clean.join(member_ids, member).join(hub_ids, hub).select("m", "h"), "edges")
+    hot_members = cut_lineage(hot_keys(e, "m"), "hot-members")
+    hot_hubs = cut_lineage(hot_keys(e, "h"), "hot-hubs")
+    labels = cut_lineage(e.select("m").distinct().withColumn("label", F.col("m")), "labels")
     for _ in range(max_rounds):
-        hub_labels = split_join(e, labels, member, hot_members).groupBy(hub).agg(F.min("label").alias("label"))
-        reached = split_join(e, hub_labels, hub, hot_hubs).groupBy(member).agg(F.min("label").alias("new"))
-        updated = labels.join(reached, member, "left").select(
-            member, F.least("label", F.coalesce("new", "label")).alias("label"),
+        hub_labels = split_join(e, labels, "m", hot_members).groupBy("h").agg(F.min("label").alias("label"))
+        reached = split_join(e, hub_labels, "h", hot_hubs).groupBy("m").agg(F.min("label").alias("new"))
+        updated = labels.join(reached, "m", "left").select(
+            "m", F.least("label", F.coalesce("new", "label")).alias("label"),
             (F.coalesce("new", "label") < F.col("label")).alias("moved"),
         )
-        updated = cut_lineage(updated)
+        updated = cut_lineage(updated, "labels")
         moved = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")
         if moved == 0:
-            return labels.withColumnRenamed("label", "component")
+            named = labels.join(member_ids, "m").select(member, "label")
+            smallest = named.groupBy("label").agg(F.min(member).alias("component"))
+            hot = hot_keys(named, "label")
+            return split_join(named, smallest, "label", hot).select(member, "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
