@@ -18,11 +18,11 @@ from collections.abc import Callable
 
 def analyses() -> dict[str, Callable]:
     """Every public function of (spark, base_dir) in the plan modules and streaming queries."""
-    from fieldwork.plans import auctions, census, crime, graphs, models, movies, posts, words
+    from fieldwork.plans import auctions, census, crime, iterative, models, movies, posts, words
     from fieldwork.streaming import queries
 
     found: dict[str, Callable] = {}
-    for module in (movies, auctions, crime, posts, census, words, graphs, models, queries):
+    for module in (movies, auctions, crime, posts, census, words, iterative, models, queries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -1,4 +1,8 @@
-"""Iterative analyses: bidder groups, incident location clusters, rating offsets."""
+"""Iterative analyses: bidder groups, incident location clusters, rating offsets.
+
+Each runs rounds of distributed passes until a fixed point is reached; see the
+operators for how each round is planned and how lineage is cut between rounds.
+"""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fieldwork.plans import graphs
+from fieldwork.plans import iterative
 from tests.oracle import duck
 
 
@@ -39,7 +39,7 @@ def _components_brute(pairs):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_bidder_components(spark, data_root, folder):
     base = f"{data_root}/{folder}"
-    got = {r["bidder"]: (r["component"], r["size"]) for r in graphs.bidder_components(spark, base).collect()}
+    got = {r["bidder"]: (r["component"], r["size"]) for r in iterative.bidder_components(spark, base).collect()}
     pairs = duck(base).execute("SELECT bidder, auctionId FROM bids WHERE bidder IS NOT NULL AND auctionId IS NOT NULL").fetchall()
     assert got == _components_brute(pairs)
 
@@ -47,14 +47,14 @@ def test_bidder_components(spark, data_root, folder):
 def test_components_chain(spark):
     # A made-up chain a-x-b-y-c plus a separate pair: labels must travel the whole chain.
     df = spark.createDataFrame([("c", "y"), ("b", "y"), ("b", "x"), ("a", "x"), ("e", "z"), ("d", "z")], "bidder string, auctionId string")
-    got = {r["bidder"]: (r["component"], r["size"]) for r in graphs.bidder_groups(df).collect()}
+    got = {r["bidder"]: (r["component"], r["size"]) for r in iterative.bidder_groups(df).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_location_clusters_are_stable(spark, data_root, folder):
     base = f"{data_root}/{folder}"
-    got = sorted(tuple(r) for r in graphs.crime_location_clusters(spark, base).collect())
+    got = sorted(tuple(r) for r in iterative.crime_location_clusters(spark, base).collect())
     assert len(got) == 8 and all(r[3] > 0 for r in got)
     pts = np.array(duck(base).execute(
         "SELECT CAST(BLOCKXCOORD AS DOUBLE), CAST(BLOCKYCOORD AS DOUBLE) FROM incidents "
@@ -113,6 +113,6 @@ def test_bias_model_matches_exact_minimiser(spark, data_root, folder):
         "SELECT userId, movieId, CAST(trim(rating) AS DOUBLE) FROM ratings WHERE regexp_full_match(trim(rating), '[+-]?[0-9]+')"
     ).fetchall()
     want = _bias_brute(rows)
-    got = {(r["kind"], r["id"]): r["bias"] for r in graphs.ratings_bias_model(spark, base).collect()}
+    got = {(r["kind"], r["id"]): r["bias"] for r in iterative.ratings_bias_model(spark, base).collect()}
     assert set(got) == set(want)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-4
