@@ -400,3 +400,8 @@ CORRECTED_CASES_SQL = f"""SELECT CCN, count(*) AS n_rows,
   count(DISTINCT (OFFENSE, METHOD, SHIFT, REPORTDATETIME, LASTMODIFIEDDATE)) AS n_versions,
   count(DISTINCT OFFENSE) AS n_offenses
 FROM ({CLEAN_SQL}) GROUP BY CCN HAVING count(*) > 1"""
+
+LATEST_BY_DISTRICT_SQL = f"""SELECT DISTRICT, count(*) AS n FROM (
+  SELECT DISTRICT FROM ({CLEAN_SQL})
+  QUALIFY row_number() OVER (PARTITION BY CCN ORDER BY {_MOD_TS} DESC NULLS LAST, OFFENSE, METHOD, SHIFT,
+    REPORTDATETIME, LASTMODIFIEDDATE) = 1) GROUP BY DISTRICT"""

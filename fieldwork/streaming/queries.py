@@ -96,3 +96,12 @@ def ratings_stream_quarantine_counts(spark: SparkSession, base_dir: str) -> Data
 QUARANTINE_COUNTS_SQL = """SELECT CASE WHEN rating IS NULL THEN 'missing' WHEN trim(rating) = '' THEN 'empty'
   ELSE 'not_integer' END AS reason, count(*) AS n
 FROM ratings WHERE rating IS NULL OR NOT regexp_full_match(trim(rating), '[+-]?[0-9]+') GROUP BY 1"""
+
+
+def crime_stream_latest_by_district(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current-incident counts per district, kept up to date from streamed report rows."""
+    from fieldwork.streaming import districts
+
+    root = work_dir(spark, "district-counts")
+    districts.start_district_counts(stream_table(spark, base_dir, "incidents"), f"{root}/out", f"{root}/_checkpoint")
+    return districts.district_counts_result(spark, f"{root}/out")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.plans import crime, words
 from fieldwork.schemas import TABLE_SCHEMAS
-from fieldwork.streaming import jobs, queries
+from fieldwork.streaming import districts, jobs, queries
 from fieldwork.streaming.io import stream_files
 from tests.oracle import check, duck, rows_equal
 
@@ -21,6 +21,7 @@ CASES = [
     (queries.ratings_stream_dedup, queries.DEDUP_SQL),
     (queries.ratings_stream_daily_counts, queries.DAILY_COUNTS_SQL),
     (queries.ratings_stream_quarantine_counts, queries.QUARANTINE_COUNTS_SQL),
+    (queries.crime_stream_latest_by_district, crime.LATEST_BY_DISTRICT_SQL),
 ]
 
 
@@ -59,6 +60,7 @@ STREAMS = [
     ("incidents", jobs.start_incident_upsert, jobs.incident_upsert_result, crime.LATEST_INCIDENTS_SQL),
     ("ratings", jobs.start_ratings_dedup, jobs.ratings_dedup_result, queries.DEDUP_SQL),
     ("text_lines", jobs.start_word_counts, jobs.word_counts_result, words.WORD_COUNT_SQL),
+    ("incidents", districts.start_district_counts, districts.district_counts_result, crime.LATEST_BY_DISTRICT_SQL),
 ]
 
 
