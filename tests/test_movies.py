@@ -72,3 +72,9 @@ def test_latest_per_pair_order_on_edges(spark):
     df = spark.createDataFrame(rows, "userId string, movieId string, rating string, ts bigint")
     got = {(r["userId"]): (r["rating"], r["ts"]) for r in movies.latest_per_pair(df).collect()}
     assert got == {"u": (4, 5), "v": (-5, -1), "w": (None, 10), "x": (2, 9223372036)}
+
+
+def test_approx_unique_raters_on_odd_rows(spark, odd):
+    approx = movies.ratings_approx_unique_raters(spark, odd).collect()[0][0]
+    exact = movies.movies_unique_raters(spark, odd).collect()[0][0]
+    assert abs(approx - exact) <= 0.05 * exact

@@ -85,3 +85,21 @@ def test_external_table_reads_extract(spark, scratch):
     assert sorted(tuple(r) for r in read_back_csv(spark, f"{scratch}/extract", ["a", "b", "c"]).collect()) == rows
     spark.sql("DROP TABLE ext_probe")
     assert os.path.exists(f"{scratch}/extract")
+
+
+def test_json_with_narrow_schema_flattens(spark, scratch):
+    from fieldwork.plans.crime import flatten_officers
+    from fieldwork.sources import read_json
+    # Made-up officer records: a missing struct and a missing field.
+    _write(f"{scratch}/j/a.json", '{"ccn": "1", "cop": {"area": "A", "name": "N"}}\n{"ccn": "2"}\n{"ccn": "3", "cop": {"area": "B"}}\n')
+    got = sorted(tuple(r) for r in flatten_officers(read_json(spark, f"{scratch}/j", schemas.OFFICERS)).collect())
+    assert got == [("1", "A", "N"), ("2", None, None), ("3", "B", None)]
+
+
+def test_csv_header_enforced_against_schema(spark, scratch):
+    from fieldwork.sources import read_csv
+    _write(f"{scratch}/c/a.csv", "b,a\n1,2\n")
+    with pytest.raises(Exception):
+        read_csv(spark, f"{scratch}/c", schema=schemas.all_strings(["a", "b"]), enforce_header=True).collect()
+    got = read_csv(spark, f"{scratch}/c").collect()
+    assert [tuple(r) for r in got] == [("1", "2")]
