@@ -38,3 +38,18 @@ def test_aggregation_is_partial_before_shuffle(spark, sf001):
 def test_latest_incident_is_an_aggregate_not_a_window(spark, sf001):
     plan = _plan(crime.crime_latest_incidents(spark, sf001))
     assert "partial_min" in plan and "Window" not in plan
+
+
+def test_full_passes_are_hash_aggregations(spark, sf001):
+    latest = _plan(movies.ratings_latest_per_pair(spark, sf001))
+    assert "SortAggregate" not in latest and "HashAggregate" in latest
+    summary = _plan(auctions.auctions_summary(spark, sf001))
+    scan_side = summary.split("FileScan")[0].splitlines()[-3:]
+    assert any("HashAggregate" in line for line in scan_side)
+
+
+def test_narrow_header_removal_in_posts(spark, sf001):
+    from fieldwork.plans import posts
+
+    plan = _plan(posts.posts_max_likes_by_category(spark, sf001))
+    assert "ReadSchema: struct<category:string,likes:string>" in plan
