@@ -53,3 +53,8 @@ def test_narrow_header_removal_in_posts(spark, sf001):
 
     plan = _plan(posts.posts_max_likes_by_category(spark, sf001))
     assert "ReadSchema: struct<category:string,likes:string>" in plan
+
+
+def test_hot_words_join_map_side(spark, sf001):
+    plan = _plan(words.words_with_counts(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "Union" in plan
