@@ -9,7 +9,7 @@ BUCKETS = 1024
 
 
 def dense_ids(keys: DataFrame, key: str, id_col: str, buckets: int = BUCKETS) -> DataFrame:
-    """Map each distinct ``key`` to an int in 0..n-1.
+    """Map each distinct ``key`` to a bigint in 0..n-1.
 
     Keys are hashed into ``buckets`` groups; each group is numbered in its own
     task (a window per bucket, so no task sees more than about n / buckets
@@ -23,10 +23,8 @@ def dense_ids(keys: DataFrame, key: str, id_col: str, buckets: int = BUCKETS) ->
     for row in sorted(sizes, key=lambda r: r["_b"]):
         offsets[row["_b"]] = running
         running += row["n"]
-    if running >= 2**31:
-        raise ValueError(f"{running} keys do not fit 32-bit ids")
     spark = keys.sparkSession
     starts = spark.createDataFrame([(b, o) for b, o in offsets.items()], "_b bigint, _o bigint")
     numbered = distinct.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(key)))
     return numbered.join(F.broadcast(starts), "_b").select(
-        key, (F.col("_o") + F.col("_r") - 1).cast("int").alias(id_col))
+        key, (F.col("_o") + F.col("_r") - 1).alias(id_col))

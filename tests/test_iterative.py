@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from fieldwork.operators.components import connected_components
 from fieldwork.plans import iterative
 from tests.oracle import duck
 
@@ -51,6 +52,20 @@ def test_components_chain(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
 
 
+def test_long_chain_takes_few_rounds(spark):
+    # A made-up chain of 5,000 randomly numbered nodes, and a node linked to itself.
+    order = np.random.default_rng(3).permutation(5000).tolist()
+    chain = spark.createDataFrame(list(zip(order, order[1:])) + [(9000, 9000), (None, 1)], "a bigint, b bigint")
+    labels, rounds = connected_components(chain, "a", "b")
+    assert {tuple(r) for r in labels.collect()} == {(n, 0) for n in order} | {(9000, 9000)}
+    assert rounds < 30
+
+
+def test_components_of_no_edges(spark):
+    labels, _ = connected_components(spark.createDataFrame([], "a bigint, b bigint"), "a", "b")
+    assert labels.collect() == []
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_location_clusters_are_stable(spark, data_root, folder):
     base = f"{data_root}/{folder}"

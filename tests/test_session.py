@@ -1,7 +1,28 @@
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.operators.latest import first_per_key
-from fieldwork.session import checkpoint_root, cut_lineage, work_dir
+from fieldwork.session import RoundTables, _private_folder, checkpoint_root, cut_lineage, work_dir
+
+
+def test_a_cluster_needs_a_shared_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        _private_folder("yarn")
+    assert os.path.isdir(_private_folder("local[2]"))
+
+
+def test_superseded_round_tables_are_deleted(spark):
+    tables = RoundTables(spark, "probe")
+    state = tables.store("state", spark.range(5))
+    for _ in range(3):
+        state = tables.store("state", state.select(F.col("id") + 1).toDF("id"))
+    assert sorted(r.id for r in state.collect()) == [3, 4, 5, 6, 7]
+    root = tables._root.removeprefix("file:")
+    assert os.listdir(root) == ["state-4"]
+    tables.drop("state")
+    assert os.listdir(root) == []
 
 
 def test_work_dirs_are_fresh_and_below_checkpoint_folder(spark):
