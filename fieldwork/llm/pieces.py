@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 MARKER = "▁"
 UNIT = re.compile(" *[^ ]+| +")
 REMEMBERED_WORDS = 300_000
+RUN_TEXTS = 2_048
+#: Bytes above which a word is solved alone; shorter ones are solved together by length.
+LONG_WORD = 48
 
 
 @dataclass
@@ -35,38 +38,38 @@ class Trie:
 
     @classmethod
     def build(cls, pieces: dict[bytes, int]) -> Trie:
-        children: dict[bytes, set[int]] = {b"": set()}
+        children: dict[bytes, set[int]] = {}
         for key in pieces:
             for i in range(len(key)):
                 children.setdefault(key[:i], set()).add(key[i])
-        size = 256 + 2 * (len(pieces) + len(children))
+        size = 512 + 2 * (len(pieces) + len(children))
         base, check, piece = [0] * size, [-1] * size, [-1] * size
-        check[0], low = -2, 1
+        check[0] = -2
         states = {b"": 0}
-        # Long lists first: they fit only while there is room.
+        # Branching nodes go ahead and leave gaps, which those with one child fill.
+        gap = ahead = 1
         for prefix in sorted(children, key=len):
             letters = sorted(children[prefix])
-            while check[low] != -1:
-                low += 1
-            at = max(low - letters[0], 1) if letters else 1
-            while any(check[at + c] != -1 for c in letters):
-                at += 1
-                if at + 256 >= len(check):
-                    base += [0] * size
-                    check += [-1] * size
-                    piece += [-1] * size
+            if len(letters) == 1:
+                while check[gap] != -1 or gap <= letters[0]:
+                    gap += 1
+                at = gap - letters[0]
+            else:
+                at = ahead
+                while any(check[at + c] != -1 for c in letters):
+                    at += 1
+                ahead = at
+            if at + 1024 > len(check):
+                base, check, piece = base + [0] * size, check + [-1] * size, piece + [-1] * size
             state = states.pop(prefix)
             base[state] = at
             for c in letters:
-                check[at + c] = state
                 word = prefix + bytes([c])
-                piece[at + c] = pieces.get(word, -1)
+                check[at + c], piece[at + c] = state, pieces.get(word, -1)
                 if word in children:
                     states[word] = at + c
-                else:
-                    base[at + c] = len(check)
-        top = len(check) + 256
-        return cls(base + [top] * (top - len(base)), check + [-1] * (2 * top - len(check)), piece)
+        # A state without children keeps base 0, where no check names it.
+        return cls(base, check, piece)
 
 
 class PieceModel:
@@ -80,6 +83,7 @@ class PieceModel:
         self.texts, self.scores, self.byte_ids = texts, scores, byte_ids
         self.trie = Trie.build({t: i for i, (t, s) in enumerate(zip(texts, scores)) if s is not None and t})
         self.unknown = min((s for s in scores if s is not None), default=0.0) - 10
+        self._arrays = tuple(map(np.array, (self.trie.base, self.trie.check, self.trie.piece, [s or 0.0 for s in scores])))
         self._seen: dict[str, bytes] = {}
 
     @classmethod
@@ -144,18 +148,76 @@ class PieceModel:
             at = i
         return path[::-1]
 
-    def _word(self, word: str) -> bytes:
-        ids = np.array(self.best_path(word.encode("utf-8", "replace")), np.int32).tobytes()
-        if len(self._seen) < REMEMBERED_WORDS and len(word) < 64:
-            self._seen[word] = ids
+    def best_paths(self, words: list[bytes]) -> list[list[int]]:
+        """:meth:`best_path` of many words of one length, all at once."""
+        base, check, piece, scores = self._arrays
+        n, count = len(words[0]), len(words)
+        data = np.frombuffer(b"".join(words), np.uint8).reshape(count, n).T.astype(np.int64)
+        char = np.arange(n)[:, None] + 1 + (data >= 0xC0) + (data >= 0xE0) + (data >= 0xF0)
+        best = np.full((n + 1, count), -np.inf)
+        start, ends_with = np.zeros((n + 1, count), np.int32), np.full((n + 1, count), -1, np.int32)
+        best[0] = 0.0
+
+        def improve(end: np.ndarray | int, word: np.ndarray, total: np.ndarray, i: int, ids: np.ndarray | int) -> None:
+            better = total > best[end, word]
+            pick = lambda x: x[better] if isinstance(x, np.ndarray) else x
+            at = pick(end), word[better]
+            best[at], start[at], ends_with[at] = total[better], i, pick(ids)
+
+        for i in range(n):
+            word = np.flatnonzero(best[i] > -np.inf)
+            known, state, walking = np.zeros(count, bool), np.zeros(len(word), np.int64), word
+            for j in range(i, n):
+                step = base[state] + data[j, walking]
+                on = check[step] == state
+                state, walking = step[on], walking[on]
+                if not len(walking):
+                    break
+                ids = piece[state]
+                hit = ids >= 0
+                ids, ending = ids[hit], walking[hit]
+                improve(j + 1, ending, best[i, ending] + scores[ids], i, ids)
+                known[ending[char[i, ending] == j + 1]] = True
+            rest = word[~known[word]]
+            improve(np.minimum(char[i, rest], n), rest, best[i, rest] + self.unknown, i, -1)
+        paths = []
+        for word, begins, ids in zip(words, start.T.tolist(), ends_with.T.tolist()):
+            path, at = [], n
+            while at:
+                i = begins[at]
+                path += [ids[at]] if ids[at] >= 0 else [self.byte_ids[b] for b in reversed(word[i:at])]
+                at = i
+            paths.append(path[::-1])
+        return paths
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Piece ids of words, as the bytes of 32-bit numbers; remembers them while there is room."""
+        ids: dict[str, bytes] = {}
+        by_length: dict[int, list[tuple[str, bytes]]] = {}
+        for word in words:
+            data = word.encode("utf-8", "replace")
+            if len(data) > LONG_WORD:
+                ids[word] = np.array(self.best_path(data), np.int32).tobytes()
+            else:
+                by_length.setdefault(len(data), []).append((word, data))
+        for group in by_length.values():
+            for (word, _), path in zip(group, self.best_paths([d for _, d in group])):
+                ids[word] = np.array(path, np.int32).tobytes()
+                if len(self._seen) < REMEMBERED_WORDS:
+                    self._seen[word] = ids[word]
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
-        """Piece ids of a text; the text is taken as if it began with a space. An empty text has none."""
-        if not text:
-            return np.zeros(0, np.int32)
-        seen = self._seen
-        return np.frombuffer(b"".join([seen.get(w) or self._word(w) for w in UNIT.findall(" " + text)]), np.int32)
+    def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """Piece ids of texts, each taken as if it began with a space. An empty text has none; None stays None."""
+        out: list[np.ndarray | None] = []
+        for i in range(0, len(texts), RUN_TEXTS):
+            cut = [UNIT.findall(" " + t) if t else [] for t in texts[i:i + RUN_TEXTS]]
+            words = set().union(*cut)
+            known = {w: ids for w in words if (ids := self._seen.get(w))}
+            known |= self._learn(words - known.keys())
+            out += [None if t is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+                    for t, words in zip(texts[i:i + RUN_TEXTS], cut)]
+        return out
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids. Control pieces and ids outside the vocabulary stand for nothing."""
@@ -168,7 +230,7 @@ def encode(model: PieceModel, text: Column) -> Column:
 
     @F.pandas_udf("array<int>")
     def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else model.encode(t) for t in texts], dtype=object)
+        return pd.Series(model.encode(texts.tolist()), dtype=object)
 
     return encoded(text)
 
