@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import exact_dedup, knn, language, line_dedup, mixing, pieces, simhash, stages, toxicity
+from fieldwork.llm import exact_dedup, knn, language, line_dedup, mixing, pieces, quality, simhash, stages, toxicity, training_order
 from fieldwork.session import work_dir
 from fieldwork.sources import read_table
 
@@ -86,3 +87,18 @@ def encoded_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     coded = read_table(spark, base_dir, "documents").select("doc_id", "text", pieces.encode(model, F.col("text")).alias("piece_ids"))
     return coded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
                         pieces.decode(model, F.col("piece_ids")).eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labels is held out."""
+    docs = read_table(spark, base_dir, "documents")
+    model = quality.fit(docs, read_table(spark, base_dir, "labels").where(_fold("doc_id", 5) != 0))
+    scored = docs.select("doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), quality.quality(model, F.col("text"), F.col("lang"), F.col("source")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def training_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token sequences in a random order and tell where each sequence is."""
+    encoder = training_order.RankEncoder.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return training_order.write_in_training_order(
+        read_table(spark, base_dir, "documents"), encoder, work_dir(spark, "training-shards"), encoder.end_token)
