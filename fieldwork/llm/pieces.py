@@ -21,9 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MARKER = "▁"
-UNIT = re.compile(" *[^ ]+| +")
+#: Words with the spaces before them. Where no piece holds a line break, words end at those too.
+WORDS = re.compile(" *[^ ]+| +")
+WORDS_IN_LINES = re.compile(r" *[^ \n]+| +|\n+")
 REMEMBERED_WORDS = 300_000
-RUN_TEXTS = 2_048
+#: Texts are cut up in runs of about so many characters, and so many words are solved together.
+RUN_CHARS = 2_000_000
+TOGETHER = 8_192
 #: Bytes above which a word is solved alone; shorter ones are solved together by length.
 LONG_WORD = 48
 
@@ -72,6 +76,10 @@ class Trie:
         return cls(base, check, piece)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 class PieceModel:
     """A vocabulary with log scores.
 
@@ -83,7 +91,8 @@ class PieceModel:
         self.texts, self.scores, self.byte_ids = texts, scores, byte_ids
         self.trie = Trie.build({t: i for i, (t, s) in enumerate(zip(texts, scores)) if s is not None and t})
         self.unknown = min((s for s in scores if s is not None), default=0.0) - 10
-        self._arrays = tuple(map(np.array, (self.trie.base, self.trie.check, self.trie.piece, [s or 0.0 for s in scores])))
+        self._arrays = tuple(map(np.array, (self.trie.base, self.trie.check, self.trie.piece, [s or 0.0 for s in scores], byte_ids)))
+        self._words = WORDS if any(b"\n" in t and s is not None for t, s in zip(texts, scores)) else WORDS_IN_LINES
         self._seen: dict[str, bytes] = {}
 
     @classmethod
@@ -148,9 +157,9 @@ class PieceModel:
             at = i
         return path[::-1]
 
-    def best_paths(self, words: list[bytes]) -> list[list[int]]:
-        """:meth:`best_path` of many words of one length, all at once."""
-        base, check, piece, scores = self._arrays
+    def best_paths(self, words: list[bytes]) -> list[bytes]:
+        """:meth:`best_path` of many words of one length, all at once, packed."""
+        base, check, piece, scores, byte_ids = self._arrays
         n, count = len(words[0]), len(words)
         data = np.frombuffer(b"".join(words), np.uint8).reshape(count, n).T.astype(np.int64)
         char = np.arange(n)[:, None] + 1 + (data >= 0xC0) + (data >= 0xE0) + (data >= 0xF0)
@@ -179,46 +188,59 @@ class PieceModel:
                 improve(j + 1, ending, best[i, ending] + scores[ids], i, ids)
                 known[ending[char[i, ending] == j + 1]] = True
             rest = word[~known[word]]
-            improve(np.minimum(char[i, rest], n), rest, best[i, rest] + self.unknown, i, -1)
-        paths = []
-        for word, begins, ids in zip(words, start.T.tolist(), ends_with.T.tolist()):
-            path, at = [], n
-            while at:
-                i = begins[at]
-                path += [ids[at]] if ids[at] >= 0 else [self.byte_ids[b] for b in reversed(word[i:at])]
-                at = i
-            paths.append(path[::-1])
+            single = np.where(char[i, rest] == i + 1, byte_ids[data[i, rest]], -1)
+            improve(np.minimum(char[i, rest], n), rest, best[i, rest] + self.unknown, i, single)
+        # Walk all paths back at once; a finished one leaves gaps at the front.
+        column, at, steps = np.arange(count), np.full(count, n), []
+        while at.any():
+            steps.append(np.where(at > 0, ends_with[at, column], -2))
+            at = np.where(at > 0, start[at, column], 0)
+        ids = np.array(steps[::-1], np.int32).T
+        ends = np.cumsum((ids != -2).sum(axis=1)) * 4
+        flat = ids[ids != -2].tobytes()
+        paths = [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        for i in np.flatnonzero((ids == -1).any(axis=1)).tolist():
+            paths[i] = _packed(self.best_path(words[i]))
         return paths
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Piece ids of words, as the bytes of 32-bit numbers; remembers them while there is room."""
         ids: dict[str, bytes] = {}
-        by_length: dict[int, list[tuple[str, bytes]]] = {}
+        by_length: dict[int, tuple[list[str], list[bytes]]] = {}
         for word in words:
             data = word.encode("utf-8", "replace")
             if len(data) > LONG_WORD:
-                ids[word] = np.array(self.best_path(data), np.int32).tobytes()
+                ids[word] = _packed(self.best_path(data))
             else:
-                by_length.setdefault(len(data), []).append((word, data))
-        for group in by_length.values():
-            for (word, _), path in zip(group, self.best_paths([d for _, d in group])):
-                ids[word] = np.array(path, np.int32).tobytes()
+                names, group = by_length.setdefault(len(data), ([], []))
+                names.append(word), group.append(data)
+        for names, group in by_length.values():
+            for i in range(0, len(group), TOGETHER):
+                new = dict(zip(names[i:i + TOGETHER], self.best_paths(group[i:i + TOGETHER])))
+                ids |= new
                 if len(self._seen) < REMEMBERED_WORDS:
-                    self._seen[word] = ids[word]
+                    self._seen |= new
         return ids
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """Piece ids of texts, each taken as if it began with a space. An empty text has none; None stays None."""
         out: list[np.ndarray | None] = []
-        for i in range(0, len(texts), RUN_TEXTS):
-            cut = [UNIT.findall(" " + t) if t else [] for t in texts[i:i + RUN_TEXTS]]
-            words = set().union(*cut)
-            known = {w: ids for w in words if (ids := self._seen.get(w))}
-            known |= self._learn(words - known.keys())
-            out += [None if t is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
-                    for t, words in zip(texts[i:i + RUN_TEXTS], cut)]
+        run, chars = [], 0
+        for i, text in enumerate(texts):
+            run.append(text)
+            chars += len(text or "")
+            if chars >= RUN_CHARS or i + 1 == len(texts):
+                out += self._encode_run(run)
+                run, chars = [], 0
         return out
 
+    def _encode_run(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        cut = [self._words.findall(" " + t) if t else [] for t in texts]
+        words = set().union(*cut)
+        known = {w: ids for w in words if (ids := self._seen.get(w))}
+        known |= self._learn(words - known.keys())
+        return [None if t is None else np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for t, w in zip(texts, cut)]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids. Control pieces and ids outside the vocabulary stand for nothing."""
         texts, n = self.texts, len(self.texts)
