@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 MARKER = "▁"
 #: Words with the spaces before them. Where no piece holds a line break, words end at those too.
@@ -27,6 +30,7 @@ WORDS_IN_LINES = re.compile(r" *[^ \n]+| +|\n+")
 REMEMBERED_WORDS = 300_000
 #: Texts are cut up in runs of about so many characters, and so many words are solved together.
 RUN_CHARS = 2_000_000
+RUN_ROWS = 512
 TOGETHER = 8_192
 #: Bytes above which a word is solved alone; shorter ones are solved together by length.
 LONG_WORD = 48
@@ -247,14 +251,31 @@ class PieceModel:
         return b"".join([texts[i] for i in ids.tolist() if 0 <= i < n])[1:].decode("utf-8", "replace")
 
 
-def encode(model: PieceModel, text: Column) -> Column:
-    """``array<int>`` of a text's piece ids; NULL for NULL."""
+def encode(model: PieceModel, docs: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns of ``docs`` with ``piece_ids, n_pieces, exact``.
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.encode(texts.tolist()), dtype=object)
+    ``exact`` tells that decoding gives the text back. A NULL text has NULL ``piece_ids``, an empty one none, and both
+    are exact. Texts go through in small runs, so a task needs little memory whatever their length.
+    """
 
-    return encoded(text)
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, RUN_ROWS):
+                part = batch.slice(i, RUN_ROWS)
+                texts = part.column(len(keep)).to_pylist()
+                ids = model.encode(texts)
+                exact = [t is None or model.decode(x) == t for t, x in zip(texts, ids)]
+                sizes = [0 if x is None else len(x) for x in ids]
+                values = np.concatenate([x for x in ids if x is not None] or [np.zeros(0, np.int32)])
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(values, pa.int32()),
+                                                 mask=pa.array([x is None for x in ids]))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, pa.array(sizes, pa.int32()), pa.array(exact, pa.bool_())],
+                                                 names=[*keep, "piece_ids", "n_pieces", "exact"])
+
+    rows = docs.select(*keep, F.col(text_col).alias("text to encode"))
+    schema = StructType([*rows.schema.fields[:-1], StructField("piece_ids", ArrayType(IntegerType())), StructField("n_pieces", IntegerType()),
+                         StructField("exact", BooleanType())])
+    return rows.mapInArrow(coded, schema)
 
 
 def decode(model: PieceModel, ids: Column) -> Column:

@@ -83,10 +83,7 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them gives the text back."""
-    model = stages.piece_model()
-    coded = read_table(spark, base_dir, "documents").select("doc_id", "text", pieces.encode(model, F.col("text")).alias("piece_ids"))
-    return coded.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"),
-                        pieces.decode(model, F.col("piece_ids")).eqNullSafe(F.col("text")).alias("round_trip"))
+    return pieces.encode(stages.piece_model(), read_table(spark, base_dir, "documents"))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

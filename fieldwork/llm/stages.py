@@ -53,6 +53,5 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``doc_id, source, piece_ids, n_pieces`` of every document, in the order of ``docs``."""
-    coded = docs.select("doc_id", "source", pieces.encode(piece_model(), F.col("text")).alias("piece_ids"))
-    return coded.withColumn("n_pieces", F.coalesce(F.size("piece_ids"), F.lit(0)))
+    """``doc_id, source, piece_ids, n_pieces, exact`` of every document, in the order of ``docs``."""
+    return pieces.encode(piece_model(), docs, keep=["doc_id", "source"])
