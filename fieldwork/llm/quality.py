@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.llm.logistic import fit_logistic
+
 #: At most so many labelled and so many other documents are used for fitting, in the order of a hash of their id.
 LABELLED_DOCUMENTS = 20_000
 OTHER_DOCUMENTS = 20_000
@@ -68,14 +70,7 @@ class Logistic:
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
         mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        wide = cls._wide(x, mean, scale)
-        w = np.zeros(wide.shape[1])
-        for _ in range(30):
-            p = 1 / (1 + np.exp(-np.clip(wide @ w, -30, 30)))
-            step = np.linalg.solve(wide.T @ (wide * (p * (1 - p))[:, None]) + np.eye(len(w)), wide.T @ (y - p) - w)
-            w += np.clip(step, -3, 3)
-            if np.abs(step).max() < 1e-6:
-                break
+        w = fit_logistic(cls._wide(x, mean, scale), y)
         return cls(mean, scale, w)
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldwork.llm.logistic import fit_logistic
 from fieldwork.session import cut_lineage
 
 WORD = re.compile(r"\w+")
@@ -167,18 +168,6 @@ def _extreme_values(words: np.ndarray, best: np.ndarray) -> tuple[float, float]:
     return top[1], top[2]
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, by Newton steps with a little shrinkage."""
-    design, w = np.c_[x, np.ones(len(x))], np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-design @ w))
-        step = np.linalg.solve(design.T @ (design * (p * (1 - p))[:, None]) + 0.01 * np.eye(2), design.T @ (y - p) - 0.01 * w)
-        w += np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-8:
-            break
-    return float(max(w[0], 0.0)), float(w[1])
-
-
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
         most: int = LABELLED_DOCUMENTS) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` (``id_col``, ``label_col``: 1 toxic, 0 clean) covers.
@@ -212,7 +201,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     y, words, best = np.array([tuple(r) for r in seen], float).T
     if (y == 0).any():
         model.decay, model.rate = _extreme_values(words[y == 0], best[y == 0])
-    model.slope, model.intercept = _logistic(np.array([model.evidence(*x) for x in zip(words, best)]), y)
+    evidence = np.array([model.evidence(*x) for x in zip(words, best)])
+    model.slope, model.intercept = fit_logistic(np.c_[evidence, np.ones(len(y))], y, ridge=0.01).tolist()
     return model
 
 
