@@ -16,7 +16,7 @@ def _c(col: Column | str) -> Column:
 
 
 # A valid rating: after removing surrounding spaces, an optional sign and digits.
-RATING_PATTERN = r"^[+-]?[0-9]+$"
+RATING_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def is_valid_rating(col: Column | str) -> Column:
@@ -43,11 +43,11 @@ def rating_reason(col: Column | str) -> Column:
 def whole_number(col: Column | str, dtype: str = "bigint") -> Column:
     """Text that is exactly an optional sign and digits (spaces around allowed), else NULL."""
     t = F.trim(_c(col))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(dtype))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(dtype))
 
 
 # A count field: optional sign, digits, optionally a point and digits; the whole part is kept.
-COUNT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+COUNT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 
 def count_number(col: Column | str) -> Column:
@@ -60,7 +60,7 @@ def count_number(col: Column | str) -> Column:
 
 
 # A decimal amount: optional sign, digits with an optional fraction, or a bare fraction.
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def bid_amount(col: Column | str) -> Column:

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Frequent-items summary size: the per-item count error stays below about
-# 3.5 / FREQUENT_ITEMS_TRACKED of the total, here well under 0.1%.
-FREQUENT_ITEMS_TRACKED = 16384
-FREQUENT_ITEMS_RETURNED = 1000
-
 
 def heavy_hitters(values: DataFrame, col: str, share: float = 0.01) -> DataFrame:
     """Values making up at least ``share`` of all rows, with an estimated count ``n_approx``.
@@ -19,10 +16,12 @@ def heavy_hitters(values: DataFrame, col: str, share: float = 0.01) -> DataFrame
     into a fixed-size summary whatever the data size. An item is reported when
     its estimate reaches three quarters of ``share``: every item at or above
     ``share`` is kept and every item under half of it is dropped, since the
-    estimate error is far below a quarter of ``share``.
+    estimate error is below a quarter of ``share``. The summary's size follows from ``share``.
     """
+    # At most 2 / share items pass; an item's count is off by about 3.5 / tracked of the total.
+    returned, tracked = math.ceil(2 / share), max(1024, math.ceil(16 / share))
     summary = values.agg(
-        F.expr(f"approx_top_k(`{col}`, {FREQUENT_ITEMS_RETURNED}, {FREQUENT_ITEMS_TRACKED})").alias("top"),
+        F.expr(f"approx_top_k(`{col}`, {returned}, {tracked})").alias("top"),
         F.count(F.lit(1)).alias("total"),
     )
     items = summary.select(F.explode("top").alias("t"), "total")

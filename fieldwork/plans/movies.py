@@ -77,9 +77,9 @@ def worst_rated(ratings: DataFrame, movies: DataFrame, threshold: float = WORST_
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:
-    """One row per (movieId, genre): the non-empty pieces of ``genre`` between '|'."""
+    """One row per (movieId, genre): the distinct non-empty pieces of ``genre`` between '|'."""
     return (
-        movies.select("movieId", "movieName", F.explode(F.split("genre", r"\|", -1)).alias("g"))
+        movies.select("movieId", "movieName", F.explode(F.array_distinct(F.split("genre", r"\|", -1))).alias("g"))
         .where(F.col("g") != "")
         .withColumnRenamed("g", "genre")
     )

@@ -1,76 +1,32 @@
 """Current-incident counts per police district, kept up to date as report rows stream in.
 
-Each case (CCN) keeps its current version in per-key streaming state, chosen
-as in the current-incidents table: latest modification time, then the
-smallest OFFENSE, METHOD, SHIFT, REPORTDATETIME and LASTMODIFIEDDATE text.
-When a batch changes a case's current version, the stateful step emits count
-changes: -1 for the district of the replaced version and +1 for the new one.
-The ordering key is computed by Spark expressions before the stateful step;
-the per-case Python only compares keys, one Arrow batch at a time, so a case
-with very many rows never has to fit in memory at once.
+Each case (CCN) keeps its current version in the stream's state, chosen as in the
+current-incidents table: latest modification time, then the smallest OFFENSE, METHOD,
+SHIFT, REPORTDATETIME, LASTMODIFIEDDATE and DISTRICT text, whatever the arrival order. A batch
+writes the district of the cases it changed; counts are taken over the current ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fieldwork.functions import modified_epoch_seconds
 from fieldwork.schemas import INCIDENT_COLUMNS
 from fieldwork.sources import drop_header_rows
-from fieldwork.streaming.io import batch_writer, read_batches, run_until_caught_up
-
-ORDER = ["o0", "OFFENSE", "METHOD", "SHIFT", "REPORTDATETIME", "LASTMODIFIEDDATE"]
-STATE = "o0 long, OFFENSE string, METHOD string, SHIFT string, REPORTDATETIME string, LASTMODIFIEDDATE string, DISTRICT string"
-CHANGES = "DISTRICT string, delta long"
-CHANGES_SCHEMA = T.StructType([T.StructField("DISTRICT", T.StringType()), T.StructField("delta", T.LongType())])
-
-
-def _sort_key(values) -> tuple:
-    """Ordering of a version: NULL before any value, as in Spark's ascending order."""
-    return tuple((0, "") if v is None or (isinstance(v, float) and pd.isna(v)) else (1, v) for v in values)
-
+from fieldwork.streaming.io import batch_writer, current_rows, run_until_caught_up
 
-def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(ORDER, na_position="first", kind="stable").iloc[0]
-        candidate = [top[c] if not pd.isna(top[c]) else None for c in ORDER] + [
-            None if pd.isna(top["DISTRICT"]) else top["DISTRICT"]]
-        candidate[0] = int(candidate[0])
-        if best is None or _sort_key(candidate[:-1]) < _sort_key(best[:-1]):
-            best = candidate
-    if best is None:
-        return
-    old = list(state.get) if state.exists else None
-    if old is not None and not _sort_key(best[:-1]) < _sort_key(old[:-1]):
-        return
-    state.update(tuple(best))
-    rows = [(best[-1], 1)] if old is None else [(old[-1], -1), (best[-1], 1)]
-    yield pd.DataFrame(rows, columns=["DISTRICT", "delta"])
+CASE_DISTRICTS = T.StructType([T.StructField("CCN", T.StringType()), T.StructField("DISTRICT", T.StringType())])
 
 
 def start_district_counts(incidents: DataFrame, out: str, checkpoint: str) -> None:
-    clean = drop_header_rows(incidents, INCIDENT_COLUMNS)
-    t = modified_epoch_seconds("LASTMODIFIEDDATE")
-    versions = clean.select(
-        "CCN", F.coalesce(-t, F.lit(2**63 - 1)).alias("o0"), "OFFENSE", "METHOD", "SHIFT",
-        "REPORTDATETIME", "LASTMODIFIEDDATE", "DISTRICT",
-    )
-    changes = versions.groupBy("CCN").applyInPandasWithState(
-        _track, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = changes.writeStream.outputMode("append").foreachBatch(batch_writer({out: lambda b: b}))
-    run_until_caught_up(writer, checkpoint)
+    newest_first = F.coalesce(-modified_epoch_seconds("LASTMODIFIEDDATE"), F.lit(2**63 - 1)).alias("age")
+    version = F.struct(newest_first, "OFFENSE", "METHOD", "SHIFT", "REPORTDATETIME", "LASTMODIFIEDDATE", "DISTRICT")
+    current = drop_header_rows(incidents, INCIDENT_COLUMNS).groupBy("CCN").agg(F.min(version)["DISTRICT"].alias("DISTRICT"))
+    run_until_caught_up(current.writeStream.outputMode("update").foreachBatch(batch_writer({out: lambda b: b})), checkpoint)
 
 
 def district_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    """Current incidents per district: the sum of all count changes written so far."""
-    changes = read_batches(spark, out, CHANGES_SCHEMA)
-    return changes.groupBy("DISTRICT").agg(F.sum("delta").cast("bigint").alias("n")).where(F.col("n") > 0)
+    """Current incidents per district."""
+    return current_rows(spark, out, CASE_DISTRICTS, ["CCN"]).groupBy("DISTRICT").agg(F.count(F.lit(1)).alias("n"))

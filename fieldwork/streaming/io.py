@@ -23,12 +23,17 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, glob: s
     return reader.parquet(folder)
 
 
+# A backlog of files is worked off in batches of this size, so a stop costs one batch.
+FILES_PER_BATCH = 1000
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored dataset ``base_dir/name.parquet`` read as a stream."""
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """A stored dataset ``base_dir/name.parquet``, one file or a folder of files, read as a stream."""
     from fieldwork.schemas import TABLE_SCHEMAS
 
-    return stream_files(spark, base_dir, TABLE_SCHEMAS[name], f"{name}.parquet", max_files_per_trigger)
+    # A stream source must be a folder or a pattern; the brackets make one of the name.
+    return stream_files(spark, f"{base_dir}/{name}.parque[t]", TABLE_SCHEMAS[name], None, max_files_per_trigger)
 
 
 def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:

@@ -18,3 +18,8 @@ def test_ratings(spark):
 def test_whole_number(spark):
     df = spark.createDataFrame([(s,) for s in ["35", " 2 ", "35.2", "", None, "-0"]], "s string")
     assert [r[0] for r in df.select(whole_number("s")).collect()] == [35, 2, None, None, None, 0]
+
+
+def test_a_line_break_is_no_part_of_a_number(spark):
+    row = spark.createDataFrame([("5\n",)], "r string").select(is_valid_rating("r").alias("valid"), bid_amount("r").alias("amount")).first()
+    assert tuple(row) == (False, None)

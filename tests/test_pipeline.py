@@ -3,6 +3,7 @@ import json
 import pytest
 
 from fieldwork.plans.pipeline import FormatMismatch, HeaderMismatch, JobConfig, run
+from fieldwork.sinks.files import write_csv
 
 
 def _write(path, text):
@@ -50,3 +51,11 @@ def test_wrong_format_is_refused(spark, scratch):
 def test_config_from_json():
     c = JobConfig.from_json('{"read_file_format": "json", "input_header": ["a"], "output_header": ["a"], "final_sql": "SELECT a FROM input"}')
     assert c.read_file_format == "json" and c.input_view == "input"
+
+
+def test_blank_and_padded_values_survive(spark, scratch):
+    # Made-up values that plain CSV settings would change.
+    rows = [("a", ""), ("b", " 7 "), ("c", None)]
+    write_csv(spark.createDataFrame(rows, "k string, v string"), f"{scratch}/in", header=True)
+    config = JobConfig(read_file_format="csv", input_header=["k", "v"], output_header=["k", "v"], final_sql="SELECT * FROM input")
+    assert sorted(tuple(r) for r in run(spark, config, f"{scratch}/in", f"{scratch}/out").collect()) == rows

@@ -117,3 +117,11 @@ def test_hourly_watermark_drops_rows_behind_closed_hours(spark, scratch):
         jobs.start_hourly_watermarked(stream_files(spark, feed, schema), f"{scratch}/out", f"{scratch}/ckpt")
     got = {(r["hour_start"].hour, r["n"]) for r in jobs.hourly_watermarked_result(spark, f"{scratch}/out").collect()}
     assert (10, 2) in got
+
+
+@pytest.mark.parametrize("query", [queries.ratings_stream_dedup, queries.bids_stream_auction_max])
+def test_a_table_of_several_files_streams_like_one(spark, sf0001, scratch, query):
+    for name in ("ratings", "bids"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    rows = lambda base: sorted(map(str, query(spark, base).collect()))
+    assert rows(scratch) == rows(sf0001) != []

@@ -1,6 +1,7 @@
 import pytest
 
 from fieldwork.functions import tokens
+from fieldwork.operators.sketches import heavy_hitters
 from fieldwork.plans import words
 from tests.oracle import check, duck
 
@@ -52,3 +53,8 @@ def test_approx_distinct_bound(spark, data_root, folder):
     got = words.words_approx_distinct(spark, base).collect()[0][0]
     exact = duck(base).execute(f"SELECT count(DISTINCT word) FROM ({words.TOKENS_SQL}) WHERE word <> ''").fetchall()[0][0]
     assert abs(got - exact) <= 0.05 * exact
+
+
+def test_heavy_hitters_returns_all_that_qualify(spark):
+    values = spark.range(20_000).selectExpr("cast(id % 2000 as string) as word")
+    assert heavy_hitters(values, "word", share=0.0005).count() == 2000
