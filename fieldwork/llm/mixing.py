@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 CYCLE = 1_000
 BLOCK_DOCUMENTS = 64
-SHARDS = 64
+#: Documents are numbered in shards of about this many, so a task's share does not grow with the corpus.
+SHARD_DOCUMENTS = 65_536
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source", exponent: float = 0.5) -> DataFrame:
@@ -71,13 +72,14 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id
     # At most ``cycle`` + 1 rows.
     alone = F.broadcast(plan.where("stream <> 0").select("stream").distinct().withColumn("own", F.lit(True)))
     own = F.xxhash64(source_col)
+    shards = docs.count() // SHARD_DOCUMENTS + 1
     tagged = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), own.alias("stream")).join(alone, "stream", "left").select(
         "row", "id", F.when(F.col("own"), F.col("stream")).otherwise(0).alias("stream"),
-        F.pmod(F.xxhash64("id"), F.lit(SHARDS)).alias("shard"))
-    # Numbering works shard by shard, so a large source isn't one task; at most SHARDS rows a stream are broadcast.
+        F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
+    # Numbering works shard by shard, so a large source isn't one task.
     sizes = tagged.groupBy("stream", "shard").agg(F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("stream").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = F.broadcast(sizes.select("stream", "shard", before.alias("start")))
+    starts = sizes.select("stream", "shard", before.alias("start"))
     within = F.row_number().over(Window.partitionBy("stream", "shard").orderBy(F.xxhash64("id"), "id"))
     numbered = tagged.withColumn("nth", within).join(starts, ["stream", "shard"]).withColumn("place", F.col("start") + F.col("nth") - 1)
     blocks = numbered.withColumn("number", F.expr(f"place div {block_documents}"))
