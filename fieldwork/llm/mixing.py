@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 CYCLE = 1_000
 BLOCK_DOCUMENTS = 64
 #: Documents are numbered in shards of about this many, so a task's share does not grow with the corpus.
-SHARD_DOCUMENTS = 65_536
+SHARD_DOCUMENTS = 8_192
 
 
 def tempered_weights(docs: DataFrame, source_col: str = "source", exponent: float = 0.5) -> DataFrame:
