@@ -1,9 +1,10 @@
 """Exact k-means: refine centers until every point's nearest center reproduces them.
 
-Centers start from Spark ML's distributed k-means|| fit. Lloyd rounds then
+Points are first reduced to distinct locations with their number of points, and every round
+reads only these. Centers start from Spark ML's distributed k-means|| fit. Lloyd rounds then
 run as plain DataFrame passes: the k centers (a fixed, small number) are
-inlined as literals, each point takes the nearest center (ties to the lower
-index), and the new centers are per-cluster means - an aggregation over k
+inlined as literals, each location takes the nearest center (ties to the lower
+index), and the new centers are per-cluster weighted means - an aggregation over k
 groups, combined map-side. Rounds stop when the centers no longer move, so
 the result is a stable point: assigning points to the returned centers gives
 exactly the returned means and counts.
@@ -27,54 +28,54 @@ def _nearest(centers: list[tuple[float, float]]) -> Column:
     return pick
 
 
-def _means(points: DataFrame, centers: list[tuple[float, float]]) -> dict[int, tuple[float, float, int]]:
-    rows = points.select(_nearest(centers).alias("cluster"), "x", "y").groupBy("cluster").agg(
-        F.avg("x").alias("cx"), F.avg("y").alias("cy"), F.count(F.lit(1)).alias("n")
-    ).collect()
+def weighted_locations(points: DataFrame) -> DataFrame:
+    """``x, y, n``: every distinct location and its number of points."""
+    return points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _means(locations: DataFrame, centers: list[tuple[float, float]]) -> dict[int, tuple[float, float, int]]:
+    rows = locations.select(_nearest(centers).alias("cluster"), "x", "y", "n").groupBy("cluster").agg(
+        (F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("cx"), (F.sum(F.col("y") * F.col("n")) / F.sum("n")).alias("cy"),
+        F.sum("n").alias("n")).collect()
     return {r["cluster"]: (r["cx"], r["cy"], r["n"]) for r in rows}
 
 
-def _initial_centers(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
+def _initial_centers(locations: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=30, initMode="k-means||").fit(vec)
+    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(locations)
+    model = KMeans(k=k, seed=seed, maxIter=30, initMode="k-means||", weightCol="n").fit(vec)
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
-def _farthest_point(points: DataFrame, centers: list[tuple[float, float]]) -> tuple[float, float]:
+def _farthest_point(locations: DataFrame, centers: list[tuple[float, float]]) -> tuple[float, float]:
     d = [(F.col("x") - F.lit(cx)) ** 2 + (F.col("y") - F.lit(cy)) ** 2 for cx, cy in centers]
-    row = points.select("x", "y", F.least(*d).alias("d")).orderBy(F.desc("d"), "x", "y").limit(1).collect()[0]
+    nearest = F.least(*d) if len(d) > 1 else d[0]
+    row = locations.select("x", "y", nearest.alias("d")).orderBy(F.desc("d"), "x", "y").limit(1).collect()[0]
     return (row["x"], row["y"])
 
 
-def stable_kmeans(points: DataFrame, k: int = 8, seed: int = 1, max_rounds: int = 500,
-                  rel_tol: float = 1e-12) -> DataFrame:
+def stable_kmeans(points: DataFrame, k: int = 8, seed: int = 1, rel_tol: float = 1e-12) -> DataFrame:
     """Cluster (x, y) points into ``k`` non-empty clusters at a Lloyd fixed point.
 
     Returns ``cluster, center_x, center_y, n``. Fails if the points have fewer
-    than ``k`` distinct locations.
+    than ``k`` distinct locations. There is no limit on rounds: each lowers the
+    distances to the centers, until none can.
     """
-    pts = cut_lineage(points.select("x", "y"))
-    centers = _initial_centers(pts, k, seed)
-    for _ in range(max_rounds):
-        means = _means(pts, centers)
-        new = []
-        for i in range(len(centers)):
-            if i in means:
-                new.append((means[i][0], means[i][1]))
-            else:
-                new.append(_farthest_point(pts, [c for j, c in enumerate(centers) if j != i]))
-        moved = max(
-            abs(a - b) / max(1.0, abs(b)) for (ax, ay), (bx, by) in zip(new, centers) for a, b in ((ax, bx), (ay, by))
-        )
+    locations = cut_lineage(weighted_locations(points), "locations")
+    if (found := locations.count()) < k:
+        raise ValueError(f"{k} clusters need as many distinct locations, but there are {found}")
+    centers = _initial_centers(locations, k, seed)
+    # k-means|| can return fewer centers than asked for.
+    while len(centers) < k:
+        centers.append(_farthest_point(locations, centers))
+    moved, means = float("inf"), {}
+    while moved > rel_tol or len(means) < k:
+        means = _means(locations, centers)
+        new = [means[i][:2] if i in means else _farthest_point(locations, centers[:i] + centers[i + 1:]) for i in range(k)]
+        moved = max(abs(a - b) / max(1.0, abs(b)) for after, before in zip(new, centers) for a, b in zip(after, before))
         centers = new
-        if moved <= rel_tol and len(means) == len(centers):
-            break
-    else:
-        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
-    final = _means(pts, centers)
-    spark = points.sparkSession
-    rows = [(i, centers[i][0], centers[i][1], final[i][2]) for i in sorted(final)]
-    return spark.createDataFrame(rows, "cluster int, center_x double, center_y double, n bigint")
+    final = _means(locations, centers)
+    rows = [(i, *centers[i], final[i][2]) for i in sorted(final)]
+    return points.sparkSession.createDataFrame(rows, "cluster int, center_x double, center_y double, n bigint")

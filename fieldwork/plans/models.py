@@ -7,18 +7,25 @@ passes over the data; no rows are collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldwork.functions import count_number, is_valid_rating, rating_value, report_date
+from fieldwork.operators.indexing import dense_ids
+from fieldwork.operators.joins import hot_keys, split_join
+from fieldwork.operators.ranking import top_n_per_group
 from fieldwork.plans.crime import without_headers as incidents_without_headers
+from fieldwork.plans.movies import latest_per_pair
 from fieldwork.plans.posts import without_headers as posts_without_headers
+from fieldwork.session import cut_lineage
 from fieldwork.sources import read_table
 
 # Clock time after the date in a report text: hour, minutes, seconds, AM or PM.
@@ -118,46 +125,56 @@ def posts_interactions_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- film recommender ----------------------------------------------------------------------
 
 RECOMMENDATIONS = 10
-LIGHT_USER_RATED = 40
+#: Users with up to so many rated films ask for candidates together.
+LIGHT_USER_RATED = 32
+
+
+def indexed_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every user's current valid rating of every film as ``u, i, r``, and the tables that name ``u`` and ``i``.
+
+    Films that the catalogue lacks count too: they tell about their raters' taste.
+    """
+    current = cut_lineage(latest_per_pair(ratings).where("userId is not null and movieId is not null and rating is not null").select(
+        "userId", "movieId", F.col("rating").cast("float").alias("r")), "current-ratings")
+    users = cut_lineage(dense_ids(current, "userId", "u"), "user-ids")
+    films = cut_lineage(dense_ids(current, "movieId", "i"), "film-ids")
+    popular = cut_lineage(hot_keys(current, "movieId"), "popular-films")
+    indexed = split_join(current, films, "movieId", popular).join(users, "userId").select("u", "i", "r")
+    return cut_lineage(indexed, "indexed-ratings"), users, films
 
 
-def recommend_unrated(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDATIONS,
-                      light: int = LIGHT_USER_RATED, seed: int = 7) -> DataFrame:
-    """Top ``k`` films each user has not rated, scored by an ALS factor model of valid ratings.
+def candidates(model: ALSModel, rated: DataFrame, k: int, others: int, n_films: int) -> DataFrame:
+    """``u, i, score``: enough best films for ``k`` to be left without rated ones and ``others`` more.
 
-    Exact exclusion of rated films without scoring all (user, film) pairs:
-    users with at most ``light`` rated films ask the model for ``k + light``
-    candidates; heavier users ask for ``k`` plus their own largest rated count
-    (never more than the catalogue). Rated films are then removed and the best
-    ``k`` remaining kept, so every user gets the true top ``k`` unrated films.
+    Users are grouped by the power of two above their number of rated films, so
+    each gets at most about twice as many candidates as needed, however much others have rated.
     """
-    v = ratings.where(is_valid_rating("rating")).select("userId", "movieId", rating_value("rating", "float").alias("r"))
-    v = v.join(movies.select("movieId").distinct(), "movieId")
-    from fieldwork.operators.indexing import dense_ids
-
-    user_ids = dense_ids(v, "userId", "u")
-    item_ids = dense_ids(v, "movieId", "i")
-    indexed = v.join(user_ids, "userId").join(item_ids, "movieId").select("u", "i", "r")
-    rated = indexed.select("u", "i").distinct()
-    als = ALS(userCol="u", itemCol="i", ratingCol="r", rank=10, maxIter=10, regParam=0.1,
-              coldStartStrategy="drop", seed=seed)
-    model = als.fit(indexed)
-    n_items = item_ids.count()
-    per_user = rated.groupBy("u").agg(F.count(F.lit(1)).alias("n_rated"))
-    light_users = per_user.where(F.col("n_rated") <= light).select(F.col("u"))
-    heavy = per_user.where(F.col("n_rated") > light)
-    heavy_max = heavy.agg(F.max("n_rated")).collect()[0][0]
-    parts = [model.recommendForUserSubset(light_users, min(n_items, k + light))]
-    if heavy_max is not None:
-        parts.append(model.recommendForUserSubset(heavy.select("u"), min(n_items, k + heavy_max)))
-    recs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    flat = recs.select("u", F.explode("recommendations").alias("rec")).select(
+    power = F.greatest(F.lit(LIGHT_USER_RATED), F.pow(F.lit(2), F.ceil(F.log2("n")))).cast("int")
+    users = cut_lineage(rated.groupBy("u").agg(F.count(F.lit(1)).alias("n")).select("u", power.alias("most")), "rated-counts")
+    # At most one value for every bit of a film's number.
+    groups = [r["most"] for r in users.select("most").distinct().collect()]
+    parts = [model.recommendForUserSubset(users.where(F.col("most") == m).select("u"), min(n_films, k + m + others)) for m in sorted(groups)]
+    return reduce(DataFrame.unionByName, parts).select("u", F.explode("recommendations").alias("rec")).select(
         "u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score"))
-    unrated = flat.join(rated, ["u", "i"], "left_anti")
-    from fieldwork.operators.ranking import top_n_per_group
 
+
+def recommend_unrated(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDATIONS, seed: int = 7) -> DataFrame:
+    """Top ``k`` catalogued films each user has not rated, scored by an ALS factor model of valid ratings.
+
+    The model ranks films for each user far enough down that ``k`` are sure to remain once the
+    rated and the uncatalogued ones are removed.
+    """
+    indexed, users, films = indexed_ratings(ratings)
+    model = ALS(userCol="u", itemCol="i", ratingCol="r", rank=10, maxIter=10, regParam=0.1,
+                coldStartStrategy="drop", seed=seed).fit(indexed)
+    catalogued = cut_lineage(films.join(movies.select("movieId").distinct(), "movieId", "left_semi"), "catalogued-films")
+    n_films = films.count()
+    if not n_films:
+        return users.select("userId", F.lit(0).alias("rank"), F.lit("").alias("movieId"), F.lit(0.0).cast("float").alias("score"))
+    found = candidates(model, indexed, k, n_films - catalogued.count(), n_films)
+    unrated = found.join(indexed, ["u", "i"], "left_anti").join(catalogued, "i")
     top = top_n_per_group(unrated, ["u"], [F.desc("score"), F.asc("i")], k)
-    return top.join(user_ids, "u").join(item_ids, "i").select("userId", "rank", "movieId", "score")
+    return top.join(users, "u").select("userId", "rank", "movieId", "score")
 
 
 def ratings_recommend_top10(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -49,3 +49,37 @@ def test_recommendations_are_unrated_and_complete(spark, data_root, folder):
     got = recs.groupBy("userId").agg(F.count("*").alias("got"), F.max("rank").alias("top"))
     cmp = want.join(got, "userId", "left").where(F.coalesce("got", F.lit(0)) != F.col("want"))
     assert cmp.count() == 0
+
+
+def test_classifier_finds_a_planted_relation(spark):
+    # Made-up incidents: shift and method decide the offense.
+    rows = [(str(i), {"DAY": "THEFT", "EVENING": "ROBBERY"}[s] if m == "GUN" else "ARSON", s, m, f"D{i % 7}", f"{i % 12 + 1}/3/2013 9:05:07 PM")
+            for i in range(600) for s, m in [(("DAY", "EVENING")[i % 2], ("GUN", "KNIFE", "OTHERS")[i // 2 % 3])]]
+    feats = models.offense_features(spark.createDataFrame(rows, ["CCN", "OFFENSE", "SHIFT", "METHOD", "DISTRICT", "REPORTDATETIME"]))
+    train, test = _split(feats, "CCN")
+    scored = models.predict_offense(models.fit_offense_classifier(train), test).collect()
+    assert sum(r["OFFENSE"] == r["predicted_offense"] for r in scored) > 0.95 * len(scored) > 0
+
+
+def test_interactions_model_finds_a_planted_relation(spark):
+    # Made-up posts: type and category add up to the number of interactions.
+    rows = [(t, str(c), "0", str(i % 12 + 1), str(i % 7 + 1), str(i % 24), str(100 * (t == "Photo") + 10 * c))
+            for i in range(600) for t, c in [(("Photo", "Link")[i % 2], i // 2 % 3 + 1)]]
+    feats = models.post_features(spark.createDataFrame(rows, ["type", "category", "paid", "post_month", "post_weekday", "post_hour", "total_interactions"]))
+    train, test = _split(feats, "post_hour")
+    pred = models.fit_interactions_model(train).transform(test).collect()
+    assert pred and max(abs(r["prediction"] - r["total_interactions"]) for r in pred) < 5
+
+
+def test_uncatalogued_films_train_the_recommender_and_candidates_are_bounded(spark):
+    # Made-up ratings: one user has rated 200 films, the others up to 10, and film x is not in the catalogue.
+    rows = [("heavy", f"m{i}", "4", i) for i in range(200)] + [(f"u{u}", f"m{i * u % 300}", "3", i) for u in range(1, 40) for i in range(10)]
+    ratings = spark.createDataFrame(rows + [("u1", "x", "5", 1), ("u1", "x", "2", 2), ("u2", None, "2", 2)], "userId string, movieId string, rating string, ts bigint")
+    indexed, users, films = models.indexed_ratings(ratings)
+    x = indexed.join(films.where("movieId = 'x'"), "i").join(users, "u").collect()
+    assert [(r["userId"], r["r"]) for r in x] == [("u1", 2.0)]
+    model = models.ALS(userCol="u", itemCol="i", ratingCol="r", rank=2, maxIter=1, seed=1).fit(indexed)
+    sizes = models.candidates(model, indexed, 10, 1, films.count()).groupBy("u").count().join(users, "u").collect()
+    assert all(r["count"] <= 10 + 1 + 32 for r in sizes if r["userId"] != "heavy") and len(sizes) == 40
+    recs = models.recommend_unrated(ratings, films.where("movieId <> 'x'").select("movieId"))
+    assert {r["count"] for r in recs.groupBy("userId").count().collect()} == {10} and recs.where("movieId = 'x'").count() == 0
