@@ -65,6 +65,12 @@ def _write_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class RoundTables:
     """Stored tables of an iterative job, of which only the current ones take space.
 
@@ -89,5 +95,4 @@ class RoundTables:
 
     def drop(self, *names: str) -> None:
         for path in [self._paths.pop(n) for n in names if n in self._paths]:
-            folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            delete_folder(self._spark, path)

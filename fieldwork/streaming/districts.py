@@ -3,7 +3,7 @@
 Each case (CCN) keeps its current version in the stream's state, chosen as in the
 current-incidents table: latest modification time, then the smallest OFFENSE, METHOD,
 SHIFT, REPORTDATETIME, LASTMODIFIEDDATE and DISTRICT text, whatever the arrival order. A batch
-writes the district of the cases it changed; counts are taken over the current ones.
+merges the district of the cases it changed into a table of cases; counts are taken over that.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from fieldwork.functions import modified_epoch_seconds
 from fieldwork.schemas import INCIDENT_COLUMNS
 from fieldwork.sources import drop_header_rows
-from fieldwork.streaming.io import batch_writer, current_rows, run_until_caught_up
+from fieldwork.streaming.io import current_rows
+from fieldwork.streaming.jobs import upsert_stream
 
 CASE_DISTRICTS = T.StructType([T.StructField("CCN", T.StringType()), T.StructField("DISTRICT", T.StringType())])
 
@@ -24,9 +25,9 @@ def start_district_counts(incidents: DataFrame, out: str, checkpoint: str) -> No
     newest_first = F.coalesce(-modified_epoch_seconds("LASTMODIFIEDDATE"), F.lit(2**63 - 1)).alias("age")
     version = F.struct(newest_first, "OFFENSE", "METHOD", "SHIFT", "REPORTDATETIME", "LASTMODIFIEDDATE", "DISTRICT")
     current = drop_header_rows(incidents, INCIDENT_COLUMNS).groupBy("CCN").agg(F.min(version)["DISTRICT"].alias("DISTRICT"))
-    run_until_caught_up(current.writeStream.outputMode("update").foreachBatch(batch_writer({out: lambda b: b})), checkpoint)
+    upsert_stream(current, "CCN", out, checkpoint)
 
 
 def district_counts_result(spark: SparkSession, out: str) -> DataFrame:
     """Current incidents per district."""
-    return current_rows(spark, out, CASE_DISTRICTS, ["CCN"]).groupBy("DISTRICT").agg(F.count(F.lit(1)).alias("n"))
+    return current_rows(spark, out, CASE_DISTRICTS).groupBy("DISTRICT").agg(F.count(F.lit(1)).alias("n"))

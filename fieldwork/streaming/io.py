@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fieldwork.session import delete_folder
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -75,9 +78,41 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(folder)
 
 
-def current_rows(spark: SparkSession, folder: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """The latest written row per key across all batches of an update-mode output."""
-    rows = read_batches(spark, folder, schema)
-    value_cols = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *value_cols)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+def _complete_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Batch number and path of every complete version of a merged table, oldest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    paths = [mark.getPath().getParent() for mark in found]
+    return sorted((int(p.getName().split("-")[0]), p.toString()) for p in paths)
+
+
+def merge_writer(folder: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging changed rows into a table with one row per key.
+
+    A batch writes the table's next version, in which its rows replace those with the same keys. It starts from
+    the version before it, so a batch replayed after a failure gives the same table. The version that
+    readers may still be using stays; older ones written by this stream run are deleted.
+    """
+    written: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        values = [c for c in batch.columns if c not in keys]
+        rows = batch.withColumn("_new", F.lit(True))
+        before = [path for n, path in _complete_versions(spark, folder) if n < batch_id]
+        if before:
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(before[-1]).withColumn("_new", F.lit(False)))
+        merged = rows.groupBy(*keys).agg(F.max(F.struct("_new", *values)).alias("_v"))
+        path = f"{folder}/{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        merged.select(*keys, *[F.col("_v")[c].alias(c) for c in values]).write.parquet(path)
+        written.append(path)
+        while len(written) > 2:
+            delete_folder(spark, written.pop(0))
+
+    return write
+
+
+def current_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The table that :func:`merge_writer` keeps in ``folder``, as of the last complete batch."""
+    versions = _complete_versions(spark, folder)
+    return spark.read.schema(schema).parquet(versions[-1][1]) if versions else spark.createDataFrame([], schema)

@@ -2,8 +2,8 @@
 until it has caught up; each ``*_result`` function reads the job's output as it stands.
 
 Running aggregates use update mode: the running per-key state lives in the
-stream's state store, and each micro-batch writes the keys it changed. The
-output table is the latest written row per key.
+stream's state store, and each micro-batch merges the keys it changed into the
+output table, which holds one row per key after every batch.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from fieldwork.sources import drop_header_rows
 from fieldwork.streaming.io import (
     batch_writer,
     current_rows,
+    merge_writer,
     read_batches,
     run_until_caught_up,
 )
@@ -32,9 +33,9 @@ RATINGS_RAW = T.StructType([
 ])
 
 
-def _upsert_stream(aggregated: DataFrame, out: str, checkpoint: str) -> None:
-    writer = aggregated.writeStream.outputMode("update").foreachBatch(batch_writer({out: lambda b: b}))
-    run_until_caught_up(writer, checkpoint)
+def upsert_stream(aggregated: DataFrame, key: str, out: str, checkpoint: str) -> None:
+    """Keep the running aggregate per ``key`` current in the table at ``out``."""
+    run_until_caught_up(aggregated.writeStream.outputMode("update").foreachBatch(merge_writer(out, [key])), checkpoint)
 
 
 # ---- ingest: valid rows to the ratings table, the rest set aside ---------------------------
@@ -66,11 +67,11 @@ MOVIE_STATS = T.StructType([
 def start_movie_stats(ratings: DataFrame, out: str, checkpoint: str) -> None:
     agg = ratings.where(is_valid_rating("rating")).groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n"), F.sum(rating_value("rating", "bigint")).alias("total"))
-    _upsert_stream(agg, out, checkpoint)
+    upsert_stream(agg, "movieId", out, checkpoint)
 
 
 def movie_stats_result(spark: SparkSession, out: str) -> DataFrame:
-    cur = current_rows(spark, out, MOVIE_STATS, ["movieId"])
+    cur = current_rows(spark, out, MOVIE_STATS)
     return cur.select("movieId", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
@@ -84,11 +85,11 @@ AUCTION_MAX = T.StructType([
 
 def start_auction_max(bids: DataFrame, out: str, checkpoint: str) -> None:
     agg = bids.groupBy("auctionId").agg(F.count(F.lit(1)).alias("n_bids"), F.max("price").alias("max_price"))
-    _upsert_stream(agg, out, checkpoint)
+    upsert_stream(agg, "auctionId", out, checkpoint)
 
 
 def auction_max_result(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, AUCTION_MAX, ["auctionId"])
+    return current_rows(spark, out, AUCTION_MAX)
 
 
 # ---- running incident count per offense ----------------------------------------------------
@@ -98,11 +99,11 @@ OFFENSE_COUNTS = T.StructType([T.StructField("OFFENSE", T.StringType()), T.Struc
 
 def start_offense_counts(incidents: DataFrame, out: str, checkpoint: str) -> None:
     agg = drop_header_rows(incidents, INCIDENT_COLUMNS).groupBy("OFFENSE").agg(F.count(F.lit(1)).alias("n"))
-    _upsert_stream(agg, out, checkpoint)
+    upsert_stream(agg, "OFFENSE", out, checkpoint)
 
 
 def offense_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, OFFENSE_COUNTS, ["OFFENSE"])
+    return current_rows(spark, out, OFFENSE_COUNTS)
 
 
 # ---- current incident per case -------------------------------------------------------------
@@ -132,11 +133,11 @@ def start_incident_upsert(incidents: DataFrame, out: str, checkpoint: str) -> No
         F.col("best.o1").alias("OFFENSE"), F.col("best.o2").alias("METHOD"),
         F.col("best.o5").alias("LASTMODIFIEDDATE"),
     )
-    _upsert_stream(agg, out, checkpoint)
+    upsert_stream(agg, "CCN", out, checkpoint)
 
 
 def incident_upsert_result(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, CURRENT_INCIDENTS, ["CCN"]).select(*VERSION_COLUMNS)
+    return current_rows(spark, out, CURRENT_INCIDENTS).select(*VERSION_COLUMNS)
 
 
 # ---- running token counts ------------------------------------------------------------------
@@ -146,11 +147,11 @@ WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField
 
 def start_word_counts(lines: DataFrame, out: str, checkpoint: str) -> None:
     agg = lines.select(F.explode(tokens("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    _upsert_stream(agg, out, checkpoint)
+    upsert_stream(agg, "word", out, checkpoint)
 
 
 def word_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, WORD_COUNTS, ["word"])
+    return current_rows(spark, out, WORD_COUNTS)
 
 
 # ---- de-duplication ------------------------------------------------------------------------
@@ -185,11 +186,11 @@ def start_daily_counts(ratings: DataFrame, out: str, checkpoint: str) -> None:
     """
     agg = ratings.where(is_valid_rating("rating")).groupBy(epoch_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(rating_value("rating", "bigint")).alias("total"))
-    _upsert_stream(agg, out, checkpoint)
+    upsert_stream(agg, "day", out, checkpoint)
 
 
 def daily_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    cur = current_rows(spark, out, DAILY, ["day"])
+    cur = current_rows(spark, out, DAILY)
     return cur.select("day", "n", (F.col("total") / F.col("n")).alias("avg_rating"))
 
 
@@ -230,8 +231,8 @@ def start_quarantine_counts(ratings: DataFrame, out: str, checkpoint: str) -> No
 
     agg = ratings.where(~is_valid_rating("rating")).groupBy(rating_reason("rating").alias("reason")).agg(
         F.count(F.lit(1)).alias("n"))
-    _upsert_stream(agg, out, checkpoint)
+    upsert_stream(agg, "reason", out, checkpoint)
 
 
 def quarantine_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return current_rows(spark, out, QUARANTINE_COUNTS, ["reason"])
+    return current_rows(spark, out, QUARANTINE_COUNTS)

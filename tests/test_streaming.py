@@ -1,14 +1,16 @@
 """Streams: final results equal the batch answers, across restarts and in any arrival order."""
 
+import os
 import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldwork.plans import crime, words
 from fieldwork.schemas import TABLE_SCHEMAS
 from fieldwork.streaming import districts, jobs, queries
-from fieldwork.streaming.io import stream_files
+from fieldwork.streaming.io import current_rows, merge_writer, stream_files
 from tests.oracle import check, duck, rows_equal
 
 CASES = [
@@ -47,7 +49,6 @@ def _feed(spark, staged, incoming):
     """Copy staged part files into the stream's input folder (made-up arrival order)."""
     import glob
     import shutil
-    import os
 
     os.makedirs(incoming, exist_ok=True)
     for path in staged:
@@ -95,7 +96,6 @@ def test_ingest_exactly_once_across_restart(spark, odd, scratch):
 
 def test_hourly_watermark_drops_rows_behind_closed_hours(spark, scratch):
     # Rows made up for the test: a late row for an hour that has already closed is dropped.
-    import os
     incoming = f"{scratch}/in"
     schema = TABLE_SCHEMAS["ratings"]
     batches = [
@@ -115,8 +115,22 @@ def test_hourly_watermark_drops_rows_behind_closed_hours(spark, scratch):
     for i, f in enumerate(files):
         shutil.copy(f, f"{feed}/{i:03d}.parquet")
         jobs.start_hourly_watermarked(stream_files(spark, feed, schema), f"{scratch}/out", f"{scratch}/ckpt")
-    got = {(r["hour_start"].hour, r["n"]) for r in jobs.hourly_watermarked_result(spark, f"{scratch}/out").collect()}
-    assert (10, 2) in got
+    got = [(r["hour_start"].hour, r["movieId"], r["n"]) for r in jobs.hourly_watermarked_result(spark, f"{scratch}/out").collect()]
+    assert got == [(10, "m1", 2)]
+
+
+def test_merged_table_has_one_row_per_key_after_every_batch(spark, scratch):
+    # Made-up batches; the second one is replayed, as after a failure.
+    batches = [[("a", 1), (None, 1)], [("a", 2), ("b", 1)], [("a", 2), ("b", 1)], [(None, 0)], [("c", None)]]
+    want = [{"a": 1, None: 1}, {"a": 2, "b": 1, None: 1}, {"a": 2, "b": 1, None: 1}, {"a": 2, "b": 1, None: 0}, {"a": 2, "b": 1, None: 0, "c": None}]
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    assert current_rows(spark, f"{scratch}/out", schema).collect() == []
+    write = merge_writer(f"{scratch}/out", ["k"])
+    for batch_id, rows, state in zip([0, 1, 1, 2, 3], batches, want):
+        write(spark.createDataFrame(rows, schema), batch_id)
+        got = [tuple(r) for r in current_rows(spark, f"{scratch}/out", schema).collect()]
+        assert len(got) == len(state) and dict(got) == state
+        assert len(os.listdir(f"{scratch}/out")) <= 2
 
 
 @pytest.mark.parametrize("query", [queries.ratings_stream_dedup, queries.bids_stream_auction_max])
