@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions import bid_amount
 from fieldwork.operators.aggregate import count_distinct_values, count_rows
+from fieldwork.operators.ranking import top_n_per_group
 from fieldwork.sources import read_table
 
 PRICE_THRESHOLD = 100.0
@@ -259,3 +260,41 @@ def auction_job_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return auction_job(spark, _bids(spark, base_dir), f"bids_{uuid.uuid4().hex[:12]}",
                        work_dir(spark, "auction-job"))
+
+
+# ---- settlement ----------------------------------------------------------------------------
+
+def settlement(bids: DataFrame) -> DataFrame:
+    """Winner, winning bid and runner-up bid of every auction, checked against its closing price.
+
+    Of equal bids the earliest wins, then the smallest bidder name. The runner-up bid is the largest of any other bidder.
+    Bids are reduced to one row per bidder before they are ranked.
+    """
+    best = F.min(F.struct((-F.col("amount")).alias("below"), F.coalesce("at", F.lit(float("inf"))).alias("at")))
+    bidders = bids.select("auctionId", "bidder", bid_amount("bid").alias("amount"), bid_amount("bidtime").alias("at")).where(
+        "amount is not null").groupBy("auctionId", "bidder").agg(best.alias("best"))
+    top = top_n_per_group(bidders, ["auctionId"], [F.col("best"), F.col("bidder")], 2).groupBy("auctionId").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("bidder"))).alias("winner"),
+        F.max(F.when(F.col("rank") == 1, -F.col("best.below"))).alias("winning_bid"),
+        F.max(F.when(F.col("rank") == 2, -F.col("best.below"))).alias("runner_up_bid"))
+    status = (F.when(F.col("winning_bid").isNull(), "no_bid").when(F.col("price").isNull(), "no_price")
+              .when(F.abs(F.col("price") - F.col("winning_bid")) < 0.005, "settled").otherwise("mismatch"))
+    return bids.groupBy("auctionId").agg(F.max("price").alias("price")).join(top, "auctionId", "left").select(
+        "auctionId", "winner", "winning_bid", "runner_up_bid", "price", status.alias("status"))
+
+
+def auction_settlement_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Winner, runner-up bid and price check of every auction."""
+    return settlement(read_table(spark, base_dir, "bids"))
+
+
+SETTLEMENT_SQL = f"""
+WITH b AS (SELECT auctionId, bidder, {_BID} AS amount, {AMOUNT_SQL.format(c="bidtime")} AS made, price FROM bids),
+w AS (SELECT auctionId, bidder, amount FROM b WHERE amount IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY auctionId ORDER BY amount DESC, made NULLS LAST, bidder) = 1),
+r AS (SELECT b.auctionId, max(b.amount) AS second FROM b JOIN w ON b.auctionId = w.auctionId AND b.bidder <> w.bidder GROUP BY 1),
+p AS (SELECT auctionId, max(price) AS price FROM b GROUP BY 1)
+SELECT p.auctionId, w.bidder, w.amount, r.second, p.price, CASE WHEN w.amount IS NULL THEN 'no_bid' WHEN p.price IS NULL THEN 'no_price'
+  WHEN abs(p.price - w.amount) < 0.005 THEN 'settled' ELSE 'mismatch' END
+FROM p LEFT JOIN w USING (auctionId) LEFT JOIN r USING (auctionId)
+"""

@@ -324,14 +324,14 @@ def _mod(g: int) -> str:
     return f"regexp_extract(LASTMODIFIEDDATE, {_MOD_RE}, {g})"
 
 
-_MOD_TS = f"""CASE WHEN {_mod(1)} <> '' AND CAST({_mod(4)} AS INT) BETWEEN 1 AND 12
+MODIFIED_SQL = f"""CASE WHEN {_mod(1)} <> '' AND CAST({_mod(4)} AS INT) BETWEEN 1 AND 12
   AND CAST({_mod(5)} AS INT) < 60 AND CAST({_mod(6)} AS INT) < 60 THEN
   epoch(try_strptime(lpad({_mod(3)}, 4, '0') || '-' || lpad({_mod(1)}, 2, '0') || '-' ||
         lpad({_mod(2)}, 2, '0'), '%Y-%m-%d'))
   + (CAST({_mod(4)} AS INT) % 12 + CASE WHEN {_mod(7)} = 'PM' THEN 12 ELSE 0 END) * 3600
   + CAST({_mod(5)} AS INT) * 60 + CAST({_mod(6)} AS INT) END"""
 LATEST_INCIDENTS_SQL = f"""SELECT CCN, REPORTDATETIME, SHIFT, OFFENSE, METHOD, LASTMODIFIEDDATE FROM ({CLEAN_SQL})
-QUALIFY row_number() OVER (PARTITION BY CCN ORDER BY {_MOD_TS} DESC NULLS LAST, OFFENSE, METHOD, SHIFT,
+QUALIFY row_number() OVER (PARTITION BY CCN ORDER BY {MODIFIED_SQL} DESC NULLS LAST, OFFENSE, METHOD, SHIFT,
   REPORTDATETIME, LASTMODIFIEDDATE) = 1"""
 
 
@@ -403,5 +403,5 @@ FROM ({CLEAN_SQL}) GROUP BY CCN HAVING count(*) > 1"""
 
 LATEST_BY_DISTRICT_SQL = f"""SELECT DISTRICT, count(*) AS n FROM (
   SELECT DISTRICT FROM ({CLEAN_SQL})
-  QUALIFY row_number() OVER (PARTITION BY CCN ORDER BY {_MOD_TS} DESC NULLS LAST, OFFENSE, METHOD, SHIFT,
+  QUALIFY row_number() OVER (PARTITION BY CCN ORDER BY {MODIFIED_SQL} DESC NULLS LAST, OFFENSE, METHOD, SHIFT,
     REPORTDATETIME, LASTMODIFIEDDATE) = 1) GROUP BY DISTRICT"""

@@ -1,4 +1,4 @@
-"""Learned models with Spark ML: offense classifier, post-interaction regressor, film recommender.
+"""Learned models with Spark ML: offense classifier, post-interaction and auction-price regressors, film recommender.
 
 Features are built with column expressions and encoded with Spark ML
 indexers and one-hot encoders, so training and scoring are distributed
@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.functions import count_number, is_valid_rating, rating_value, report_date
+from fieldwork.functions import bid_amount, count_number, is_valid_rating, rating_value, report_date
 from fieldwork.operators.indexing import dense_ids
 from fieldwork.operators.joins import hot_keys, split_join
 from fieldwork.operators.ranking import top_n_per_group
@@ -122,6 +122,45 @@ def posts_interactions_model(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("prediction").alias("predicted_interactions"))
 
 
+# ---- auction price regressor ---------------------------------------------------------------
+
+PRICE_FOLDS = 3
+
+
+def auction_features(bids: DataFrame) -> DataFrame:
+    """One row per auction: closing price, and what is known when it opens."""
+    opened = bids.groupBy("auctionId").agg(
+        F.max("price").alias("price"), F.min("item").alias("item"), F.min("daystolive").alias("daystolive"), F.min(bid_amount("openbid")).alias("open"))
+    usable = F.col("open") > 0
+    return opened.select("auctionId", "price", _level("item"), _level("daystolive"), F.when(usable, F.log("open")).otherwise(0.0).alias("log_open"),
+                         F.when(usable, 0.0).otherwise(1.0).alias("no_open"), F.when(F.col("price") > 0, F.log("price")).alias("log_price"))
+
+
+def predict_prices(features: DataFrame, folds: int = PRICE_FOLDS) -> DataFrame:
+    """Predict every auction's price by a model fitted on the other folds, so never on itself.
+
+    Logarithms of prices are fitted: errors then count in proportion to the price, and predictions are above 0. Without
+    any priced auction in the other folds the prediction is 1.
+    """
+    features = cut_lineage(features.withColumn("fold", F.pmod(F.xxhash64("auctionId"), F.lit(folds))), "auction-features")
+    stages, vectors = _categorical(["item", "daystolive"])
+    assemble = VectorAssembler(inputCols=[*vectors, "log_open", "no_open"], outputCol="features")
+    pipeline = Pipeline(stages=[*stages, assemble, LinearRegression(labelCol="log_price", regParam=0.001)])
+    predicted = []
+    for fold in range(folds):
+        own, others = features.where(F.col("fold") == fold), features.where((F.col("fold") != fold) & F.col("log_price").isNotNull())
+        scored = own.withColumn("prediction", F.lit(0.0)) if others.isEmpty() else pipeline.fit(others).transform(own)
+        # Within the range of numbers, however odd the opening bid.
+        price = F.exp(F.least(F.greatest("prediction", F.lit(-500.0)), F.lit(500.0)))
+        predicted.append(scored.select("auctionId", "price", price.alias("predicted_price")))
+    return reduce(DataFrame.unionByName, predicted)
+
+
+def auctions_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predict each auction's closing price from its item, opening bid and length."""
+    return predict_prices(auction_features(read_table(spark, base_dir, "bids")))
+
+
 # ---- film recommender ----------------------------------------------------------------------
 
 RECOMMENDATIONS = 10

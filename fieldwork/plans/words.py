@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions import tokens
 from fieldwork.operators.joins import attach_counts
-from fieldwork.operators.ranking import top_k
+from fieldwork.operators.ranking import top_k, top_n_per_group
 from fieldwork.operators.sketches import approx_distinct, heavy_hitters
 from fieldwork.session import cut_lineage
 from fieldwork.sources import read_table
@@ -148,3 +148,31 @@ LEFT JOIN (SELECT doc_name, count(*) AS n_tokens, count(DISTINCT word) AS n_dist
            FROM ({TOKENS_SQL}) WHERE word <> '' GROUP BY doc_name) t ON d.doc_name = t.doc_name"""
 DOCUMENT_FREQUENCY_SQL = f"""SELECT word, count(DISTINCT doc_name) AS n_docs, count(*) AS n
 FROM ({TOKENS_SQL}) WHERE word <> '' GROUP BY word"""
+
+
+# ---- characteristic terms ------------------------------------------------------------------
+
+def characteristic_terms(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` non-empty tokens of each document that are frequent there and in few other documents.
+
+    The score is n * ln(D / d): n occurrences in the document, d of D documents with the token. Ties go to the smaller token.
+    """
+    counts = cut_lineage(lines.select("doc_name", F.explode(tokens("line")).alias("word")).where(F.col("word") != "").groupBy(
+        "doc_name", "word").agg(F.count(F.lit(1)).alias("n_here")), "document-words")
+    documents = lines.select("doc_name").distinct().count()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    scored = attach_counts(counts, spread, "word", counts.count()).select(
+        "doc_name", "word", F.col("n_here").alias("n"), F.round(F.col("n_here") * F.log(documents / F.col("n")), 6).alias("score"))
+    return top_n_per_group(scored, ["doc_name"], [F.desc("score"), F.asc("word")], k).select("doc_name", "rank", "word", "n", "score")
+
+
+def words_characteristic_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most characteristic tokens of each document."""
+    return characteristic_terms(read_table(spark, base_dir, "text_lines"))
+
+
+CHARACTERISTIC_TERMS_SQL = f"""
+WITH c AS (SELECT l.doc_name, t.word, count(*) AS n FROM ({TOKENS_SQL}) AS t JOIN text_lines AS l USING (line_id) WHERE t.word <> '' GROUP BY ALL),
+s AS (SELECT *, round(n * ln((SELECT count(DISTINCT doc_name) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS score FROM c)
+SELECT doc_name, row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, word)::INT AS rank, word, n, score FROM s QUALIFY rank <= 10
+"""

@@ -25,12 +25,16 @@ def cache_table(spark: SparkSession, df: DataFrame, view: str) -> DataFrame:
     return spark.table(view)
 
 
-def external_csv_table(spark: SparkSession, table: str, columns: list[str], location: str, sep: str = ",") -> None:
-    """Declare a table of text columns over existing delimited files; dropping it keeps the files."""
+def external_csv_table(spark: SparkSession, table: str, columns: list[str], location: str, sep: str = ",", **options: str) -> None:
+    """Declare a table of text columns over existing delimited files; dropping it keeps the files.
+
+    ``options`` are further options of the CSV reader, to match how the files were written.
+    """
     cols = ", ".join(f"`{c}` STRING" for c in columns)
+    further = "".join(f", {name} '{value}'" for name, value in options.items())
     spark.sql(
         f"CREATE TABLE {table} ({cols}) USING csv OPTIONS (sep '{sep}', header 'false', "
-        f"nullValue '\\u0001', emptyValue '') LOCATION '{location}'"
+        f"nullValue '\\u0001', emptyValue ''{further}) LOCATION '{location}'"
     )
 
 

@@ -1,12 +1,20 @@
 import pytest
 
-from fieldwork.plans import crime, movies, posts
+from fieldwork.plans import auctions, audience, crime, incident_trends, movies, posts, profile, words
 from tests.oracle import check
 
 CASES = [
     (movies.movies_by_release_year, movies.BY_RELEASE_YEAR_SQL),
     (crime.crime_corrected_cases, crime.CORRECTED_CASES_SQL),
     (posts.posts_engagement_by_hour, posts.ENGAGEMENT_BY_HOUR_SQL),
+    (auctions.auction_settlement_job, auctions.SETTLEMENT_SQL),
+    (audience.movies_liked_together, audience.LIKED_TOGETHER_SQL),
+    (audience.ratings_cohort_retention, audience.COHORT_RETENTION_SQL),
+    (incident_trends.crime_case_history, incident_trends.CASE_HISTORY_SQL),
+    (incident_trends.crime_near_repeats, incident_trends.NEAR_REPEATS_SQL),
+    (incident_trends.crime_daily_alerts, incident_trends.DAILY_ALERTS_SQL),
+    (profile.inputs_profile_job, profile.PROFILE_SQL),
+    (words.words_characteristic_terms, words.CHARACTERISTIC_TERMS_SQL),
 ]
 
 

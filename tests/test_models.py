@@ -1,11 +1,14 @@
 """Learned models: held-out quality against simple baselines, and exact recommendation rules."""
 
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
 from fieldwork.plans import models
 from fieldwork.plans.crime import without_headers as clean_incidents
 from fieldwork.plans.posts import without_headers as clean_posts
+from fieldwork.schemas import BIDS
 from fieldwork.sources import read_table
 
 
@@ -83,3 +86,19 @@ def test_uncatalogued_films_train_the_recommender_and_candidates_are_bounded(spa
     assert all(r["count"] <= 10 + 1 + 32 for r in sizes if r["userId"] != "heavy") and len(sizes) == 40
     recs = models.recommend_unrated(ratings, films.where("movieId <> 'x'").select("movieId"))
     assert {r["count"] for r in recs.groupBy("userId").count().collect()} == {10} and recs.where("movieId = 'x'").count() == 0
+
+
+def test_auction_prices_are_predicted_far_better_than_by_their_median(spark, sf001):
+    rows = models.auctions_price_model(spark, sf001).collect()
+    assert len(rows) == len({r["auctionId"] for r in rows}) == read_table(spark, sf001, "bids").select("auctionId").distinct().count()
+    assert all(0 < r["predicted_price"] < float("inf") for r in rows)
+    priced = [(r["price"], r["predicted_price"]) for r in rows if r["price"]]
+    middle = statistics.median(p for p, _ in priced)
+    error = statistics.median(abs(q - p) / p for p, q in priced)
+    assert error <= statistics.median(abs(middle - p) / p for p, _ in priced) / 2
+
+
+def test_auction_prices_without_any_known_price(spark):
+    # Made-up bids for this test.
+    bids = spark.createDataFrame([(str(i), "1", "0", "b", "1", "x", None, "", "7") for i in range(5)], BIDS)
+    assert {r["predicted_price"] for r in models.predict_prices(models.auction_features(bids)).collect()} == {1.0}
