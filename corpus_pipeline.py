@@ -23,7 +23,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the stored ``documents``: token ids of the kept texts in training order."""
+    """Apply all stages to the stored ``documents``: token ids of the kept texts.
+
+    Sorted by ``slot, place`` they are in training order.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = cut_lineage(stage(spark, docs, sf_dir), "corpus-stage")

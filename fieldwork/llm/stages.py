@@ -53,5 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """``doc_id, source, piece_ids, n_pieces, exact`` of every document, in the order of ``docs``."""
-    return pieces.encode(piece_model(), docs, keep=["doc_id", "source"])
+    """``doc_id, source, slot, place, piece_ids, n_pieces, exact`` of every document.
+
+    Sort by ``slot, place`` to get the mixed order: stored rows do not keep theirs, as Spark reads large files first.
+    """
+    mixed = mixing.mix(docs.select("doc_id", "source", "text")).select("row.*", "slot", "place")
+    return pieces.encode(piece_model(), mixed, keep=["doc_id", "source", "slot", "place"])

@@ -151,6 +151,17 @@ def test_mix_keeps_every_row(spark):
     assert stages.mix_sources(spark, docs.limit(0), "").collect() == []
 
 
+def test_encoded_documents_keep_the_mixed_order(spark):
+    docs = table(spark, ["word " * (1 + i * i % 97) for i in range(300)], sources=["a" if i % 3 else "b" if i % 2 else "c" for i in range(300)])
+    mixed = stages.mix_sources(spark, docs, "").select("doc_id", "source", "text")
+    want = [r["doc_id"] for r in mixed.collect()]
+    path = work_dir(spark, "mixed")
+    for part in (want[:20], want[20:230], want[230:]):
+        mixed.where(F.col("doc_id").isin(part)).coalesce(1).write.mode("append").parquet(path)
+    encoded = stages.encode_pieces(spark, spark.read.parquet(path), "")
+    assert [r["doc_id"] for r in encoded.orderBy("slot", "place").collect()] == want
+
+
 def test_pieces_round_trip_and_best_path(spark):
     model = stages.piece_model()
     texts = ["Hello world", "", None, "  two  spaces ", "line\n\n\tbreak", "a marker ▁ and 漢字 𠀀 é", " ", "x" * 5000, "\x00"]
