@@ -1,12 +1,13 @@
 """Put documents of several sources into an order in which every stretch has the target mix.
 
-Each source's documents are cut into blocks. With a share w of all slots, a source's block j (from 0)
-is released at slot floor(j / w) and due by slot ceil((j + 1) / w). Slots are filled
-earliest deadline first among released blocks. Then, at any slot, every source
-is less than one block away from its exact share, as long as no source has run out.
+With a share w of all slots, a source's document j (from 0) is released at slot j / w and due by slot
+(j + 1) / w. Documents are sorted by a moment between the two, so at any moment every source is less than one
+document away from its exact share. The moments come from the exact weights over the whole run, however long
+it is, and every source has its own, however small it is.
 
-Shares are whole numbers of slots in a cycle, so the schedule of one cycle, which is short,
-repeats for any number of blocks. The documents themselves are numbered and placed in parallel.
+Slots are the ranks of these moments. They differ from the moments by the sum of all sources' roundings, so of n sources one with share w is
+less than 1 + w * n documents away from its share at any slot, as long as no source has run out. Sources of about
+the same weight take different moments between release and due time, so that most of this sum cancels out.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Slots are numbered in cycles of about this many, so a task's share does not grow with the corpus.
 CYCLE = 1_000
 BLOCK_DOCUMENTS = 64
 #: Documents are numbered in shards of about this many, so a task's share does not grow with the corpus.
@@ -25,65 +27,51 @@ def tempered_weights(docs: DataFrame, source_col: str = "source", exponent: floa
     return docs.groupBy(F.col(source_col).alias("source")).agg(F.pow(F.count(F.lit(1)), F.lit(exponent)).alias("weight"))
 
 
-def cycle_shares(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """``stream, slots``: about ``cycle`` slots dealt by weight.
+def paces(weights: DataFrame) -> DataFrame:
+    """``stream, share, phase`` of every source (``source, weight``): its share of all slots, and where between release and due time its documents go.
 
-    Sources with too little weight for a slot share stream 0, so there are at most ``cycle`` + 1 streams.
+    A source that is alone in its power of two of weights goes halfway; the more there are, the further they spread.
     """
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy()) * cycle
-    alone = weights.where("weight > 0").select("source", share.alias("share")).withColumn(
-        "stream", F.when(F.col("share") >= 0.5, F.xxhash64("source")).otherwise(0))
-    return alone.groupBy("stream").agg(F.greatest(F.lit(1), F.round(F.sum("share"))).cast("bigint").alias("slots"))
+    size = F.floor(F.log2("weight"))
+    total = weights.agg(F.sum("weight").alias("total"))
+    # One row for every power of two.
+    alike = weights.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("alike"))
+    spread = F.pmod(F.xxhash64(F.lit("phase"), "source"), F.lit(1 << 20)) / (1 << 20) - 0.5
+    return weights.withColumn("size", size).join(F.broadcast(alike), "size").crossJoin(F.broadcast(total)).select(
+        F.xxhash64("source").alias("stream"), (F.col("weight") / F.col("total")).alias("share"), (0.5 + spread * (1 - 1 / F.col("alike"))).alias("phase"))
 
 
-def schedule(shares: DataFrame) -> DataFrame:
-    """``stream, slots, cycle, block, slot, release, due`` for every slot of a cycle, earliest deadline first."""
-    packed = shares.groupBy().agg(F.sort_array(F.collect_list(F.struct("stream", "slots"))).alias("s"), F.sum("slots").alias("cycle")).where("cycle > 0")
-    # State: the next block of every stream, and the slots filled so far.
-    filled = F.expr("""
-        aggregate(sequence(0L, cycle - 1),
-          named_struct('next', transform(s, x -> 0L), 'out', cast(array() as array<struct<i: int, block: bigint, slot: bigint>>)),
-          (state, slot) -> transform(array(array_min(transform(
-              filter(sequence(0, size(s) - 1), i -> state.next[i] * cycle div s[i].slots <= slot and state.next[i] < s[i].slots),
-              i -> named_struct('due', ((state.next[i] + 1) * cycle + s[i].slots - 1) div s[i].slots, 'i', i)))),
-            pick -> named_struct('next', transform(state.next, (n, i) -> if(i = pick.i, n + 1, n)),
-              'out', concat(state.out, array(named_struct('i', pick.i, 'block', state.next[pick.i], 'slot', slot)))))[0],
-          state -> state.out)""")
-    slots = packed.select("s", "cycle", F.explode(filled).alias("f"))
-    of = F.col("s")[F.col("f.i")]
-    return slots.select(of["stream"].alias("stream"), of["slots"].alias("slots"), "cycle", "f.block", "f.slot").withColumns({
-        "release": F.expr("block * cycle div slots"), "due": F.expr("((block + 1) * cycle + slots - 1) div slots")})
+def _starts(rows: DataFrame, part: str, *by: str) -> DataFrame:
+    """``*by, part, start``: how many rows with the same ``by`` have a smaller ``part``."""
+    sizes = rows.groupBy(*by, part).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select(*by, part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
 
 
 def mix(docs: DataFrame, weights: DataFrame | None = None, id_col: str = "doc_id", source_col: str = "source",
         block_documents: int = BLOCK_DOCUMENTS, cycle: int = CYCLE) -> DataFrame:
     """Give every row of ``docs`` its place in the mix: ``row, slot, place, block``.
 
-    Sort by ``slot, place`` to get the mixed order. ``weights`` (``source, weight``) defaults to
+    Sort by ``slot, place`` to get the mixed order. ``slot`` counts all rows from 0, ``place`` those of the row's source, and
+    ``block`` is the place in blocks of ``block_documents``. ``weights`` (``source, weight``) defaults to
     :func:`tempered_weights`. No document is lost or repeated: when a source runs out, the others go on in
-    proportion. NULL is a source like any other. Sources without a positive weight go
-    with the smallest. Repeated rows each get a place. Other columns pass through ``row``, whatever their names.
+    proportion. NULL is a source like any other. Sources without a positive weight come
+    last. Repeated rows each get a place. Other columns pass through ``row``, whatever their names. Slots are numbered
+    in parallel, about ``cycle`` at a time.
     """
     weights = weights if weights is not None else tempered_weights(docs, source_col)
     known = docs.select(F.col(source_col).alias("source")).distinct().join(
         weights.select(F.col("source").alias("s"), "weight"), F.col("source").eqNullSafe(F.col("s")), "left").select(
         "source", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(1e-12)).alias("weight"))
-    plan = schedule(cycle_shares(known, cycle))
-    # At most ``cycle`` + 1 rows.
-    alone = F.broadcast(plan.where("stream <> 0").select("stream").distinct().withColumn("own", F.lit(True)))
-    own = F.xxhash64(source_col)
     shards = docs.count() // SHARD_DOCUMENTS + 1
-    tagged = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), own.alias("stream")).join(alone, "stream", "left").select(
-        "row", "id", F.when(F.col("own"), F.col("stream")).otherwise(0).alias("stream"),
-        F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
+    tagged = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(source_col).alias("stream"),
+                         F.pmod(F.xxhash64(id_col), F.lit(shards)).alias("shard"))
     # Numbering works shard by shard, so a large source isn't one task.
-    sizes = tagged.groupBy("stream", "shard").agg(F.count(F.lit(1)).alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.partitionBy("stream").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = sizes.select("stream", "shard", before.alias("start"))
+    starts = _starts(tagged, "shard", "stream").join(paces(known), "stream")
     within = F.row_number().over(Window.partitionBy("stream", "shard").orderBy(F.xxhash64("id"), "id"))
-    numbered = tagged.withColumn("nth", within).join(starts, ["stream", "shard"]).withColumn("place", F.col("start") + F.col("nth") - 1)
-    blocks = numbered.withColumn("number", F.expr(f"place div {block_documents}"))
-    slots = F.broadcast(plan.select("stream", "slots", "cycle", F.col("block").alias("turn"), F.col("slot").alias("at")))
-    streams = F.broadcast(plan.select("stream", "slots").distinct())
-    return blocks.join(streams, "stream").withColumn("turn", F.expr("number % slots")).join(slots.drop("slots"), ["stream", "turn"]).select(
-        "row", F.expr("number div slots * cycle + at").alias("slot"), "place", F.col("number").alias("block"))
+    placed = tagged.withColumn("nth", within).join(starts, ["stream", "shard"]).withColumn("place", F.col("start") + F.col("nth") - 1)
+    timed = placed.select("row", "stream", "place", ((F.col("place") + F.col("phase")) / F.col("share")).alias("moment")).withColumn(
+        "cycle", F.floor(F.col("moment") / cycle))
+    rank = F.row_number().over(Window.partitionBy("cycle").orderBy("moment", "stream", "place"))
+    return timed.withColumn("nth", rank).join(_starts(timed, "cycle"), "cycle").select(
+        "row", (F.col("start") + F.col("nth") - 1).alias("slot"), "place", F.expr(f"place div {block_documents}").alias("block"))

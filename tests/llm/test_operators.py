@@ -143,6 +143,28 @@ def test_mix_stays_within_a_block_of_the_target(spark):
         assert all(abs(seen[s] - n * w) < 1 for s, w in [("a", 0.5), ("b", 0.3), ("c", 0.2)])
 
 
+@pytest.mark.parametrize("small", [0, 1500])
+def test_mix_holds_uneven_weights_over_many_cycles(spark, small):
+    """Every source, also one of many small ones, stays within a block of its exact share until the first one runs out."""
+    weight = {f"s{i}": 1 / (i + 1.37) for i in range(7)} | {f"t{i}": 0.0004 * (1 + i % 3) for i in range(small)}
+    total = sum(weight.values())
+    sources = [s for s, w in weight.items() for _ in range(int(60_000 * w / total) + 1)]
+    docs = spark.createDataFrame(list(enumerate(sources)), "doc_id bigint, source string")
+    rows = mixing.mix(docs, spark.createDataFrame(list(weight.items()), "source string, weight double"), cycle=100).select(
+        "slot", "place", "row.source").orderBy("slot", "place").collect()
+    assert len(rows) == len(sources)
+    seen, far = dict.fromkeys(weight, 0), 0
+    for n, x in enumerate(rows[:59_000]):
+        s = x["source"]
+        due = n * weight[s] / total
+        far = max(far, abs(seen[s] - due), abs(seen[s] + 1 - due))
+        seen[s] += 1
+    assert far < mixing.BLOCK_DOCUMENTS
+    assert all(abs(seen[s] - 59_000 * w / total) < mixing.BLOCK_DOCUMENTS for s, w in weight.items())
+    if small:
+        assert sum(seen[s] > 0 for s in weight) > 0.99 * len(weight)
+
+
 def test_mix_keeps_every_row(spark):
     docs = table(spark, ["x", None, "y", "z"], sources=[None, "a", "a", ""])
     docs = docs.unionByName(docs)
