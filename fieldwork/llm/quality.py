@@ -1,12 +1,12 @@
 """Document quality by co-training two classifiers that see different things.
 
-One sees the text: its words and how they repeat. The other sees the page: length, lines, share of capitals, signs
-and digits, language and source. Both start from the labelled documents. In every round
-each labels the unlabelled documents that it is sure of, and the other learns from them too.
-At the end a logistic curve, fitted on labelled documents kept back until then, weighs
-both views into one calibrated probability.
+One sees the content: words and pairs of neighbouring words, by naive Bayes. The other sees the page without its words: length, lines, share of
+capitals, signs and digits, language and source, by logistic regression. Both start from the labelled documents. In every
+round each labels all unlabelled documents that it is sure of, and the other learns from them too.
+Some labelled documents are kept back: they tell how sure each view may be, and at the end a logistic curve
+fitted on them weighs both views into one calibrated probability.
 
-Models are fitted on bounded samples; every document is scored.
+Labelled documents are a bounded sample; all others take part in every round, in passes over the corpus.
 """
 
 from __future__ import annotations
@@ -18,29 +18,35 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from fieldwork.llm.logistic import fit_logistic
+from fieldwork.session import RoundTables
 
-#: At most so many labelled and so many other documents are used for fitting, in the order of a hash of their id.
+#: At most so many labelled documents are used for fitting, in the order of a hash of their id.
 LABELLED_DOCUMENTS = 20_000
-OTHER_DOCUMENTS = 20_000
 ROUNDS = 4
 SURE = 0.95
 SOURCE_GROUPS = 8
+#: Words and word pairs are hashed to so many terms.
+TERMS = 1 << 18
 
 _UPPER, _LOWER, _DIGITS = (x.encode() for x in (string.ascii_uppercase, string.ascii_lowercase, string.digits))
 _SIGNS = string.punctuation.encode()
 
 
-def text_view(text: str) -> list[float]:
-    """What the words tell: variety, repetition and length."""
-    words = text.split()
-    n = len(words) or 1
-    again = sum(a == b for a, b in zip(words, words[1:]))
-    return [math.log1p(len(words)), len(set(words)) / n, again / n, len(text) / n / 10, max(map(len, words), default=0) ** 0.5,
-            sum(map(str.isalpha, words)) / n]
+def terms(text: Column) -> Column:
+    """Hashed words and pairs of neighbouring words, without case. A word that follows itself is the same pair whatever the word."""
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
+    term = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(TERMS)).cast("int")
+    pair = lambda a, b: F.when(a == b, term(F.lit("again"), F.lit(2))).otherwise(term(a, b, F.lit(2)))
+    # The lambda's argument holds the words, so they are split once.
+    return F.transform(F.array(words), lambda ws: F.concat(
+        F.transform(ws, lambda w: term(w)), F.zip_with(ws, F.slice(ws, 2, F.size(ws)), pair)))[0]
 
 
 def page_view(text: str, lang: str | None, source: str | None) -> list[float]:
@@ -54,27 +60,36 @@ def page_view(text: str, lang: str | None, source: str | None) -> list[float]:
     return [math.log1p(len(data)), math.log(lines), math.log(n / lines), *share, *groups]
 
 
+def _curve(odds: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the columns of ``odds``, and a constant, that make them calibrated log odds."""
+    return fit_logistic(np.c_[odds, np.ones(len(odds))], y)
+
+
 @dataclass
-class Logistic:
-    """Logistic regression on standardised features and their squares."""
+class WordView:
+    """Naive Bayes: how much each term speaks for a good document."""
 
-    mean: np.ndarray
-    scale: np.ndarray
     weights: np.ndarray
 
-    @staticmethod
-    def _wide(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-        z = np.clip((x - mean) / scale, -8, 8)
-        return np.c_[z, z * z, np.ones(len(z))]
+    def log_odds(self, found: pd.Series) -> np.ndarray:
+        """Sums over terms, divided by the root of their number: neighbouring words are far from independent."""
+        return np.array([self.weights[ids].sum() / math.sqrt(len(ids) or 1) for ids in found], dtype=float)
+
 
-    @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray) -> Logistic:
-        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-6
-        w = fit_logistic(cls._wide(x, mean, scale), y)
-        return cls(mean, scale, w)
+@dataclass
+class PageView:
+    """Logistic regression on the page's figures and their squares."""
+
+    weights: np.ndarray
+    constant: float
+
+    @staticmethod
+    def features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> np.ndarray:
+        x = np.array([page_view(*row) for row in zip(texts.fillna(""), langs, sources)])
+        return np.c_[x, x * x]
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(self._wide(x, self.mean, self.scale) @ self.weights, -30, 30)
+        return x @ self.weights + self.constant
 
 
 @dataclass
@@ -82,67 +97,96 @@ class QualityModel:
     """Both views' classifiers and the curve that joins them; without views every document scores ``base``."""
 
     base: float
-    views: tuple[Logistic, ...] = ()
-    joint: Logistic | None = None
+    words: WordView | None = None
+    page: PageView | None = None
+    joint: np.ndarray | None = None
 
-    def score(self, features: list[np.ndarray]) -> np.ndarray:
-        if self.joint is None:
-            return np.full(len(features[0]), self.base)
-        both = np.c_[tuple(v.log_odds(x) for v, x in zip(self.views, features))]
-        return 1 / (1 + np.exp(-self.joint.log_odds(both)))
 
+def _fit_words(told: DataFrame) -> WordView:
+    """Naive Bayes on ``text, told``, the latter 1 good, 0 poor."""
+    counted = told.select("told", F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(
+        F.sum("told").alias("good"), F.count(F.lit(1)).alias("n")).toPandas()
+    good, n = np.ones(TERMS), np.full(TERMS, 2.0)
+    good[counted["term"]] += counted["good"]
+    n[counted["term"]] += counted["n"]
+    poor = n - good
+    return WordView(np.log(good / good.sum()) - np.log(poor / poor.sum()))
 
-def _features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> list[np.ndarray]:
-    texts = texts.fillna("")
-    return [np.array([text_view(t) for t in texts]), np.array([page_view(*row) for row in zip(texts, langs, sources)])]
 
+def _fit_page(told: DataFrame) -> PageView:
+    """Logistic regression on ``page, told``, the latter 1 good, 0 poor."""
+    model = LogisticRegression(labelCol="told", featuresCol="x", regParam=1e-4, maxIter=50).fit(
+        told.select(F.col("told").cast("double").alias("told"), array_to_vector("page").alias("x")))
+    return PageView(model.coefficients.toArray(), model.intercept)
 
-def co_train(views: list[np.ndarray], y: np.ndarray, rounds: int = ROUNDS, sure: float = SURE) -> QualityModel:
-    """Fit on rows of both views; ``y`` is 1 good, 0 poor, -1 unlabelled. Every fourth label is kept back to join the views."""
-    known = np.flatnonzero(y >= 0)
-    base = (float((y == 1).sum()) + 0.5) / (len(known) + 1)
-    kept, learned = known[::4], np.setdiff1d(known, known[::4])
-    if any(len(np.unique(y[part])) < 2 for part in (kept, learned)):
-        return QualityModel(base)
+
+def _told(odds: Column, curve: np.ndarray, sure: float) -> Column:
+    """The label of a document to learn from: its own, or else the other view's where that is sure."""
     limit = math.log(sure / (1 - sure))
-    told = [np.where(np.isin(np.arange(len(y)), learned), y, -1) for _ in views]
-    for _ in range(rounds):
-        models = [Logistic.fit(x[t >= 0], t[t >= 0].astype(float)) for x, t in zip(views, told)]
-        odds = [m.log_odds(x) for m, x in zip(models, views)]
-        for t, other in zip(told, odds[::-1]):
-            certain = (y < 0) & (np.abs(other) >= limit)
-            t[y < 0] = -1
-            t[certain] = other[certain] > 0
-    return QualityModel(base, tuple(models), Logistic.fit(np.c_[tuple(o[kept] for o in odds)], y[kept].astype(float)))
+    calibrated = odds * float(curve[0]) + float(curve[1])
+    return F.when(F.col("y").isNotNull(), F.when(~F.col("kept"), F.col("y"))).when(F.abs(calibrated) >= limit, (calibrated > 0).cast("int"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", labelled: int = LABELLED_DOCUMENTS,
-        others: int = OTHER_DOCUMENTS) -> QualityModel:
+        rounds: int = ROUNDS, sure: float = SURE) -> QualityModel:
     """Fit on ``docs`` (``id_col, text, lang, source``) and ``labels`` (``label_col``: 1 good, 0 poor).
 
     NULL labels are skipped. With examples of one kind only, every document scores their share.
     """
-    order = [F.xxhash64("id"), "id"]
-    chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where("id is not null and y in (0, 1)").orderBy(*order, "y").limit(labelled)
-    pool = docs.select(F.col(id_col).alias("id")).where("id is not null").orderBy(*order).limit(others)
-    # At most ``labelled + others`` ids are broadcast.
-    wanted = chosen.unionByName(pool.withColumn("y", F.lit(-1))).groupBy("id").agg(F.max("y").alias("y"))
-    @F.pandas_udf("array<array<double>>")
-    def seen(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
-        return pd.Series([[a.tolist(), b.tolist()] for a, b in zip(*_features(texts, langs, sources))])
-
-    rows = docs.select(F.col(id_col).alias("id"), "text", "lang", "source").join(F.broadcast(wanted), "id").select(
-        "id", "y", seen("text", "lang", "source").alias("views")).orderBy(*order).collect()
-    if not rows:
-        return QualityModel(0.5)
-    return co_train([np.array([r["views"][i] for r in rows]) for i in (0, 1)], np.array([r["y"] for r in rows]))
+    chosen = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where("id is not null and y in (0, 1)").orderBy(
+        F.xxhash64("id"), "id", "y").limit(labelled).groupBy("id").agg(F.max("y").alias("y")).withColumn("kept", F.pmod(F.xxhash64(F.lit("kept"), "id"), F.lit(4)) == 0)
+    # At most ``labelled`` ids are broadcast.
+    rows = docs.select(F.col(id_col).alias("id"), "text", "lang", "source").join(F.broadcast(chosen), "id", "left").drop("id")
+    sizes = {(r["kept"], r["y"]): r["count"] for r in rows.where("y is not null").groupBy("kept", "y").count().collect()}
+    base = (sum(n for (_, y), n in sizes.items() if y == 1) + 0.5) / (sum(sizes.values()) + 1)
+    if len(sizes) < 4:
+        return QualityModel(base)
+
+    tables = RoundTables(docs.sparkSession, "quality-views")
+    told = F.when(~F.col("kept"), F.col("y"))
+    for _ in range(rounds):
+        words = _fit_words(rows.select("text", told.alias("told")).where("told is not null"))
+        views = tables.store("views", rows.select("y", "kept", _page_features("text", "lang", "source").alias("page"), _word_odds(words, terms(F.col("text"))).alias("odds")))
+        kept = views.where("kept").select("y", "page", "odds").toPandas()
+        y, by_words = kept["y"].to_numpy(float), kept["odds"].to_numpy()
+        page = _fit_page(views.select("page", _told(F.col("odds"), _curve(by_words, y), sure).alias("told")).where("told is not null"))
+        by_page = page.log_odds(np.stack(kept["page"]))
+        told = _told(_page_odds(page, "text", "lang", "source"), _curve(by_page, y), sure)
+    tables.drop("views")
+    return QualityModel(base, words, page, _curve(np.c_[by_words, by_page], y))
+
+
+@F.pandas_udf(ArrayType(DoubleType()))
+def _page_features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
+    return pd.Series(list(PageView.features(texts, langs, sources)) if len(texts) else [], dtype=object)
+
+
+def _page_odds(page: PageView, *columns: str) -> Column:
+    @F.pandas_udf("double")
+    def odds(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
+        return pd.Series(page.log_odds(PageView.features(texts, langs, sources)) if len(texts) else [], dtype=float)
+
+    return odds(*columns)
+
+
+def _word_odds(words: WordView, found: Column) -> Column:
+    @F.pandas_udf("double")
+    def odds(found: pd.Series) -> pd.Series:
+        return pd.Series(words.log_odds(found), dtype=float)
+
+    return odds(found)
 
 
 def quality(model: QualityModel, text: Column, lang: Column, source: Column) -> Column:
     """Probability that a document is good. A NULL text counts as empty; NULL language and source are values of their own."""
+    if model.joint is None:
+        return F.lit(model.base)
 
     @F.pandas_udf("double")
-    def scored(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
-        return pd.Series(model.score(_features(texts, langs, sources)) if len(texts) else [], dtype=float)
+    def scored(found: pd.Series, texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
+        if not len(texts):
+            return pd.Series([], dtype=float)
+        both = np.c_[model.words.log_odds(found), model.page.log_odds(PageView.features(texts, langs, sources)), np.ones(len(texts))]
+        return pd.Series(1 / (1 + np.exp(-np.clip(both @ model.joint, -30, 30))))
 
-    return scored(text, lang, source)
+    return scored(terms(text), text, lang, source)

@@ -243,6 +243,17 @@ def test_quality_of_held_out_documents(spark, data_root):
     assert all(0 <= x["q"] <= 1 for x in docs.select(quality.quality(model, F.col("text"), F.col("lang"), F.col("source")).alias("q")).collect())
 
 
+def test_quality_knows_words(spark):
+    """Good and poor texts of the same form, made up for the test, differ in their words only."""
+    r = random.Random(3)
+    words = {1: ["river", "stone", "cloud", "plant", "light", "ocean"], 0: ["cheap", "offer", "deals", "bonus", "prize", "sales"]}
+    docs = table(spark, [" ".join(r.choice(words[i % 2]) for _ in range(30)) for i in range(400)], sources=["web"] * 400)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    score = quality.quality(quality.fit(docs, labels), F.col("text"), F.col("lang"), F.col("source"))
+    got = docs.where("doc_id >= 200").select("doc_id", score.alias("q")).collect()
+    assert len(got) == 200 and all((x["q"] > 0.5) == (x["doc_id"] % 2 == 1) for x in got)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 1000, 65_537])
 def test_permutation(size):
     got = training_order.permute(np.arange(size), size, key=3)
