@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.llm import exact_dedup, knn, language, line_dedup, mixing, pieces, quality, simhash, stages, toxicity, training_order
+from fieldwork.llm import (decontamination, exact_dedup, knn, language, line_dedup, mixing, phrases, pieces, quality, simhash, spelling, stages,
+                           toxicity, training_order)
 from fieldwork.session import work_dir
 from fieldwork.sources import read_table
 
@@ -99,3 +100,21 @@ def training_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     encoder = training_order.RankEncoder.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return training_order.write_in_training_order(
         read_table(spark, base_dir, "documents"), encoder, work_dir(spark, "training-shards"), encoder.end_token)
+
+
+def spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word with its near spellings' number, its more frequent form and the root it leads to; one word in 97 has lost a letter."""
+    words = spelling.count_words(read_table(spark, base_dir, "documents"), gaps=97)
+    return spelling.spelling_variants(words)
+
+
+def fixed_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 most fixed phrases of two to five words of each language."""
+    return phrases.collocations(phrases.frequent_phrases(read_table(spark, base_dir, "documents")))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document are benchmark text, and of which items."""
+    found = decontamination.benchmark_overlap(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
