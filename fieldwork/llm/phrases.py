@@ -12,7 +12,6 @@ that is least. Phrases that nearly always are part of a longer one are left out.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +31,8 @@ PART_PERCENT = 100
 BEST = 2000
 #: The best phrases of a language are first sought in so many groups.
 GROUPS = 256
+#: A task hands its phrases on when it holds so many.
+HELD_PHRASES = 500_000
 
 _TABLE = byte_table(b" \t", b".,;:!?\n\x0b\x0c\r")
 
@@ -67,24 +68,45 @@ def _frequent(texts: DataFrame, sizes: range, least: int, pairs: KeyFilter | Non
         F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-keys")
 
 
+def _occurrences(keys: np.ndarray, at: np.ndarray, size: int, ids: np.ndarray, langs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Places of the different phrases among those of ``size`` words that start ``at``, and how often each occurs.
+
+    The first place of a fingerprint stands for all places with the same words (``ids`` tell words apart) and language.
+    Any other that collides with it stands for itself.
+    """
+    _, first, group = np.unique(keys[at], return_index=True, return_inverse=True)
+    first = at[first]
+    same = langs[at] == langs[first[group]]
+    for i in range(size):
+        same &= ids[at + i] == ids[first[group] + i]
+    yield from zip(first.tolist(), np.bincount(group[same], minlength=len(first)).tolist())
+    yield from ((i, 1) for i in at[~same].tolist())
+
+
 def _spelled(texts: DataFrame, frequent: KeyFilter, sizes: range) -> DataFrame:
     """``lang, size, phrase, n, doc_id`` for the phrases in ``frequent``, and with size 0 the number of all words."""
-    columns = ["lang", "size", "phrase", "n", "doc_id"]
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, list] = {}
+
+        def taken() -> pd.DataFrame:
+            out = [(lang, size, phrase.decode("utf-8", "replace"), n, doc) for (lang, size, phrase), (n, doc) in held.items()]
+            held.clear()
+            return pd.DataFrame(out, columns=["lang", "size", "phrase", "n", "doc_id"]).astype({"doc_id": object})
+
         for rows, words, salts in _texts(batches):
-            langs, docs = rows["lang"].to_numpy(), rows["doc_id"].to_numpy()
-            out = [(lang, 0, "", int(n), None) for lang, n in Counter(langs[words.text]).items()]
+            ids = pd.factorize(np.array(words.data.split(), dtype=object))[0]
+            codes, langs = pd.factorize(rows["lang"])
+            codes, docs = codes[words.text], rows["doc_id"].tolist()
+            for code, n in enumerate(np.bincount(codes, minlength=len(langs)).tolist()):
+                held.setdefault((langs[code], 0, b""), [0, None])[0] += n
             for size in sizes:
                 keys, whole = _keys(words, salts, size)
-                at = np.flatnonzero(whole & frequent.has(keys))
-                spelled = [words.spell(i, size) for i in at.tolist()]
-                text = words.text[at]
-                total = Counter(zip(langs[text], spelled))
-                # Going backwards leaves the first place of each.
-                first = dict(zip(zip(langs[text[::-1]], reversed(spelled)), text[::-1]))
-                out += [(lang, size, phrase.decode("utf-8", "replace"), n, docs[first[lang, phrase]]) for (lang, phrase), n in total.items()]
-            yield pd.DataFrame(out, columns=columns).astype({"doc_id": object})
+                for i, n in _occurrences(keys, np.flatnonzero(whole & frequent.has(keys)), size, ids, codes):
+                    held.setdefault((langs[codes[i]], size, words.spell(i, size)), [0, docs[words.text[i]]])[0] += n
+            if len(held) > HELD_PHRASES:
+                yield taken()
+        yield taken()
 
     return texts.mapInPandas(found, "lang string, size int, phrase string, n bigint, doc_id string").groupBy("lang", "size", "phrase").agg(
         F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"))

@@ -144,6 +144,13 @@ def test_fingerprints_do_not_depend_on_place():
     assert len(Words.of([], table).phrases(3)[0]) == len(Words.of([b"a"], table).phrases(3)[0]) == 0
 
 
+def test_colliding_phrases_are_told_apart():
+    ids, langs = np.array([0, 1, 0, 1, 2, 1, 0, 1]), np.array([0, 0, 0, 0, 0, 0, 1, 1])
+    at = np.array([0, 2, 4, 6])
+    got = list(phrases._occurrences(np.zeros(8, np.uint64), at, 2, ids, langs))
+    assert got == [(0, 2), (4, 1), (6, 1)]
+
+
 def test_key_filter_holds_every_key(spark):
     keys = [3, -5, 2**63 - 1, -2**63, 0]
     has = KeyFilter.of(spark.createDataFrame([(k,) for k in keys], "key bigint")).has
