@@ -21,9 +21,12 @@ RUN_BYTES = 1 << 22
 #: So many bytes are hashed at a time. Blocks end between words.
 BLOCK_BYTES = 1 << 20
 #: A filter has about so many bits for each key, but never more than ``MOST_BITS``, which bounds what is sent to the tasks.
-KEY_BITS = 16
+KEY_BITS = 32
 MOST_BITS = 1 << 28
 
+#: A key sets the bits that its low digits name after shifts by so many bits.
+_SHIFTS = (0, 17, 34)
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _ONE = np.uint64(1)
 
@@ -115,7 +118,7 @@ def text_runs(batches: Iterable[pd.DataFrame], column: str = "text") -> Iterator
 class KeyFilter:
     """Tells which 64-bit keys may be in a set; it never misses one that is.
 
-    A bit per key in a table of bounded size: a set too large for it lets more other keys pass, and they drop out of the joins that follow.
+    A Bloom filter of bounded size: a set too large for it lets more other keys pass, and they drop out of the joins that follow.
     """
 
     bits: np.ndarray
@@ -124,16 +127,21 @@ class KeyFilter:
     def of(cls, keys: DataFrame) -> KeyFilter:
         """Of the ``key`` column of ``keys``."""
         size = min(max(1 << (KEY_BITS * keys.count()).bit_length(), 1 << 12), MOST_BITS)
-        place = F.col("key").bitwiseAND(F.lit(size - 1))
-        rows = keys.select((place.bitwiseAND(F.lit(63))).cast("int").alias("bit"), F.shiftright(place, 6).alias("at")).groupBy("at").agg(
-            F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+        places = F.explode(F.array(*[F.shiftrightunsigned("key", n).bitwiseAND(F.lit(size - 1)) for n in _SHIFTS]))
+        rows = keys.select(places.alias("place")).select(F.shiftright("place", 6).alias("at"), F.expr("shiftleft(1L, cast(place & 63 as int))").alias("bit")).groupBy(
+            "at").agg(F.bit_or("bit").alias("bits")).toPandas()
         bits = np.zeros(size // 64, np.uint64)
         bits[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
         return cls(bits)
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        place = keys & np.uint64(64 * len(self.bits) - 1)
-        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & _ONE == 1
+        found = np.ones(len(keys), bool)
+        for n in _SHIFTS:
+            # Most keys are out after the first look.
+            left = np.flatnonzero(found)
+            place = (keys[left] >> np.uint64(n)) & np.uint64(64 * len(self.bits) - 1)
+            found[left] = (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & _ONE == 1
+        return found
 
 
 def count_keys(found: Iterable[np.ndarray], held: int = 1 << 22) -> Iterator[pd.DataFrame]:

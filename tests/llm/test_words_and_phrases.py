@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fieldwork.llm import decontamination, phrases, spelling
-from fieldwork.llm.fingerprints import KeyFilter, Words, byte_table
+from fieldwork.llm.fingerprints import KeyFilter, Words, byte_table, mixed
 
 DOCS = "doc_id bigint, text string, lang string, source string, word string, n bigint, key bigint, window string, tag string"
 
@@ -155,5 +155,5 @@ def test_key_filter_holds_every_key(spark):
     keys = [3, -5, 2**63 - 1, -2**63, 0]
     has = KeyFilter.of(spark.createDataFrame([(k,) for k in keys], "key bigint")).has
     assert has(np.array(keys, np.int64).view(np.uint64)).all()
-    assert has(np.arange(1000, 9000, dtype=np.uint64)).mean() < 0.1
+    assert has(mixed(np.arange(1000, 9000, dtype=np.uint64))).mean() < 0.01
     assert not KeyFilter.of(spark.createDataFrame([], "key bigint")).has(np.arange(9, dtype=np.uint64)).any()
