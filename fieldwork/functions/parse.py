@@ -46,6 +46,12 @@ def whole_number(col: Column | str, dtype: str = "bigint") -> Column:
     return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(dtype))
 
 
+def decimal_number(col: Column | str) -> Column:
+    """Text of an optional sign, digits and perhaps a point with further digits (spaces around allowed) as a double, else NULL."""
+    t = F.trim(_c(col))
+    return F.when(t.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), t.try_cast("double"))
+
+
 # A count field: optional sign, digits, optionally a point and digits; the whole part is kept.
 COUNT_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 

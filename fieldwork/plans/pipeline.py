@@ -12,10 +12,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldwork.sinks.files import EXACT_CSV
+from fieldwork.schemas import all_strings
+from fieldwork.sinks.files import write_quoted_csv
+from fieldwork.sources.delimited import exact_csv_reader
 
 FORMATS = {"csv": (".csv",), "json": (".json", ".jsonl")}
 COMPRESSION_SUFFIXES = (".gz", ".bz2", ".deflate", ".snappy", ".zst", ".lz4")
@@ -74,16 +76,10 @@ def check_format(spark: SparkSession, path: str, fmt: str) -> None:
         raise FormatMismatch(f"file {bad[0][0]!r} is not {fmt}")
 
 
-def _exact_csv(spark: SparkSession) -> DataFrameReader:
-    """CSV with a header line, values as written: spaces kept, ``""`` empty, nothing at all NULL."""
-    return spark.read.options(header=True, inferSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                              nullValue="\u0001", emptyValue="")
-
-
 def read_input(spark: SparkSession, path: str, config: JobConfig) -> DataFrame:
     reader = spark.read.options(**config.options)
     if config.read_file_format == "csv":
-        return _exact_csv(spark).options(**config.options).csv(path)
+        return exact_csv_reader(spark).option("header", True).options(**config.options).csv(path)
     return reader.json(path)
 
 
@@ -113,9 +109,8 @@ def run(spark: SparkSession, config: JobConfig, input_path: str, output_path: st
     df.createOrReplaceTempView(config.input_view)
     result = spark.sql(config.final_sql)
     check_columns(result.columns, config.output_header, "output")
-    writer = result.write.mode("errorifexists")
     if config.output_format == "csv":
-        writer.options(**EXACT_CSV).option("header", True).csv(output_path)
-        return _exact_csv(spark).csv(output_path)
-    writer.format(config.output_format).save(output_path)
+        write_quoted_csv(result, output_path)
+        return exact_csv_reader(spark).schema(all_strings(result.columns)).option("header", True).csv(output_path)
+    result.write.mode("errorifexists").format(config.output_format).save(output_path)
     return spark.read.format(config.output_format).load(output_path)

@@ -3,6 +3,7 @@
 from fieldwork.sinks.files import (
     read_back_csv,
     write_csv,
+    write_quoted_csv,
     write_parquet,
     write_sequence_file,
     write_text,
@@ -10,6 +11,6 @@ from fieldwork.sinks.files import (
 from fieldwork.sinks.catalog import cache_table, insert_by_position, save_table
 
 __all__ = [
-    "read_back_csv", "write_csv", "write_parquet", "write_sequence_file", "write_text",
+    "read_back_csv", "write_csv", "write_parquet", "write_quoted_csv", "write_sequence_file", "write_text",
     "cache_table", "insert_by_position", "save_table",
 ]

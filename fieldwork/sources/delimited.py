@@ -10,9 +10,10 @@ so scans remain splittable and whole-stage code generation covers the parse.
 from __future__ import annotations
 
 import re
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,6 +139,16 @@ def read_csv(
     return reader.csv(path)
 
 
+def exact_csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
+    """Reads CSV values as they were written: spaces kept, ``""`` inside quotes a quote, a field of nothing at all NULL, ``""`` the empty text.
+
+    With ``multi_line``, values in quotes may hold line breaks; each file is then read by one task.
+    """
+    # The parser puts the NULL mark where a field has nothing, so it must be a text that no file holds.
+    return spark.read.options(inferSchema=False, multiLine=multi_line, escape='"', ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False, nullValue=uuid.uuid4().hex, emptyValue="")
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """JSON Lines. Pass a narrow ``schema`` to skip the inference pass and prune nested fields."""
     reader = spark.read

@@ -2,6 +2,7 @@ import pytest
 
 from fieldwork.functions import row_to_line, strip_brackets
 from fieldwork.plans import census
+from fieldwork.sinks import read_back_csv, write_csv
 from tests.oracle import check
 
 CASES = [
@@ -31,12 +32,28 @@ def test_line_and_brackets(spark):
     assert line.select(strip_brackets("l")).collect()[0][0] == "a,null,b"
 
 
+# Values made up for the tests: everything that CSV could change.
+ODD_VALUES = [" 5 ", "", None, 'a,"b"', "x\ty", "2\n5", "2\r5", "2\r\n5", "\n", "\\", "\\n", "\\\\n\n", "\\N", "\u0001", '"', "end\\", "[x]"]
+
+
+def odd_zips(spark):
+    rows = [(f"{i:05}", *[v] * 6) for i, v in enumerate(ODD_VALUES)]
+    return rows, spark.createDataFrame(rows, ", ".join(f"{c} string" for c in census.ZIP_COLUMNS))
+
+
 def test_extract_round_trip_keeps_odd_text(spark, scratch):
-    # Values made up for the test: commas, quotes, spaces, empty text and NULL must survive.
-    rows = [("01234", " 5 ", "", None, 'a,"b"', "x\ty", "2.5")]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in census.ZIP_COLUMNS))
-    back = census.extract_and_parse(spark, df, f"{scratch}/extract").collect()
-    assert [tuple(r) for r in back] == rows
+    rows, zips = odd_zips(spark)
+    by_zip = lambda df: sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
+    assert by_zip(census.extract_and_parse(spark, zips, f"{scratch}/extract")) == rows
+    assert len(spark.read.text(f"{scratch}/extract").collect()) == len(rows)
+    kept, out = census.processing_job(spark, zips, f"{scratch}/job")
+    assert by_zip(kept) == rows
+
+
+def test_single_column_round_trip(spark, scratch):
+    rows = [(v,) for v in [*ODD_VALUES, " "]]
+    write_csv(spark.createDataFrame(rows, "v string").coalesce(1), f"{scratch}/one")
+    assert [tuple(r) for r in read_back_csv(spark, f"{scratch}/one", ["v"]).collect()] == rows
 
 
 def test_sequence_file_round_trip(spark, sf0001, scratch):

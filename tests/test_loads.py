@@ -1,8 +1,10 @@
 import os
 
+import pytest
+
 from fieldwork.plans import loads
 from fieldwork.plans.posts import CLEAN_SQL
-from fieldwork.schemas import POST_COLUMNS, POSTS
+from fieldwork.schemas import POST_COLUMNS, POSTS, ZIP_COLUMNS
 from tests.oracle import check
 
 
@@ -27,6 +29,26 @@ def test_officers_come_back_from_json_lines(spark, scratch):
     assert sorted(map(tuple, rows), key=str) == [("0012", "", 'O"Neil\n'), ("3", None, None), ("4", "x", None)]
 
 
+def test_census_folder_is_typed_or_stopped(spark, scratch):
+    # Made-up files for this test.
+    head = ",".join(ZIP_COLUMNS)
+    good = ['01234, 5 ,2.5,+3,-4,,0\n', '"0\n1,""",1,2,3,4,5,6.0\n']
+    bad = ["1,2.5,2,3,4,5,6\n", '2,"",2,3,4,5,6\n', "3,1,2.,3,4,5,6\n", "4,99999999999999999999,2,3,4,5,6\n"]
+    os.mkdir(f"{scratch}/in")
+    for i, lines in enumerate([good[:1] + bad[:2], good[1:2], bad[2:], []]):
+        with open(f"{scratch}/in/{i}.csv", "w") as f:
+            f.write(f"{head}\n" + "".join(lines))
+    rows = loads.load_census_folder(spark, f"{scratch}/in", f"{scratch}/rejected").collect()
+    assert sorted(map(tuple, rows)) == [('0\n1,"', 1, 2.0, 3, 4, 5, 6.0), ("01234", 5, 2.5, 3, -4, None, 0.0)]
+    aside = sorted(tuple(r)[:3] for r in spark.read.parquet(f"{scratch}/rejected").collect())
+    assert aside == [("1", "2.5", "2"), ("2", "", "2"), ("3", "1", "2."), ("4", "99999999999999999999", "2")]
+    with open(f"{scratch}/in/late.csv", "w") as f:
+        f.write(head.replace("Median_Age", "Age") + "\n")
+    with pytest.raises(ValueError, match="late.csv.*Age"):
+        loads.load_census_folder(spark, f"{scratch}/in", f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")
+
+
 def test_external_table_keeps_any_text_and_its_files(spark, scratch):
     # Made-up values that are hard to write as comma-separated text.
     hard = ["", " a ", "a,b", '"', 'a"b', '""', "a\nb", "a\r\nb", "\r", "\\", 'x\\"', "a\\,", "#", "\t", "null", "é"]

@@ -3,13 +3,13 @@ import json
 import pytest
 
 from fieldwork.plans.pipeline import FormatMismatch, HeaderMismatch, JobConfig, run
-from fieldwork.sinks.files import write_csv
+from fieldwork.sinks.files import write_quoted_csv
 
 
 def _write(path, text):
     import os
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as f:
+    with open(path, "w", newline="") as f:
         f.write(text)
 
 
@@ -53,9 +53,17 @@ def test_config_from_json():
     assert c.read_file_format == "json" and c.input_view == "input"
 
 
-def test_blank_and_padded_values_survive(spark, scratch):
+def test_odd_values_survive(spark, scratch):
     # Made-up values that plain CSV settings would change.
-    rows = [("a", ""), ("b", " 7 "), ("c", None)]
-    write_csv(spark.createDataFrame(rows, "k string, v string"), f"{scratch}/in", header=True)
-    config = JobConfig(read_file_format="csv", input_header=["k", "v"], output_header=["k", "v"], final_sql="SELECT * FROM input")
-    assert sorted(tuple(r) for r in run(spark, config, f"{scratch}/in", f"{scratch}/out").collect()) == rows
+    odd = ["", " 7 ", None, "a\nb", "a\rb", "a\r\nb", "\n", 'x"y', '"', "\\", "\\n", ",", "\u0001", "'"]
+    rows = [(f"{i:02}", v, v) for i, v in enumerate(odd)]
+    write_quoted_csv(spark.createDataFrame(rows, "k string, v string, w string"), f"{scratch}/in")
+    config = JobConfig(read_file_format="csv", input_header=["k", "v", "w"], output_header=["k", "v", "w"], final_sql="SELECT * FROM input")
+    assert sorted((tuple(r) for r in run(spark, config, f"{scratch}/in", f"{scratch}/out").collect()), key=lambda r: r[0]) == rows
+
+
+def test_files_of_other_programs(spark, scratch):
+    # Made-up file with Windows line ends and a line break inside a value.
+    _write(f"{scratch}/in/in.csv", 'a,b\r\n1,"x\ny"\r\n2,\r\n')
+    got = run(spark, _config("csv", out=("a", "b"), sql="SELECT * FROM input"), f"{scratch}/in", f"{scratch}/out").collect()
+    assert sorted(map(tuple, got)) == [("1", "x\ny"), ("2", None)]
