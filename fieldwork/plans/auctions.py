@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from fieldwork.functions import bid_amount
 from fieldwork.operators.aggregate import count_distinct_values, count_rows
 from fieldwork.operators.ranking import top_n_per_group
+from fieldwork.operators.running import exact_quantiles
+from fieldwork.session import cut_lineage
 from fieldwork.sources import read_table
 
 PRICE_THRESHOLD = 100.0
 QUANTILE_ACCURACY = 10000
+# Amounts are ranked in stretches of this length.
+BAND_STRETCH = 10.0
 
 
 def total_bids(bids: DataFrame) -> DataFrame:
@@ -128,6 +132,23 @@ def amount_quantiles(bids: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Data
     return q.select("item", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def opening_bid_guide(bids: DataFrame) -> DataFrame:
+    """Auctions of each item in four bands by opening bid, with the median price in each.
+
+    Bands end at the exact quartiles of the item's opening bids. Auctions without a readable opening bid or without a price are left out.
+    """
+    auctions = bids.groupBy("auctionId").agg(F.min("item").alias("item"), F.max(bid_amount("openbid")).alias("open_bid"), F.max("price").alias("price")).where(
+        "open_bid is not null and price is not null")
+    told = cut_lineage(auctions.select("item", "open_bid", "price"), "auction-prices")
+    borders = exact_quantiles(told, ["item"], "open_bid", [1, 2, 3], BAND_STRETCH)
+    # One row per item, of which there are as many as kinds of goods.
+    band = 1 + sum((F.col("open_bid") > F.col(f"q{q}")).cast("int") for q in (1, 2, 3))
+    banded = told.join(borders, "item").select("item", band.alias("band"), "open_bid", "price")
+    medians = exact_quantiles(banded, ["item", "band"], "price", [2], BAND_STRETCH).withColumnRenamed("q2", "median_price")
+    return banded.groupBy("item", "band").agg(
+        F.count(F.lit(1)).alias("n_auctions"), F.min("open_bid").alias("low_open"), F.max("open_bid").alias("high_open")).join(medians, ["item", "band"])
+
+
 # ---- queries over stored tables ------------------------------------------------------------
 
 def _bids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,6 +210,11 @@ def bids_approx_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFram
     return amount_quantiles(_bids(spark, base_dir))
 
 
+def auctions_opening_bid_guide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What auctions of an item fetch after low, middling and high opening bids."""
+    return opening_bid_guide(_bids(spark, base_dir))
+
+
 # ---- reference SQL (DuckDB), used by the tests -------------------------------------------
 
 AMOUNT_SQL = "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN CAST(trim({c}) AS DOUBLE) END"
@@ -298,3 +324,11 @@ SELECT p.auctionId, w.bidder, w.amount, r.second, p.price, CASE WHEN w.amount IS
   WHEN abs(p.price - w.amount) < 0.005 THEN 'settled' ELSE 'mismatch' END
 FROM p LEFT JOIN w USING (auctionId) LEFT JOIN r USING (auctionId)
 """
+
+OPENING_BID_GUIDE_SQL = """
+WITH a AS (SELECT min(item) AS item, max(CASE WHEN regexp_full_match(trim(openbid), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(trim(openbid) AS DOUBLE) END) AS o,
+  max(price) AS p FROM bids GROUP BY auctionId),
+b AS (SELECT item, 1 + (o > quantile_disc(o, 0.25) OVER w)::INT + (o > quantile_disc(o, 0.5) OVER w)::INT + (o > quantile_disc(o, 0.75) OVER w)::INT AS band, o, p
+      FROM a WHERE o IS NOT NULL AND p IS NOT NULL WINDOW w AS (PARTITION BY item))
+SELECT item, band, count(*), min(o), max(o), quantile_disc(p, 0.5) FROM b GROUP BY item, band
+"""

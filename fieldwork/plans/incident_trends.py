@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldwork.functions import bid_amount, modified_epoch_seconds, report_date
 from fieldwork.operators.latest import first_per_key
+from fieldwork.operators.running import totals_before
 from fieldwork.plans.crime import CLEAN_SQL, DATE_SQL, MODIFIED_SQL
 from fieldwork.schemas import INCIDENT_COLUMNS
 from fieldwork.session import cut_lineage
@@ -23,6 +24,10 @@ CELL_METRES = 256
 
 DAYS_BEFORE = 28
 
+DAY = 86_400
+# Rows of a case with the same modification time are told apart by these columns.
+OPEN_ORDER = ["OFFENSE", "METHOD", "SHIFT", "REPORTDATETIME", "DISTRICT"]
+
 
 def _clock_text(seconds: Column) -> Column:
     """Seconds since 1970 as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session's time zone."""
@@ -99,6 +104,27 @@ def daily_alerts(incidents: DataFrame, days: int = DAYS_BEFORE, deviations: int
     ).select("DISTRICT", "day", "n", (F.col("total") / days).alias("avg_before"))
 
 
+def open_incidents(incidents: DataFrame) -> DataFrame:
+    """The most cases under way at one moment in each district, and the first such moment.
+
+    The current version of a case counts, from its start to its end, both included. Without a readable end
+    after the start, it is under way at its start only; without a readable start it is left out. Starts and ends are
+    summed per moment and swept in order of time.
+    """
+    newest_first = F.coalesce(-modified_epoch_seconds("LASTMODIFIEDDATE"), F.lit(2**63 - 1))
+    order = [newest_first, *map(F.col, [*OPEN_ORDER, "START_DATE", "END_DATE"])]
+    cases = first_per_key(incidents, ["CCN"], order, ["DISTRICT", "START_DATE", "END_DATE"]).select(
+        "DISTRICT", modified_epoch_seconds("START_DATE").alias("start"), modified_epoch_seconds("END_DATE").alias("end")).where("start is not null")
+    # A case no longer counts from the second after its end on.
+    changes = F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                      F.struct((F.greatest("start", "end") + 1).alias("at"), F.lit(-1).alias("change")))
+    moments = cases.select("DISTRICT", F.inline(changes)).groupBy("DISTRICT", "at").agg(F.sum("change").alias("change"))
+    swept = totals_before(moments, ["DISTRICT"], "at", {"before": F.col("change")}, DAY)
+    most = F.max(F.struct((F.col("before") + F.col("change")).alias("n"), (-F.col("at")).alias("back")))
+    return swept.groupBy("DISTRICT").agg(most.alias("m")).select(
+        "DISTRICT", F.col("m.n").cast("bigint").alias("n_open"), _clock_text(-F.col("m.back")).alias("first_at"))
+
+
 # ---- queries over stored tables ------------------------------------------------------------
 
 def _incidents(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -120,6 +146,11 @@ def crime_daily_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_alerts(_incidents(spark, base_dir, ["DISTRICT", "REPORTDATETIME", "CCN"]))
 
 
+def crime_open_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most incidents under way at the same moment in each police district."""
+    return open_incidents(_incidents(spark, base_dir, ["CCN", "LASTMODIFIEDDATE", *OPEN_ORDER, "START_DATE", "END_DATE"]))
+
+
 # ---- the same in DuckDB's SQL, for comparison ----------------------------------------------
 
 CASE_HISTORY_SQL = f"""
@@ -148,3 +179,14 @@ w AS (SELECT *, count(*) OVER b AS n_before, avg(n) OVER b AS avg_before, stddev
       WINDOW b AS (PARTITION BY DISTRICT ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
 SELECT DISTRICT, day, n, avg_before FROM w WHERE n_before = 28 AND n > avg_before + 3 * s + 1e-9
 """
+
+_START_SQL, _END_SQL = (MODIFIED_SQL.replace("LASTMODIFIEDDATE", c) for c in ("START_DATE", "END_DATE"))
+OPEN_INCIDENTS_SQL = f"""
+WITH l AS (SELECT * FROM ({CLEAN_SQL}) QUALIFY row_number() OVER (PARTITION BY CCN ORDER BY {MODIFIED_SQL} DESC NULLS LAST,
+  OFFENSE, METHOD, SHIFT, REPORTDATETIME, DISTRICT, START_DATE, END_DATE) = 1),
+c AS (SELECT DISTRICT, {_START_SQL} AS s, greatest({_START_SQL}, coalesce({_END_SQL}, {_START_SQL})) AS e FROM l WHERE {_START_SQL} IS NOT NULL),
+m AS (SELECT DISTRICT, s AS t, 1 AS d FROM c UNION ALL SELECT DISTRICT, e + 1, -1 FROM c),
+o AS (SELECT DISTRICT, t, sum(d) OVER (PARTITION BY DISTRICT ORDER BY t) AS n FROM m)
+SELECT DISTRICT, CAST(n AS BIGINT) AS n_open, strftime(make_timestamp(CAST(min(t) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') AS first_at
+FROM o WHERE n = (SELECT max(n) FROM o AS p WHERE p.DISTRICT = o.DISTRICT) GROUP BY DISTRICT, n
+"""

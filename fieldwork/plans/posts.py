@@ -52,6 +52,19 @@ def engagement_by_type(posts: DataFrame) -> DataFrame:
     )
 
 
+def engagement_cube(posts: DataFrame) -> DataFrame:
+    """Posts and their interactions by every selection of type, category and paid flag.
+
+    ``grouped_by`` names the selected columns, which tells a subtotal from a group whose value is NULL.
+    """
+    columns = ["type", "category", "paid"]
+    interactions = posts.select(*columns, count_number("total_interactions").alias("interactions"))
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns])
+    return interactions.cube(*columns).agg(
+        named.alias("grouped_by"), F.count(F.lit(1)).alias("n_posts"), F.sum("interactions").alias("sum_interactions"),
+        F.avg("interactions").alias("avg_interactions")).select("grouped_by", *columns, "n_posts", "sum_interactions", "avg_interactions")
+
+
 def paid_vs_unpaid(posts: DataFrame) -> DataFrame:
     return posts.groupBy("paid").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -223,3 +236,17 @@ ENGAGEMENT_BY_HOUR_SQL = f"""SELECT {count_sql('post_hour')} AS post_hour, count
   avg({count_sql('likes')}) AS avg_likes, avg({count_sql('shares')}) AS avg_shares,
   avg({count_sql('total_interactions')}) AS avg_interactions
 FROM ({CLEAN_SQL}) GROUP BY 1"""
+
+
+def posts_engagement_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Engagement by type, category and paid flag in every combination, with all subtotals."""
+    return engagement_cube(without_headers(read_table(spark, base_dir, "posts")))
+
+
+_NUMBER_SQL = """TRY_CAST(regexp_extract(trim(total_interactions), '^([+-]?[0-9]+)([.][0-9]+)?$', 1) AS INTEGER)"""
+ENGAGEMENT_CUBE_SQL = f"""
+SELECT concat_ws(',', CASE WHEN grouping(type) = 0 THEN 'type' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+  CASE WHEN grouping(paid) = 0 THEN 'paid' END) AS grouped_by, type, category, paid,
+  count(*) AS n_posts, CAST(sum({_NUMBER_SQL}) AS BIGINT) AS sum_interactions, avg({_NUMBER_SQL}) AS avg_interactions
+FROM ({CLEAN_SQL}) GROUP BY CUBE (type, category, paid)
+"""

@@ -78,41 +78,77 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.read.schema(full).parquet(folder)
 
 
-def _complete_versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
-    """Batch number and path of every complete version of a merged table, oldest first."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
-    paths = [mark.getPath().getParent() for mark in found]
-    return sorted((int(p.getName().split("-")[0]), p.toString()) for p in paths)
+#: A merged table is divided into so many parts by a hash of its keys. A batch rewrites the parts that it touches.
+PARTS = 32
+PART_COLUMN = "part"
 
 
-def merge_writer(folder: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging changed rows into a table with one row per key.
+def _stored_parts(spark: SparkSession, folder: str) -> dict[int, list[tuple[int, str]]]:
+    """For each part of a merged table, batch number and path of its complete versions, oldest first."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/versions/*/_SUCCESS")
+    files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = {mark.getPath().getParent().getName() for mark in files.globStatus(marks) or []}
+    found: dict[int, list[tuple[int, str]]] = {}
+    for status in files.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/versions/*/{PART_COLUMN}=*")) or []:
+        path = status.getPath()
+        version = path.getParent().getName()
+        if version in done:
+            found.setdefault(int(path.getName().split("=")[1]), []).append((int(version.split("-")[0]), path.toString()))
+    return {part: sorted(versions) for part, versions in found.items()}
 
-    A batch writes the table's next version, in which its rows replace those with the same keys. It starts from
-    the version before it, so a batch replayed after a failure gives the same table. The version that
-    readers may still be using stays; older ones written by this stream run are deleted.
+
+def newest_rows(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """For :func:`merge_writer`: rows of the batch replace those held with the same ``keys``."""
+
+    def merge(batch: DataFrame, held: DataFrame) -> DataFrame:
+        values = [c for c in batch.columns if c not in keys]
+        rows = batch.withColumn("_new", F.lit(True)).unionByName(held.withColumn("_new", F.lit(False)))
+        merged = rows.groupBy(*keys).agg(F.max(F.struct("_new", *values)).alias("_v"))
+        return merged.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+
+    return merge
+
+
+def merge_writer(folder: str, keys: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+                 schema: T.StructType | None = None, parts: int = PARTS) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function merging each batch into a stored table, by default one with a row per key.
+
+    The table is divided into ``parts`` by a hash of ``keys``. A batch writes new versions of the parts that it has keys of, made by
+    ``merge`` from its rows and those held, which have the columns of ``schema`` (by default the batch's). It starts from the versions before it, so a batch replayed after a
+    failure gives the same table. Of every part, the version that readers may still be using stays; older
+    ones are deleted if this stream run has written them.
     """
-    written: list[str] = []
+    merge = merge or newest_rows(keys)
+    written: set[str] = set()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        values = [c for c in batch.columns if c not in keys]
-        rows = batch.withColumn("_new", F.lit(True))
-        before = [path for n, path in _complete_versions(spark, folder) if n < batch_id]
-        if before:
-            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(before[-1]).withColumn("_new", F.lit(False)))
-        merged = rows.groupBy(*keys).agg(F.max(F.struct("_new", *values)).alias("_v"))
-        path = f"{folder}/{batch_id:010d}-{uuid.uuid4().hex[:12]}"
-        merged.select(*keys, *[F.col("_v")[c].alias(c) for c in values]).write.parquet(path)
-        written.append(path)
-        while len(written) > 2:
-            delete_folder(spark, written.pop(0))
+        part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+        name = f"{batch_id:010d}-{uuid.uuid4().hex[:12]}"
+        # Stored first, since the stream computes a batch anew each time it is read.
+        arrived = f"{folder}/arrived/{name}"
+        batch.write.parquet(arrived)
+        rows = spark.read.schema(batch.schema).parquet(arrived)
+        touched = [r[0] for r in rows.select(part).distinct().collect()]
+        if touched:
+            stored = _stored_parts(spark, folder)
+            before = [versions[-1][1] for p in touched if (versions := [v for v in stored.get(p, []) if v[0] < batch_id])]
+            columns = schema or batch.schema
+            held = spark.read.schema(columns).parquet(*before) if before else spark.createDataFrame([], columns)
+            merge(rows, held).withColumn(PART_COLUMN, part).repartition(PART_COLUMN).write.partitionBy(PART_COLUMN).parquet(f"{folder}/versions/{name}")
+        delete_folder(spark, arrived)
+        written.add(name)
+        for versions in _stored_parts(spark, folder).values():
+            newest = versions[-1][0]
+            # A replay of the newest batch needs the one before it.
+            for _, path in [v for v in versions if v[0] < newest][:-1]:
+                if path.split("/")[-2] in written:
+                    delete_folder(spark, path)
 
     return write
 
 
 def current_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The table that :func:`merge_writer` keeps in ``folder``, as of the last complete batch."""
-    versions = _complete_versions(spark, folder)
-    return spark.read.schema(schema).parquet(versions[-1][1]) if versions else spark.createDataFrame([], schema)
+    paths = [versions[-1][1] for versions in _stored_parts(spark, folder).values()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldwork.functions import epoch_day, is_valid_rating, modified_epoch_seconds, rating_value, tokens
+from fieldwork.plans.rating_history import join_visits, visit_parts
 from fieldwork.schemas import INCIDENT_COLUMNS
 from fieldwork.sources import drop_header_rows
 from fieldwork.streaming.io import (
@@ -56,6 +57,31 @@ def ratings_ingest_result(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, RATINGS_OUT).drop("batch_id")
 
 
+# ---- visits of each user --------------------------------------------------------------------
+
+VISITS = T.StructType([
+    T.StructField("userId", T.StringType()), T.StructField("start_ts", T.LongType()), T.StructField("end_ts", T.LongType()),
+    T.StructField("n", T.LongType()),
+])
+
+
+def start_visits(ratings: DataFrame, out: str, checkpoint: str) -> None:
+    """Keep a table of all users' visits current as ratings arrive, in any order.
+
+    A late rating joins the visit it belongs to, or makes one of two, because each batch joins its own
+    visits with those stored for the same users. No time limit applies, and no state is kept outside the table.
+    """
+
+    def merge(batch: DataFrame, held: DataFrame) -> DataFrame:
+        return join_visits(visit_parts(batch.select("userId", "ts")).unionByName(held.select(*VISITS.names)))
+
+    run_until_caught_up(ratings.writeStream.foreachBatch(merge_writer(out, ["userId"], merge, schema=VISITS)), checkpoint)
+
+
+def visits_result(spark: SparkSession, out: str) -> DataFrame:
+    return current_rows(spark, out, VISITS)
+
+
 # ---- running per-movie count and mean ------------------------------------------------------
 
 MOVIE_STATS = T.StructType([

@@ -18,6 +18,13 @@ def ratings_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.ratings_ingest_result(spark, f"{root}/table")
 
 
+def ratings_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's visits, kept up to date from streamed ratings."""
+    root = work_dir(spark, "visits")
+    jobs.start_visits(stream_table(spark, base_dir, "ratings"), f"{root}/out", f"{root}/_checkpoint")
+    return jobs.visits_result(spark, f"{root}/out")
+
+
 def ratings_stream_movie_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count and mean of valid ratings per movie."""
     root = work_dir(spark, "movie-stats")

@@ -1,6 +1,6 @@
 import pytest
 
-from fieldwork.plans import auctions, audience, crime, incident_trends, movies, posts, profile, words
+from fieldwork.plans import auctions, audience, crime, incident_trends, movies, posts, profile, rating_history, words
 from tests.oracle import check
 
 CASES = [
@@ -14,6 +14,10 @@ CASES = [
     (incident_trends.crime_near_repeats, incident_trends.NEAR_REPEATS_SQL),
     (incident_trends.crime_daily_alerts, incident_trends.DAILY_ALERTS_SQL),
     (profile.inputs_profile_job, profile.PROFILE_SQL),
+    (rating_history.ratings_mean_before, rating_history.MEAN_BEFORE_SQL),
+    (incident_trends.crime_open_incidents, incident_trends.OPEN_INCIDENTS_SQL),
+    (auctions.auctions_opening_bid_guide, auctions.OPENING_BID_GUIDE_SQL),
+    (posts.posts_engagement_cube, posts.ENGAGEMENT_CUBE_SQL),
     (words.words_characteristic_terms, words.CHARACTERISTIC_TERMS_SQL),
 ]
 

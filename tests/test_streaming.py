@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldwork.plans import crime, words
+from fieldwork.plans import crime, rating_history, words
 from fieldwork.schemas import TABLE_SCHEMAS
 from fieldwork.streaming import districts, jobs, queries
 from fieldwork.streaming.io import current_rows, merge_writer, stream_files
@@ -15,6 +15,7 @@ from tests.oracle import check, duck, rows_equal
 
 CASES = [
     (queries.ratings_stream_ingest, queries.INGEST_SQL),
+    (queries.ratings_sessions, rating_history.VISITS_SQL),
     (queries.ratings_stream_movie_stats, queries.MOVIE_STATS_SQL),
     (queries.bids_stream_auction_max, queries.AUCTION_MAX_SQL),
     (queries.crime_stream_offense_counts, crime.BY_OFFENSE_SQL),
@@ -57,6 +58,7 @@ def _feed(spark, staged, incoming):
 
 
 STREAMS = [
+    ("ratings", jobs.start_visits, jobs.visits_result, rating_history.VISITS_SQL),
     ("ratings", jobs.start_movie_stats, jobs.movie_stats_result, queries.MOVIE_STATS_SQL),
     ("incidents", jobs.start_incident_upsert, jobs.incident_upsert_result, crime.LATEST_INCIDENTS_SQL),
     ("ratings", jobs.start_ratings_dedup, jobs.ratings_dedup_result, queries.DEDUP_SQL),
@@ -133,6 +135,28 @@ def test_merged_table_has_one_row_per_key_after_every_batch(spark, scratch):
         assert len(os.listdir(f"{scratch}/out")) <= 2
 
 
+def _stored(folder):
+    """Time of every data file below ``folder``."""
+    return {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_a_batch_writes_only_the_parts_it_changes(spark, scratch):
+    # Made-up table of 5,000 keys; later batches change one of them.
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    write = merge_writer(f"{scratch}/out", ["k"])
+    write(spark.range(5000).select(F.col("id").alias("k"), F.lit(0).cast("bigint").alias("n")), 0)
+    whole = sum(map(os.path.getsize, _stored(f"{scratch}/out")))
+    for batch_id in (1, 2, 2, 2, 3):
+        before = _stored(f"{scratch}/out")
+        write(spark.createDataFrame([(7, batch_id)], schema), batch_id)
+        new = set(_stored(f"{scratch}/out")) - set(before)
+        assert 0 < sum(map(os.path.getsize, new)) < whole / 16
+        rows = {r["k"]: r["n"] for r in current_rows(spark, f"{scratch}/out", schema).collect()}
+        assert len(rows) == 5000 and rows[7] == batch_id and sum(rows.values()) == batch_id
+    write(spark.createDataFrame([], schema), 4)
+    assert current_rows(spark, f"{scratch}/out", schema).count() == 5000
+
+
 @pytest.mark.parametrize("query", [queries.ratings_stream_dedup, queries.bids_stream_auction_max])
 def test_a_table_of_several_files_streams_like_one(spark, sf0001, scratch, query):
     for name in ("ratings", "bids"):
