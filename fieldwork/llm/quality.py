@@ -6,13 +6,15 @@ round each labels all unlabelled documents that it is sure of, and the other lea
 Some labelled documents are kept back: they tell how sure each view may be, and at the end a logistic curve
 fitted on them weighs both views into one calibrated probability.
 
-Labelled documents are a bounded sample; all others take part in every round, in passes over the corpus.
+Labelled documents are a bounded sample; all others take part in every round. Each text is read once for this: what
+the views need of it is stored, its words as numbers, and the rounds pass over that.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -22,8 +24,9 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
+from fieldwork.llm.fingerprints import Words, byte_table, mixed, text_runs
 from fieldwork.llm.logistic import fit_logistic
 from fieldwork.session import RoundTables
 
@@ -32,21 +35,43 @@ LABELLED_DOCUMENTS = 20_000
 ROUNDS = 4
 SURE = 0.95
 SOURCE_GROUPS = 8
-#: Words and word pairs are hashed to so many terms.
-TERMS = 1 << 18
+#: Words and word pairs are hashed to terms of so many bits.
+TERM_BITS = 18
+TERMS = 1 << TERM_BITS
 
 _UPPER, _LOWER, _DIGITS = (x.encode() for x in (string.ascii_uppercase, string.ascii_lowercase, string.digits))
 _SIGNS = string.punctuation.encode()
 
 
-def terms(text: Column) -> Column:
-    """Hashed words and pairs of neighbouring words, without case. A word that follows itself is the same pair whatever the word."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
-    term = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(TERMS)).cast("int")
-    pair = lambda a, b: F.when(a == b, term(F.lit("again"), F.lit(2))).otherwise(term(a, b, F.lit(2)))
-    # The lambda's argument holds the words, so they are split once.
-    return F.transform(F.array(words), lambda ws: F.concat(
-        F.transform(ws, lambda w: term(w)), F.zip_with(ws, F.slice(ws, 2, F.size(ws)), pair)))[0]
+_TABLE = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
+
+
+def word_numbers(texts: pd.Series) -> list[bytes]:
+    """The words of each UTF-8 text, without case of A-Z, as 32-bit numbers below ``TERMS``."""
+    found: list[bytes] = []
+    for run in text_runs([pd.DataFrame({"text": texts})]):
+        words = Words.of(list(run["text"]), _TABLE)
+        numbers = _term(words.hashes).astype("<u4")
+        ends = np.searchsorted(words.text, np.arange(len(run) + 1)).tolist()
+        found += [numbers[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+    return found
+
+
+def _term(keys: np.ndarray) -> np.ndarray:
+    return keys >> np.uint64(64 - TERM_BITS)
+
+
+def terms(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Terms of all words and pairs of neighbouring words, given as :func:`word_numbers`, and the place of the document of each.
+
+    A word that follows itself is the same pair whatever the word.
+    """
+    words = np.frombuffer(b"".join(documents), "<u4").astype(np.uint64)
+    doc = np.repeat(np.arange(len(documents)), [len(d) // 4 for d in documents])
+    first, second = words[:-1], words[1:]
+    pairs = _term(mixed(np.where(first == second, np.uint64(1), first * np.uint64(TERMS) + second + np.uint64(2))))
+    together = doc[:-1] == doc[1:]
+    return np.r_[words, pairs[together]].astype(np.int64), np.r_[doc, doc[:-1][together]]
 
 
 def page_view(text: str, lang: str | None, source: str | None) -> list[float]:
@@ -71,9 +96,14 @@ class WordView:
 
     weights: np.ndarray
 
-    def log_odds(self, found: pd.Series) -> np.ndarray:
+    def log_odds(self, documents: pd.Series) -> np.ndarray:
         """Sums over terms, divided by the root of their number: neighbouring words are far from independent."""
-        return np.array([self.weights[ids].sum() / math.sqrt(len(ids) or 1) for ids in found], dtype=float)
+        odds = [np.zeros(0)]
+        for run in text_runs([pd.DataFrame({"words": documents})], "words"):
+            found, doc = terms(list(run["words"]))
+            n = np.bincount(doc, minlength=len(run))
+            odds.append(np.bincount(doc, self.weights[found], len(run)) / np.sqrt(np.maximum(n, 1)))
+        return np.concatenate(odds)
 
 
 @dataclass
@@ -103,13 +133,22 @@ class QualityModel:
 
 
 def _fit_words(told: DataFrame) -> WordView:
-    """Naive Bayes on ``text, told``, the latter 1 good, 0 poor."""
-    counted = told.select("told", F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(
-        F.sum("told").alias("good"), F.count(F.lit(1)).alias("n")).toPandas()
-    good, n = np.ones(TERMS), np.full(TERMS, 2.0)
-    good[counted["term"]] += counted["good"]
-    n[counted["term"]] += counted["n"]
-    poor = n - good
+    """Naive Bayes on ``words, told``, the latter 1 good, 0 poor."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros((2, TERMS), np.int64)
+        for run in text_runs(batches, "words"):
+            found, doc = terms(list(run["words"]))
+            good = (run["told"].to_numpy() == 1)[doc]
+            n += [np.bincount(found[~good], minlength=TERMS), np.bincount(found[good], minlength=TERMS)]
+        seen = np.flatnonzero(n.any(axis=0))
+        yield pd.DataFrame({"term": seen, "poor": n[0][seen], "good": n[1][seen]})
+
+    # One row per term, of which there are TERMS at most.
+    counts = told.mapInPandas(counted, "term int, poor bigint, good bigint").groupBy("term").agg(F.sum("poor").alias("poor"), F.sum("good").alias("good")).toPandas()
+    poor, good = np.ones(TERMS), np.ones(TERMS)
+    poor[counts["term"]] += counts["poor"]
+    good[counts["term"]] += counts["good"]
     return WordView(np.log(good / good.sum()) - np.log(poor / poor.sum()))
 
 
@@ -143,38 +182,44 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
         return QualityModel(base)
 
     tables = RoundTables(docs.sparkSession, "quality-views")
+    seen = tables.store("seen", rows.select("y", "kept", _numbered(F.col("text").cast("binary")).alias("words"), _page_features("text", "lang", "source").alias("page")))
     told = F.when(~F.col("kept"), F.col("y"))
     for _ in range(rounds):
-        words = _fit_words(rows.select("text", told.alias("told")).where("told is not null"))
-        views = tables.store("views", rows.select("y", "kept", _page_features("text", "lang", "source").alias("page"), _word_odds(words, terms(F.col("text"))).alias("odds")))
+        words = _fit_words(seen.select("words", told.alias("told")).where("told is not null"))
+        views = tables.store("views", seen.select("y", "kept", "page", _word_odds(words, F.col("words")).alias("odds")))
         kept = views.where("kept").select("y", "page", "odds").toPandas()
         y, by_words = kept["y"].to_numpy(float), kept["odds"].to_numpy()
         page = _fit_page(views.select("page", _told(F.col("odds"), _curve(by_words, y), sure).alias("told")).where("told is not null"))
         by_page = page.log_odds(np.stack(kept["page"]))
-        told = _told(_page_odds(page, "text", "lang", "source"), _curve(by_page, y), sure)
-    tables.drop("views")
+        told = _told(_page_odds(page, F.col("page")), _curve(by_page, y), sure)
+    tables.drop("views", "seen")
     return QualityModel(base, words, page, _curve(np.c_[by_words, by_page], y))
 
 
+@F.pandas_udf(BinaryType())
+def _numbered(texts: pd.Series) -> pd.Series:
+    return pd.Series(word_numbers(texts), dtype=object)
+
+
 @F.pandas_udf(ArrayType(DoubleType()))
 def _page_features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
     return pd.Series(list(PageView.features(texts, langs, sources)) if len(texts) else [], dtype=object)
 
 
-def _page_odds(page: PageView, *columns: str) -> Column:
+def _page_odds(page: PageView, features: Column) -> Column:
     @F.pandas_udf("double")
-    def odds(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
-        return pd.Series(page.log_odds(PageView.features(texts, langs, sources)) if len(texts) else [], dtype=float)
+    def odds(found: pd.Series) -> pd.Series:
+        return pd.Series(page.log_odds(np.stack(found)) if len(found) else [], dtype=float)
 
-    return odds(*columns)
+    return odds(features)
 
 
-def _word_odds(words: WordView, found: Column) -> Column:
+def _word_odds(words: WordView, numbers: Column) -> Column:
     @F.pandas_udf("double")
     def odds(found: pd.Series) -> pd.Series:
         return pd.Series(words.log_odds(found), dtype=float)
 
-    return odds(found)
+    return odds(numbers)
 
 
 def quality(model: QualityModel, text: Column, lang: Column, source: Column) -> Column:
@@ -183,10 +228,11 @@ def quality(model: QualityModel, text: Column, lang: Column, source: Column) ->
         return F.lit(model.base)
 
     @F.pandas_udf("double")
-    def scored(found: pd.Series, texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
+    def scored(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
         if not len(texts):
             return pd.Series([], dtype=float)
-        both = np.c_[model.words.log_odds(found), model.page.log_odds(PageView.features(texts, langs, sources)), np.ones(len(texts))]
+        by_words = model.words.log_odds(pd.Series(word_numbers(texts.map(lambda t: t and t.encode("utf-8", "replace"))), dtype=object))
+        both = np.c_[by_words, model.page.log_odds(PageView.features(texts, langs, sources)), np.ones(len(texts))]
         return pd.Series(1 / (1 + np.exp(-np.clip(both @ model.joint, -30, 30))))
 
-    return scored(terms(text), text, lang, source)
+    return scored(text, lang, source)
