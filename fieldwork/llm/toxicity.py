@@ -52,24 +52,25 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
     They are disjoint; none can be extended or joined with another for a higher score. One pass.
     """
-    found: list[tuple[int, int, float, float]] = []  # start, end, total before, total after
+    # Start, end, total before, total after, and the last earlier segment with a smaller total before it. Jumping along these keeps the pass linear.
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores):
         before, total = total, total + score
         if score <= 0:
             continue
-        start, left = i, before
+        start, left, k = i, before, len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= left:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             # An earlier segment and this one gain from being one.
-            start, left = found[k][0], found[k][2]
+            start, left, further = found[k][0], found[k][2], found[k][4]
             del found[k:]
-        found.append((start, i + 1, left, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+            k = further
+        found.append((start, i + 1, left, total, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass
