@@ -23,12 +23,6 @@ from pyspark.sql import functions as F
 from fieldwork.operators.joins import attach_counts
 from fieldwork.session import cut_lineage
 
-#: Shorter lines (``}``, ``Yes.``) recur in any text and stay.
-LEAST_CHARS = 8
-#: One edit makes a short line another line, so shorter ones are compared for equality only.
-LEAST_CHARS_NEAR = 24
-
-
 def _halves(line: Column) -> Column:
     """Keys of which two lines within one edit share one, for lines of equal length or one apart."""
     n = F.length(line)
@@ -78,26 +72,28 @@ def near_repeats(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, tag, places``: the places (from 0) of lines to remove, for documents that have any.
 
-    ``tag`` is a hash of the text. The earliest line by document id and place stays.
+    ``tag`` is a hash of the text. The earliest line by document id and place stays. Blank lines have nothing to repeat.
     """
     text = F.col(text_col)
     places = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("tag"), F.posexplode(F.split(text, "\n")).alias("place", "text")).where(
-        F.length(F.trim("text")) >= LEAST_CHARS)
+        F.col("text").rlike(r"\S"))
     # Two independent hashes name a line.
-    named = places.select("doc_id", "tag", "place", F.xxhash64("text").alias("line"), F.xxhash64(F.lit("line"), "text").alias("check"), "text")
-    near = F.length("text") >= LEAST_CHARS_NEAR
+    second = F.xxhash64(F.lit("line"), "text")
+    named = places.select("doc_id", "tag", "place", F.xxhash64("text").alias("line"), second.alias("check"), "text")
     first = F.struct("doc_id", "place", "tag")
     distinct = cut_lineage(named.groupBy("line", "check").agg(
-        F.count(F.lit(1)).alias("n"), F.min(first).alias("first"), F.min(F.when(near, _halves(F.col("text")))).alias("halves")), "distinct-lines")
+        F.count(F.lit(1)).alias("n"), F.min(first).alias("first"), F.min(_halves(F.col("text"))).alias("halves")), "distinct-lines")
     halves = distinct.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
     able = halves.join(shared, "half", "left_semi").select("line").distinct()
     chosen = distinct.join(able, "line", "left_semi").select("line", "first")
-    texts = places.join(chosen.select("line", "first", "first.*"), ["doc_id", "place", "tag"]).select("line", "first", "text")
-    close = near_repeats(cut_lineage(texts.dropDuplicates(["line"]), "lines-to-compare")).withColumn("close", F.lit(True))
-    verdict = cut_lineage(distinct.select("line", "check", "n", "first").join(close, "line", "left").where("n > 1 or close").drop("check"), "repeats")
+    texts = cut_lineage(places.join(chosen.select("line", "first", "first.*"), ["doc_id", "place", "tag"]).select(
+        "line", "first", "text").dropDuplicates(["line"]), "lines-to-compare")
+    close = texts.join(near_repeats(texts), "line", "left_semi").select("line", second.alias("check"), F.lit(True).alias("close"))
+    verdict = cut_lineage(distinct.select("line", "check", "n", "first").join(close, ["line", "check"], "left").where("n > 1 or close").withColumnRenamed(
+        "check", "own_check"), "repeats")
     total = verdict.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    found = attach_counts(named.select("doc_id", "tag", "place", "line"), verdict, "line", total)
+    found = attach_counts(named.select("doc_id", "tag", "place", "line", "check"), verdict, "line", total).where("check = own_check")
     return found.where(F.coalesce("close", F.lit(False)) | (F.struct("doc_id", "place", "tag") != F.col("first"))).groupBy(
         "doc_id", "tag").agg(F.collect_set("place").alias("places"))
 
@@ -105,7 +101,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row, text, removed``: every row of ``docs`` as a struct, its text without repeated lines, and their number.
 
-    Lines shorter than ``LEAST_CHARS`` without outer spaces stay. A NULL text stays NULL, an empty one empty, and a text of
+    Blank lines stay. A NULL text stays NULL, an empty one empty, and a text of
     repeated lines only becomes empty. Rows that repeat id and text keep the same lines. A document without an id is left
     as it is. Other columns pass through ``row``, whatever their names.
     """
