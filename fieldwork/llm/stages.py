@@ -39,11 +39,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat an id are one document. Documents without an id can't be told apart and all stay.
+    Rows are one document if they repeat both id and text; different texts with one id are judged each on its own.
+    Documents without an id can't be told apart and all stay.
     """
-    groups = simhash.near_duplicates(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    tag = F.xxhash64("text")
+    named = docs.where("doc_id is not null")
+    groups = simhash.near_duplicates(named.select(F.struct("doc_id", tag.alias("tag")).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id.doc_id").alias("id"), "doc_id.tag").distinct()
+    rows = named.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), tag.alias("tag"))
+    kept = rows.join(first, ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"]).select("row.*")
     return kept.unionByName(docs.where("doc_id is null"))
 
 

@@ -100,13 +100,17 @@ def test_near_duplicate_stage_keeps_one_of_each_group(spark):
     kept = stages.drop_near_duplicates(spark, docs.unionByName(docs.where("doc_id = 2")), "")
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
     assert stages.drop_near_duplicates(spark, docs.limit(0), "").collect() == []
+    # Two collections put together: the same id names different texts, two of them near copies.
+    other = table(spark, ["another text altogether", long + " more"]).unionByName(docs.where("doc_id < 2"))
+    assert sorted((r["doc_id"], r["text"]) for r in stages.drop_near_duplicates(spark, other, "").collect()) in (
+        [(0, "another text altogether"), (0, long)],)
 
 
 def test_repeated_lines(spark):
     one = "a line that is long enough to be compared"
-    docs = table(spark, [f"{one}\nshort", f"{one}\nshort\n{one}!\nnothing like the others in here", one.replace("long", "lone"), one.replace("long", "wide"), None, "", f"{one}\n{one}"])
+    docs = table(spark, [f"{one}\nshort\n\n}}", f"{one}\nshot\n{one}!\nnothing like the others in here\n\n}}", one.replace("long", "lone"), one.replace("long", "wide"), None, "", f"{one}\n{one}"])
     got = {r["row"]["doc_id"]: (r["text"], r["removed"]) for r in line_dedup.remove_repeated_lines(docs.unionByName(docs.where("doc_id = 0"))).collect()}
-    assert got == {0: (f"{one}\nshort", 0), 1: ("short\nnothing like the others in here", 2), 2: ("", 1), 3: (one.replace("long", "wide"), 0),
+    assert got == {0: (f"{one}\nshort\n\n}}", 0), 1: ("nothing like the others in here\n", 4), 2: ("", 1), 3: (one.replace("long", "wide"), 0),
                    4: (None, 0), 5: ("", 0), 6: ("", 2)}
     stage = stages.remove_repeated_lines(spark, docs, "")
     assert stage.columns == docs.columns and stage.count() == 7
@@ -115,8 +119,8 @@ def test_repeated_lines(spark):
 
 def test_single_edits_match_brute_force(spark):
     r = random.Random(1)
-    base = ["".join(r.choice("abc ") for _ in range(r.randint(24, 27))) for _ in range(12)]
-    lines = {x for b in base for x in [b, *(b[:i] + r.choice(["", "x", b[i] + "y"]) + b[i + 1:] for i in r.sample(range(24), 6))]}
+    base = ["".join(r.choice("abc ") for _ in range(n)) for n in [1, 1, 2, 3, 4, 5, 7, 9, *(r.randint(24, 27) for _ in range(12))]]
+    lines = {x for b in base for x in [b, *(b[:i] + r.choice(["", "x", b[i] + "y"]) + b[i + 1:] for i in r.sample(range(len(b)), min(len(b), 6)))] if x}
     lines = [(i, i, t) for i, t in enumerate(sorted(lines, key=lambda _: r.random()))]
 
     def edits(a, b):
@@ -210,6 +214,29 @@ def test_maximal_segments_by_definition():
     assert toxicity.maximal_segments([]) == [] and toxicity.maximal_segments([-1.0]) == []
 
 
+def test_maximal_segments_of_random_scores():
+    def plain(scores):
+        """The same, looking through all earlier segments each time."""
+        found, total = [], 0
+        for i, score in enumerate(scores):
+            before, total = total, total + score
+            if score <= 0:
+                continue
+            new = (i, i + 1, before, total)
+            while (k := max((k for k, f in enumerate(found) if f[2] < new[2]), default=-1)) >= 0 and found[k][3] < total:
+                new = (found[k][0], i + 1, found[k][2], total)
+                del found[k:]
+            found.append(new)
+        return [(a, b, high - low) for a, b, low, high in found]
+
+    r = random.Random(7)
+    for _ in range(500):
+        scores = [r.randint(-4, 4) for _ in range(r.randint(0, 40))]
+        assert toxicity.maximal_segments(scores) == plain(scores)
+    # Each segment starts lower than the one before: a pass that steps back through them all would take hours.
+    assert len(toxicity.maximal_segments([1.0, -2.0] * 400_000)) == 400_000
+
+
 def test_toxic_passages_are_found(spark):
     r = random.Random(2)
     word = lambda: "".join(r.choice("aeioulmnrst") for _ in range(6))
