@@ -24,7 +24,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from fieldwork.llm.fingerprints import Words, byte_table, mixed, text_runs
 from fieldwork.llm.logistic import fit_logistic
@@ -46,15 +45,12 @@ _SIGNS = string.punctuation.encode()
 _TABLE = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
 
 
-def word_numbers(texts: pd.Series) -> list[bytes]:
+def word_numbers(texts: list[bytes | None]) -> list[bytes]:
     """The words of each UTF-8 text, without case of A-Z, as 32-bit numbers below ``TERMS``."""
-    found: list[bytes] = []
-    for run in text_runs([pd.DataFrame({"text": texts})]):
-        words = Words.of(list(run["text"]), _TABLE)
-        numbers = _term(words.hashes).astype("<u4")
-        ends = np.searchsorted(words.text, np.arange(len(run) + 1)).tolist()
-        found += [numbers[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-    return found
+    words = Words.of(texts, _TABLE)
+    numbers = _term(words.hashes).astype("<u4")
+    ends = np.searchsorted(words.text, np.arange(len(texts) + 1)).tolist()
+    return [numbers[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 def _term(keys: np.ndarray) -> np.ndarray:
@@ -74,10 +70,10 @@ def terms(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[words, pairs[together]].astype(np.int64), np.r_[doc, doc[:-1][together]]
 
 
-def page_view(text: str, lang: str | None, source: str | None) -> list[float]:
+def page_view(data: bytes | None, lang: str | None, source: str | None) -> list[float]:
     """What the page tells without its words: size, lines, kinds of characters, language and source."""
-    data = text.encode("utf-8", "replace")
-    n, lines = len(data) or 1, text.count("\n") + 1
+    data = data or b""
+    n, lines = len(data) or 1, data.count(b"\n") + 1
     share = [1 - len(data.translate(None, kind)) / n for kind in (_UPPER, _LOWER, _DIGITS, _SIGNS, b" \n\t")]
     groups = [0.0] * (2 * SOURCE_GROUPS)
     groups[crc32((lang or "").encode()) % SOURCE_GROUPS] = 1.0
@@ -115,7 +111,7 @@ class PageView:
 
     @staticmethod
     def features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> np.ndarray:
-        x = np.array([page_view(*row) for row in zip(texts.fillna(""), langs, sources)])
+        x = np.array([page_view(*row) for row in zip(texts, langs, sources)])
         return np.c_[x, x * x]
 
     def log_odds(self, x: np.ndarray) -> np.ndarray:
@@ -182,7 +178,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
         return QualityModel(base)
 
     tables = RoundTables(docs.sparkSession, "quality-views")
-    seen = tables.store("seen", rows.select("y", "kept", _numbered(F.col("text").cast("binary")).alias("words"), _page_features("text", "lang", "source").alias("page")))
+    seen = tables.store("seen", rows.withColumn("text", F.col("text").cast("binary")).mapInPandas(_views, "y int, kept boolean, words binary, page array<double>"))
     told = F.when(~F.col("kept"), F.col("y"))
     for _ in range(rounds):
         words = _fit_words(seen.select("words", told.alias("told")).where("told is not null"))
@@ -196,14 +192,11 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
     return QualityModel(base, words, page, _curve(np.c_[by_words, by_page], y))
 
 
-@F.pandas_udf(BinaryType())
-def _numbered(texts: pd.Series) -> pd.Series:
-    return pd.Series(word_numbers(texts), dtype=object)
-
-
-@F.pandas_udf(ArrayType(DoubleType()))
-def _page_features(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
-    return pd.Series(list(PageView.features(texts, langs, sources)) if len(texts) else [], dtype=object)
+def _views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What both classifiers see of each document, a bounded run of texts at a time."""
+    for run in text_runs(batches):
+        page = PageView.features(run["text"], run["lang"], run["source"])
+        yield pd.DataFrame({"y": run["y"].astype("Int32"), "kept": run["kept"].astype("boolean"), "words": word_numbers(list(run["text"])), "page": list(page)})
 
 
 def _page_odds(page: PageView, features: Column) -> Column:
@@ -229,10 +222,12 @@ def quality(model: QualityModel, text: Column, lang: Column, source: Column) ->
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series, langs: pd.Series, sources: pd.Series) -> pd.Series:
-        if not len(texts):
-            return pd.Series([], dtype=float)
-        by_words = model.words.log_odds(pd.Series(word_numbers(texts.map(lambda t: t and t.encode("utf-8", "replace"))), dtype=object))
-        both = np.c_[by_words, model.page.log_odds(PageView.features(texts, langs, sources)), np.ones(len(texts))]
-        return pd.Series(1 / (1 + np.exp(-np.clip(both @ model.joint, -30, 30))))
-
-    return scored(text, lang, source)
+        found = [np.zeros(0)]
+        for run in text_runs([pd.DataFrame({"text": texts, "lang": langs, "source": sources})]):
+            by_words = model.words.log_odds(pd.Series(word_numbers(list(run["text"])), dtype=object))
+            by_page = model.page.log_odds(PageView.features(run["text"], run["lang"], run["source"]))
+            both = np.c_[by_words, by_page, np.ones(len(run))]
+            found.append(1 / (1 + np.exp(-np.clip(both @ model.joint, -30, 30))))
+        return pd.Series(np.concatenate(found))
+
+    return scored(text.cast("binary"), lang, source)
