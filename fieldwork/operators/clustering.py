@@ -1,23 +1,27 @@
 """Exact k-means: refine centers until every point's nearest center reproduces them.
 
-Points are first reduced to distinct locations with their number of points, and every round
-reads only these. Centers start from Spark ML's distributed k-means|| fit. Lloyd rounds then
-run as plain DataFrame passes: the k centers (a fixed, small number) are
-inlined as literals, each location takes the nearest center (ties to the lower
-index), and the new centers are per-cluster weighted means - an aggregation over k
-groups, combined map-side. Rounds stop when the centers no longer move, so
-the result is a stable point: assigning points to the returned centers gives
-exactly the returned means and counts.
+Points are first reduced to distinct locations with their number of points, which are kept in
+memory. Spark ML's distributed k-means runs on them until its centers rest. Further rounds
+are plain DataFrame passes: the k centers (a fixed, small number) are inlined as literals, each location takes the
+nearest center (ties to the lower index), and the new centers are per-cluster weighted means, an
+aggregation over k groups, combined map-side. They stop when no location changes its cluster, so the
+result is a stable point: assigning points to the returned centers gives exactly the returned means and counts.
 """
 
 from __future__ import annotations
 
-
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldwork.session import cut_lineage
 
+#: Spark ML rests long before; rounds after that are checked here anyway.
+MOST_ROUNDS = 1000
+#: A round is short, so each of its tasks gets up to so many locations.
+TASK_LOCATIONS = 200_000
+
 
 def _nearest(centers: list[tuple[float, float]]) -> Column:
     d = [(F.col("x") - F.lit(cx)) ** 2 + (F.col("y") - F.lit(cy)) ** 2 for cx, cy in centers]
@@ -40,12 +44,9 @@ def _means(locations: DataFrame, centers: list[tuple[float, float]]) -> dict[int
     return {r["cluster"]: (r["cx"], r["cy"], r["n"]) for r in rows}
 
 
-def _initial_centers(locations: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(locations)
-    model = KMeans(k=k, seed=seed, maxIter=30, initMode="k-means||", weightCol="n").fit(vec)
+def _fitted(vectors: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
+    """Centers from Spark ML, which reads the cached ``vectors`` in each of its rounds and stops once no center moves."""
+    model = KMeans(k=k, seed=seed, maxIter=MOST_ROUNDS, tol=0.0, initMode="k-means||", weightCol="n").fit(vectors)
     return [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
 
 
@@ -56,26 +57,34 @@ def _farthest_point(locations: DataFrame, centers: list[tuple[float, float]]) ->
     return (row["x"], row["y"])
 
 
-def stable_kmeans(points: DataFrame, k: int = 8, seed: int = 1, rel_tol: float = 1e-12) -> DataFrame:
+def _changed(locations: DataFrame, before: list[tuple[float, float]], after: list[tuple[float, float]]) -> bool:
+    """Whether any location has another nearest center than before."""
+    return not locations.where(_nearest(before) != _nearest(after)).isEmpty()
+
+
+def stable_kmeans(points: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     """Cluster (x, y) points into ``k`` non-empty clusters at a Lloyd fixed point.
 
     Returns ``cluster, center_x, center_y, n``. Fails if the points have fewer
-    than ``k`` distinct locations. There is no limit on rounds: each lowers the
-    distances to the centers, until none can.
+    than ``k`` distinct locations. Rounds end when no location changes its cluster.
     """
     locations = cut_lineage(weighted_locations(points), "locations")
     if (found := locations.count()) < k:
         raise ValueError(f"{k} clusters need as many distinct locations, but there are {found}")
-    centers = _initial_centers(locations, k, seed)
-    # k-means|| can return fewer centers than asked for.
-    while len(centers) < k:
-        centers.append(_farthest_point(locations, centers))
-    moved, means = float("inf"), {}
-    while moved > rel_tol or len(means) < k:
-        means = _means(locations, centers)
-        new = [means[i][:2] if i in means else _farthest_point(locations, centers[:i] + centers[i + 1:]) for i in range(k)]
-        moved = max(abs(a - b) / max(1.0, abs(b)) for after, before in zip(new, centers) for a, b in zip(after, before))
-        centers = new
-    final = _means(locations, centers)
-    rows = [(i, *centers[i], final[i][2]) for i in sorted(final)]
+    vectors = locations.select("x", "y", "n", array_to_vector(F.array("x", "y")).alias("features")).coalesce(
+        -(-found // TASK_LOCATIONS)).persist()
+    try:
+        centers = _fitted(vectors, k, seed)
+        # k-means|| can return fewer centers than asked for.
+        while len(centers) < k:
+            centers.append(_farthest_point(vectors, centers))
+        while True:
+            means = _means(vectors, centers)
+            new = [means[i][:2] if i in means else _farthest_point(vectors, centers[:i] + centers[i + 1:]) for i in range(k)]
+            if len(means) == k and not _changed(vectors, centers, new):
+                break
+            centers = new
+    finally:
+        vectors.unpersist()
+    rows = [(i, *new[i], means[i][2]) for i in range(k)]
     return points.sparkSession.createDataFrame(rows, "cluster int, center_x double, center_y double, n bigint")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldwork.session import setting
+
 
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows per non-empty partition (``partition``, ``n``), to spot skew or too few partitions.
@@ -21,23 +20,13 @@ def partition_profile(df: DataFrame) -> DataFrame:
 SAMPLED_PER_FILE = 10_000
 
 
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def write_in_ranges(df: DataFrame, path: str, key: str, files: int) -> None:
     """Write ``df`` as ``files`` Parquet files of about equal size, each holding one range of ``key``, in the order of the keys.
 
     Spark samples the keys to find the borders. A key with many rows is divided over neighbouring files by a hash of the whole row,
     so only equal rows have to stay together. With few rows some files may be missing.
     """
-    with _setting(df.sparkSession, "spark.sql.execution.rangeExchange.sampleSizePerPartition", str(SAMPLED_PER_FILE)):
+    with setting(df.sparkSession, "spark.sql.execution.rangeExchange.sampleSizePerPartition", str(SAMPLED_PER_FILE)):
         df.repartitionByRange(files, key, F.xxhash64(*df.columns)).write.parquet(path)
 
 
