@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 #: Texts are put together until they have so many bytes; a longer text is on its own.
 RUN_BYTES = 1 << 22
 #: So many bytes are hashed at a time. Blocks end between words.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: A filter has about so many bits for each key, but never more than ``MOST_BITS``, which bounds what is sent to the tasks.
 KEY_BITS = 32
 MOST_BITS = 1 << 28

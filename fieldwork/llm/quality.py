@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 
 from fieldwork.llm.fingerprints import Words, byte_table, mixed, text_runs
 from fieldwork.llm.logistic import fit_logistic
-from fieldwork.session import RoundTables
+from fieldwork.session import RoundTables, setting
 
 #: At most so many labelled documents are used for fitting, in the order of a hash of their id.
 LABELLED_DOCUMENTS = 20_000
+#: So many documents at a time are handed to Python, which bounds memory where texts are long.
+BATCH_DOCUMENTS = 1_000
 ROUNDS = 4
 SURE = 0.95
 SOURCE_GROUPS = 8
@@ -178,7 +180,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
         return QualityModel(base)
 
     tables = RoundTables(docs.sparkSession, "quality-views")
-    seen = tables.store("seen", rows.withColumn("text", F.col("text").cast("binary")).mapInPandas(_views, "y int, kept boolean, words binary, page array<double>"))
+    views = rows.withColumn("text", F.col("text").cast("binary")).mapInPandas(_views, "y int, kept boolean, words binary, page array<double>")
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_DOCUMENTS)):
+        seen = tables.store("seen", views)
     told = F.when(~F.col("kept"), F.col("y"))
     for _ in range(rounds):
         words = _fit_words(seen.select("words", told.alias("told")).where("told is not null"))
