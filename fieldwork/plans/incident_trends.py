@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fieldwork.functions import bid_amount, modified_epoch_seconds, report_date
 from fieldwork.operators.latest import first_per_key
 from fieldwork.operators.running import totals_before
+from fieldwork.operators.smoothing import smoothed_forecasts
 from fieldwork.plans.crime import CLEAN_SQL, DATE_SQL, MODIFIED_SQL
 from fieldwork.schemas import INCIDENT_COLUMNS
 from fieldwork.session import cut_lineage
@@ -24,6 +25,9 @@ CELL_METRES = 256
 
 DAYS_BEFORE = 28
 
+#: A district's week is forecast from at least so many earlier ones.
+WEEKS_BEFORE = 8
+
 DAY = 86_400
 # Rows of a case with the same modification time are told apart by these columns.
 OPEN_ORDER = ["OFFENSE", "METHOD", "SHIFT", "REPORTDATETIME", "DISTRICT"]
@@ -125,6 +129,27 @@ def open_incidents(incidents: DataFrame) -> DataFrame:
         "DISTRICT", F.col("m.n").cast("bigint").alias("n_open"), _clock_text(-F.col("m.back")).alias("first_at"))
 
 
+def weekly_forecast(incidents: DataFrame, weeks_before: int = WEEKS_BEFORE) -> DataFrame:
+    """``DISTRICT, week, n, forecast`` for every district and whole week, the coming one included, with ``weeks_before`` earlier weeks.
+
+    ``week`` is a Monday, ``n`` the cases reported (0 if none, NULL for the coming week). Each forecast depends on the district's earlier
+    weeks only, see :func:`fieldwork.operators.smoothing.smoothed_forecasts`. A district is one short array of weekly counts.
+    """
+    dated = incidents.select("DISTRICT", report_date("REPORTDATETIME").alias("day"), "CCN").where("day is not null")
+    counts = cut_lineage(dated.groupBy("DISTRICT", F.to_date(F.date_trunc("week", "day")).alias("week")).agg(
+        F.countDistinct("CCN").alias("n"), F.min("day").alias("first"), F.max("day").alias("last")), "district-weeks")
+    # Monday of the first whole week, and of the week after the last one.
+    span = counts.agg(F.date_trunc("week", F.date_add(F.min("first"), 6)).cast("date").alias("start"),
+                      F.date_trunc("week", F.date_add(F.max("last"), 1)).cast("date").alias("end"))
+    series = counts.groupBy("DISTRICT").agg(F.map_from_entries(F.collect_list(F.struct("week", "n"))).alias("n")).join(
+        F.broadcast(span)).where(F.datediff("end", "start") >= 7 * weeks_before).withColumn("weeks", F.expr(
+            "transform(sequence(0, datediff(end, start) div 7 - 1), i -> date_add(start, int(7 * i)))"))
+    told = series.withColumn("counts", F.expr("transform(weeks, w -> coalesce(n[w], 0L))"))
+    return told.select("DISTRICT", "start", "counts", F.posexplode(smoothed_forecasts("counts")).alias("i", "forecast")).where(
+        F.col("i") + 1 >= weeks_before).select(
+        "DISTRICT", F.expr("date_add(start, 7 * (i + 1))").alias("week"), F.get("counts", F.col("i") + 1).alias("n"), "forecast")
+
+
 # ---- queries over stored tables ------------------------------------------------------------
 
 def _incidents(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -151,6 +176,11 @@ def crime_open_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return open_incidents(_incidents(spark, base_dir, ["CCN", "LASTMODIFIEDDATE", *OPEN_ORDER, "START_DATE", "END_DATE"]))
 
 
+def crime_weekly_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each police district's incidents of the coming week as forecast, and past forecasts beside what came."""
+    return weekly_forecast(_incidents(spark, base_dir, ["DISTRICT", "REPORTDATETIME", "CCN"]))
+
+
 # ---- the same in DuckDB's SQL, for comparison ----------------------------------------------
 
 CASE_HISTORY_SQL = f"""

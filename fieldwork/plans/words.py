@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fieldwork.functions import tokens
 from fieldwork.operators.joins import attach_counts
 from fieldwork.operators.ranking import top_k, top_n_per_group
+from fieldwork.operators.search_index import add_documents, search
 from fieldwork.operators.sketches import approx_distinct, heavy_hitters
-from fieldwork.session import cut_lineage
+from fieldwork.session import cut_lineage, work_dir
 from fieldwork.sources import read_table
 
 TOP_WORDS = 100
@@ -176,3 +177,32 @@ WITH c AS (SELECT l.doc_name, t.word, count(*) AS n FROM ({TOKENS_SQL}) AS t JOI
 s AS (SELECT *, round(n * ln((SELECT count(DISTINCT doc_name) FROM text_lines) / count(*) OVER (PARTITION BY word)), 6) AS score FROM c)
 SELECT doc_name, row_number() OVER (PARTITION BY doc_name ORDER BY score DESC, word)::INT AS rank, word, n, score FROM s QUALIFY rank <= 10
 """
+
+
+# ---- search --------------------------------------------------------------------------------
+
+SEARCHES = {1: "licensed terms", 2: "is that the collection", 3: "In café"}
+
+
+def words_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best documents for each of three searches, from an index built in two deliveries."""
+    lines = read_table(spark, base_dir, "text_lines").select("doc_name", "line")
+    index = work_dir(spark, "word-index")
+    early = F.pmod(F.xxhash64("doc_name"), F.lit(2)) == 0
+    add_documents(lines.where(early), index)
+    add_documents(lines.where(~early), index)
+    return search(spark, index, SEARCHES)
+
+
+SEARCH_SQL = r"""
+WITH s(search, text) AS (VALUES (1, 'licensed terms'), (2, 'is that the collection'), (3, 'In café')),
+q AS (SELECT DISTINCT search, lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))) AS word FROM s),
+l AS (SELECT doc_name, regexp_extract_all(line, '[\p{L}\p{Nd}]+') AS words FROM text_lines),
+docs AS (SELECT doc_name, coalesce(sum(len(words)), 0) AS len FROM l GROUP BY doc_name),
+total AS (SELECT count(*) AS docs, avg(len) AS mean FROM docs),
+p AS (SELECT doc_name, word, count(*) AS n FROM (SELECT doc_name, lower(unnest(words)) AS word FROM l) GROUP BY ALL),
+h AS (SELECT *, count(*) OVER (PARTITION BY word) AS held FROM p),
+r AS (SELECT search, doc_name, round(sum(ln(1 + (docs - held + 0.5) / (held + 0.5)) * 2.2 * n / (n + 1.2 * (0.25 + 0.75 * len / mean))), 6) AS score
+      FROM q JOIN h USING (word) JOIN docs d USING (doc_name) CROSS JOIN total GROUP BY ALL)
+SELECT search, row_number() OVER (PARTITION BY search ORDER BY score DESC, doc_name) AS rank, doc_name, score FROM r QUALIFY rank <= 10
+"""
