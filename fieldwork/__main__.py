@@ -18,12 +18,14 @@ from collections.abc import Callable
 
 def analyses() -> dict[str, Callable]:
     """Every public function of (spark, base_dir) in the plan modules and streaming queries."""
-    from fieldwork.plans import auctions, audience, census, crime, incident_trends, iterative, loads, models, movies, posts, profile, words
+    from fieldwork.plans import (
+        auctions, audience, census, crime, incident_trends, iterative, loads, models, movies, posts, profile, rating_history, rings, same_film, words,
+    )
     from fieldwork.streaming import queries
 
     found: dict[str, Callable] = {}
     for module in (movies, auctions, crime, posts, census, words, iterative, models, audience,
-                   incident_trends, loads, profile, queries):
+                   incident_trends, loads, profile, rating_history, rings, same_film, queries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
