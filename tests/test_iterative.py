@@ -1,8 +1,11 @@
 """Iterative analyses checked against brute-force answers computed here."""
 
+import random
+
 import numpy as np
 import pytest
 
+from fieldwork.operators import clustering
 from fieldwork.operators.components import connected_components
 from fieldwork.plans import iterative
 from tests.oracle import duck
@@ -131,3 +134,19 @@ def test_bias_model_matches_exact_minimiser(spark, data_root, folder):
     got = {(r["kind"], r["id"]): r["bias"] for r in iterative.ratings_bias_model(spark, base).collect()}
     assert set(got) == set(want)
     assert max(abs(got[k] - want[k]) for k in want) < 1e-4
+
+
+def test_clusters_settle_with_few_open_locations(spark, monkeypatch):
+    """However few locations come along with a pass, each point's nearest center is the mean of its cluster."""
+    r = random.Random(4)
+    points = [(r.gauss(4000 + 90 * (i % 5), 40), r.gauss(1000 + 70 * (i % 3), 40)) for i in range(3000)] + [(4000.0, 1000.0)] * 50
+    df = spark.createDataFrame(points, "x double, y double")
+    monkeypatch.setattr(clustering._open_rounds, "__defaults__", (100,))
+    for k in (1, 6):
+        rows = clustering.stable_kmeans(df, k).orderBy("cluster").collect()
+        groups = [[] for _ in rows]
+        for x, y in points:
+            groups[min(range(k), key=lambda i: (x - rows[i].center_x) ** 2 + (y - rows[i].center_y) ** 2)].append((x, y))
+        for row, group in zip(rows, groups):
+            assert row.n == len(group)
+            assert [sum(c) / len(group) for c in zip(*group)] == pytest.approx([row.center_x, row.center_y], rel=1e-9)
