@@ -64,10 +64,14 @@ def _matrix(column: pd.Series) -> np.ndarray:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, never the query's own id.
 
-    Both inputs hold ``id, vec`` with one row per id and whole-number vectors of one length.
+    Both inputs hold ``id, vec`` with one row per id and whole-number vectors. A vector shorter than others counts as if
+    zeros followed. Scores have to fit into 64 bits.
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller id; fewer rows
     where there are fewer vectors. Empty inputs give an empty result.
     """
+    longest = vectors.select("vec").unionByName(queries.select("vec")).agg(F.max(F.size("vec"))).first()[0] or 0
+    even = F.when(F.size("vec") == longest, F.col("vec")).otherwise(F.concat("vec", F.array_repeat(F.lit(0).cast("bigint"), longest - F.size("vec"))))
+    vectors, queries = (table.select("id", even.alias("vec")) for table in (vectors, queries))
     centres = fit_pivots(vectors, pivots)
     if not len(centres):
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
@@ -118,11 +122,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVO
                 part = asking.iloc[i:i + 256]
                 own, q = part["id"].to_numpy(), _matrix(part["vec"])
                 score = _products(q, x)
-                # One number orders by score, then by smaller id.
-                order = score * len(ids) + np.arange(len(ids))[::-1]
-                order[own[:, None] == ids] = np.iinfo(np.int64).min
-                take = min(k, len(ids))
-                best = np.argpartition(order, len(ids) - take, axis=1)[:, len(ids) - take:]
+                best = _best(np.where(own[:, None] == ids, np.iinfo(np.int64).min, score), min(k, len(ids)))
                 rows = np.arange(len(q))[:, None]
                 found = (own[:, None] != ids[best]) & (score[rows, best] >= part["floor"].to_numpy()[:, None])
                 out.append(pd.DataFrame({"query_id": np.broadcast_to(own[:, None], best.shape)[found],
@@ -135,6 +135,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = PIVO
     return local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _best(score: np.ndarray, take: int) -> np.ndarray:
+    """Columns of the ``take`` highest scores of each row, of equal ones the first, in any order."""
+    n = score.shape[1]
+    lowest = np.iinfo(np.int64).min
+    known = np.where(score == lowest, 0, score)
+    if max(int(known.max(initial=0)), -int(known.min(initial=0))) < 2**62 // n:
+        # One number orders by score, then by column.
+        order = np.where(score == lowest, lowest, known * n + np.arange(n)[::-1])
+        return np.argpartition(order, n - take, axis=1)[:, n - take:]
+    return n - 1 - np.argsort(score[:, ::-1], axis=1, kind="stable")[:, n - take:]
+
+
 def _products(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Inner products as whole numbers; floating point is used only while it is exact."""
     if np.abs(q).max(initial=0) * np.abs(x).max(initial=0) * len(x) < 2**53:

@@ -61,6 +61,25 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert knn.top_k(vectors.limit(0), vectors.limit(0)).collect() == []
 
 
+def test_top_k_of_uneven_and_large_vectors(spark):
+    """Made-up whole-number vectors of one to four components, some with scores near the limit of 64 bits."""
+    r = random.Random(8)
+    vectors = {i: [r.choice([-3, 0, 5, 2**30, 2**30 + 1]) for _ in range(1 + i % 4)] for i in range(60)}
+    table = spark.createDataFrame(list(vectors.items()), "id bigint, vec array<bigint>")
+    want = set()
+    for q in range(0, 60, 7):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:4], 1)}
+    assert {tuple(x) for x in knn.top_k(table, table.where("id % 7 = 0"), k=4, pivots=5).collect()} == want
+
+
+def test_empty_tables_give_empty_results(spark, data_root):
+    """Operators that learn from or number documents, on a table without rows."""
+    docs = table(spark, ["x"]).limit(0)
+    assert pieces.encode(stages.piece_model(), docs).collect() == []
+    assert stages.drop_toxic(spark, docs, f"{data_root}/sf0.001").collect() == []
+
+
 def test_fingerprint_by_definition():
     text = "The quick Brown fox\tjumps  over the lazy É dog"
     words = text.encode().lower().split()
