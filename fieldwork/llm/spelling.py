@@ -128,7 +128,8 @@ def near_words(words: DataFrame) -> DataFrame:
         return pd.Series(list(map(signatures, found)), dtype=object)
 
     keys = words.where("word is not null").select("word", "n", F.explode(signed("word")).alias("key"))
-    a, b = keys.alias("a"), keys.alias("b")
+    # A word has many keys, so even a small table of words makes too many of them to send to every task.
+    a, b = keys.alias("a"), keys.hint("merge").alias("b")
     close = F.levenshtein("a.word", "b.word", 1) == 1
     pairs = a.join(b, F.col("a.key") == F.col("b.key")).where((F.col("a.word") < F.col("b.word")) & close).select(
         F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("other"), F.col("b.n").alias("other_n")).distinct()
@@ -142,7 +143,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = tables.store("roots", forms.select("word", F.col("form").alias("root")))
     while True:
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = tables.store("roots", roots.join(further, "root", "left").select(
+        moved = tables.store("roots", roots.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         roots = moved.select("word", "root")
         if moved.where("moved").isEmpty():
@@ -162,6 +163,6 @@ def spelling_variants(words: DataFrame, ratio: int = FORM_RATIO) -> DataFrame:
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.col("best.other").alias("other"), (-F.col("best.less")).alias("other_n")).withColumn(
         "led", F.coalesce(F.col("other_n") >= ratio * F.col("n"), F.lit(False))), "near-words")
     forms = told.where("led").select("word", F.col("other").alias("form"))
-    return told.join(_roots(forms), "word", "left").select(
+    return told.join(_roots(forms).hint("merge"), "word", "left").select(
         "word", F.when(F.col("led"), F.col("other")).alias("form"), F.coalesce("root", "word").alias("root"), "n", "n_near",
         F.when(F.col("led"), F.col("other_n")).alias("form_n"))

@@ -67,6 +67,13 @@ def test_spelling_variants_match_brute_force(spark):
     assert spelling.spelling_variants(words.limit(0)).collect() == []
 
 
+def test_keys_of_words_are_not_sent_to_all_tasks(spark, scratch):
+    # A few words, stored: Spark takes the table for small, whatever number of keys is made of it.
+    spark.createDataFrame([("planet", 9), ("planets", 3)], "word string, n bigint").write.parquet(f"{scratch}/words")
+    near = spelling.near_words(spark.read.parquet(f"{scratch}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString() and near.count() == 2
+
+
 def brute_phrases(rows, least, best, percent=100):
     """The same report from plain counts of tuples of words."""
     count, total = Counter(), Counter()
