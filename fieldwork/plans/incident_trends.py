@@ -83,10 +83,11 @@ def near_repeats(incidents: DataFrame, metres: int = NEAR_METRES, days: int = NE
                      (period - F.col("back")).alias("period")))
     # Rounded, so that floating point doesn't lose pairs exactly at the limit.
     square = F.round((F.col("x") - F.col("x0")) ** 2 + (F.col("y") - F.col("y0")) ** 2, 6)
-    repeated = later.join(earlier, ["OFFENSE", "cx", "cy", "period"]).where(
+    # Stored cases are small, but not once they are unpacked and repeated for every cell around: neither side is sent to all tasks.
+    repeated = later.join(earlier.hint("merge"), ["OFFENSE", "cx", "cy", "period"]).where(
         (F.col("day") - F.col("day0")).between(1, days) & (square <= metres**2)
     ).groupBy("OFFENSE", "day", "x", "y").agg(F.sum("n").alias("n_earlier"))
-    return cases.join(repeated, ["OFFENSE", "day", "x", "y"]).select("CCN", "OFFENSE", "n_earlier")
+    return cases.join(repeated.hint("merge"), ["OFFENSE", "day", "x", "y"]).select("CCN", "OFFENSE", "n_earlier")
 
 
 def daily_alerts(incidents: DataFrame, days: int = DAYS_BEFORE, deviations: int = 3) -> DataFrame:

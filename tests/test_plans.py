@@ -1,7 +1,7 @@
 """Physical plans: filters and column selections reach the scan, no Python in the hot path,
 bounded top-k, partial aggregation before shuffles."""
 
-from fieldwork.plans import auctions, crime, movies, words
+from fieldwork.plans import auctions, crime, incident_trends, movies, words
 
 
 def _plan(df) -> str:
@@ -58,3 +58,7 @@ def test_narrow_header_removal_in_posts(spark, sf001):
 def test_hot_words_join_map_side(spark, sf001):
     plan = _plan(words.words_with_counts(spark, sf001))
     assert "BroadcastHashJoin" in plan and "Union" in plan
+
+
+def test_places_repeated_for_every_cell_around_are_not_sent_to_all_tasks(spark, sf001):
+    assert "Broadcast" not in _plan(incident_trends.crime_near_repeats(spark, sf001))
