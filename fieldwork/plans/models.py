@@ -7,8 +7,11 @@ passes over the data; no rows are collected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
@@ -25,7 +28,7 @@ from fieldwork.operators.ranking import top_n_per_group
 from fieldwork.plans.crime import without_headers as incidents_without_headers
 from fieldwork.plans.movies import latest_per_pair
 from fieldwork.plans.posts import without_headers as posts_without_headers
-from fieldwork.session import cut_lineage
+from fieldwork.session import cut_lineage, setting
 from fieldwork.sources import read_table
 
 # Clock time after the date in a report text: hour, minutes, seconds, AM or PM.
@@ -164,8 +167,9 @@ def auctions_price_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- film recommender ----------------------------------------------------------------------
 
 RECOMMENDATIONS = 10
-#: Users with up to so many rated films ask for candidates together.
-LIGHT_USER_RATED = 32
+#: So many users and films are scored together.
+USER_BLOCK = 1024
+FILM_BLOCK = 4096
 
 
 def indexed_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -182,26 +186,64 @@ def indexed_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return cut_lineage(indexed, "indexed-ratings"), users, films
 
 
-def candidates(model: ALSModel, rated: DataFrame, k: int, others: int, n_films: int) -> DataFrame:
-    """``u, i, score``: enough best films for ``k`` to be left without rated ones and ``others`` more.
+def _blocks(factors: DataFrame, name: str, size: int) -> DataFrame:
+    """Factors of ``size`` consecutive ids per row: ``<name>_block``, the ids and, one after the other, their factors."""
+    rows = factors.groupBy(F.floor(F.col("id") / size).alias(f"{name}_block")).agg(F.collect_list(F.struct("id", "features")).alias("rows"))
+    return rows.select(f"{name}_block", F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.features").alias(f"{name}_factors"))
 
-    Users are grouped by the power of two above their number of rated films, so
-    each gets at most about twice as many candidates as needed, however much others have rated.
+
+def _best(scored: pd.DataFrame, most: int) -> pd.DataFrame:
+    return scored.sort_values(["u", "score", "i"], ascending=[True, False, True]).groupby("u").head(most)
+
+
+def candidates(model: ALSModel, rated: DataFrame, k: int, others: int, n_films: int, among: DataFrame | None = None) -> DataFrame:
+    """``u, i, score``: at least the ``k + others`` best of ``n_films`` films that each user has not rated, of those in ``among`` if given.
+
+    Blocks of users meet blocks of films. A task leaves out rated films before it ranks the rest, so what it hands on
+    does not grow with the number of films, nor with what a user has rated.
     """
-    power = F.greatest(F.lit(LIGHT_USER_RATED), F.pow(F.lit(2), F.ceil(F.log2("n")))).cast("int")
-    users = cut_lineage(rated.groupBy("u").agg(F.count(F.lit(1)).alias("n")).select("u", power.alias("most")), "rated-counts")
-    # At most one value for every bit of a film's number.
-    groups = [r["most"] for r in users.select("most").distinct().collect()]
-    parts = [model.recommendForUserSubset(users.where(F.col("most") == m).select("u"), min(n_films, k + m + others)) for m in sorted(groups)]
-    return reduce(DataFrame.unionByName, parts).select("u", F.explode("recommendations").alias("rec")).select(
-        "u", F.col("rec.i").alias("i"), F.col("rec.rating").alias("score"))
+    most = min(n_films, k + others)
+    films = model.itemFactors if among is None else model.itemFactors.join(among.select(F.col("i").alias("id")), "id", "left_semi")
+    # A rating's place in the table of scores of its two blocks.
+    place = (F.col("u") % USER_BLOCK * FILM_BLOCK + F.col("i") % FILM_BLOCK).cast("int")
+    places = rated.groupBy(F.floor(F.col("u") / USER_BLOCK).alias("user_block"), F.floor(F.col("i") / FILM_BLOCK).alias("film_block")).agg(
+        F.collect_list(place).alias("places")).groupBy("user_block").agg(F.map_from_entries(F.collect_list(F.struct("film_block", "places"))).alias("rated"))
+    spark = rated.sparkSession
+    users = _blocks(model.userFactors, "user", USER_BLOCK).join(places, "user_block").repartition(4 * spark.sparkContext.defaultParallelism, "user_block")
+    pairs = users.crossJoin(cut_lineage(_blocks(films, "film", FILM_BLOCK), "film-blocks")).select(
+        "user_block", "user_ids", "user_factors", "film_ids", "film_factors", F.col("rated")[F.col("film_block")].alias("rated"))
+
+    def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block, held = None, None
+        for batch in batches:
+            for user_block, user_ids, user_factors, film_ids, film_factors, seen in batch.itertuples(index=False):
+                scores = np.full((USER_BLOCK, FILM_BLOCK), -np.inf, "float32")
+                scores[np.ix_(user_ids % USER_BLOCK, film_ids % FILM_BLOCK)] = (
+                    user_factors.reshape(len(user_ids), -1) @ film_factors.reshape(len(film_ids), -1).T)
+                if seen is not None:
+                    scores.reshape(-1)[seen] = -np.inf
+                cut = max(FILM_BLOCK - most, 0)
+                least = np.partition(scores, cut, axis=1)[:, cut, None]
+                u, i = np.nonzero((scores >= least) & (scores > -np.inf))
+                found = _best(pd.DataFrame({"u": u + user_block * USER_BLOCK, "i": i + film_ids[0] // FILM_BLOCK * FILM_BLOCK, "score": scores[u, i]}), most)
+                # The films of one block of users mostly come one after the other: only the best of all are handed on.
+                if held is not None and user_block == block:
+                    found = _best(pd.concat([held, found]), most)
+                elif held is not None:
+                    yield held
+                block, held = user_block, found
+        if held is not None:
+            yield held
+
+    # Every row is two blocks, so a few make a large batch.
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "16"):
+        return cut_lineage(pairs.mapInPandas(ranked, "u bigint, i bigint, score float"), "candidates")
 
 
 def recommend_unrated(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDATIONS, seed: int = 7) -> DataFrame:
     """Top ``k`` catalogued films each user has not rated, scored by an ALS factor model of valid ratings.
 
-    The model ranks films for each user far enough down that ``k`` are sure to remain once the
-    rated and the uncatalogued ones are removed.
+    Rated and uncatalogued films are removed before the model ranks the others.
     """
     indexed, users, films = indexed_ratings(ratings)
     model = ALS(userCol="u", itemCol="i", ratingCol="r", rank=10, maxIter=10, regParam=0.1,
@@ -210,8 +252,7 @@ def recommend_unrated(ratings: DataFrame, movies: DataFrame, k: int = RECOMMENDA
     n_films = films.count()
     if not n_films:
         return users.select("userId", F.lit(0).alias("rank"), F.lit("").alias("movieId"), F.lit(0.0).cast("float").alias("score"))
-    found = candidates(model, indexed, k, n_films - catalogued.count(), n_films)
-    unrated = found.join(indexed, ["u", "i"], "left_anti").join(catalogued, "i")
+    unrated = candidates(model, indexed, k, 0, n_films, catalogued).join(catalogued, "i")
     top = top_n_per_group(unrated, ["u"], [F.desc("score"), F.asc("i")], k)
     return top.join(users, "u").select("userId", "rank", "movieId", "score")
 

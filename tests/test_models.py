@@ -88,6 +88,24 @@ def test_uncatalogued_films_train_the_recommender_and_candidates_are_bounded(spa
     assert {r["count"] for r in recs.groupBy("userId").count().collect()} == {10} and recs.where("movieId = 'x'").count() == 0
 
 
+def test_candidates_are_the_best_unrated_films_however_many_are_not_catalogued(spark, monkeypatch):
+    # Made-up ratings of 60 films, of which the catalogue has every fourth; small blocks, so that users and films take several.
+    monkeypatch.setattr(models, "USER_BLOCK", 8)
+    monkeypatch.setattr(models, "FILM_BLOCK", 16)
+    rows = [(u, i, float((u * i) % 5 + 1)) for u in range(20) for i in range(60) if (u + i) % 3 == 0 or u == 7]
+    rated = spark.createDataFrame(rows, "u bigint, i bigint, r float")
+    model = models.ALS(userCol="u", itemCol="i", ratingCol="r", rank=3, maxIter=2, seed=1).fit(rated)
+    users, films = ({r["id"]: r["features"] for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    seen = {(u, i) for u, i, _ in rows}
+    got = models.candidates(model, rated, 4, 0, 60, spark.range(0, 60, 4).toDF("i")).collect()
+    assert {r["u"] for r in got} == set(users) - {7}
+    for u in set(users) - {7}:
+        score = {i: sum(a * b for a, b in zip(users[u], films[i])) for i in range(0, 60, 4) if (u, i) not in seen}
+        mine = sorted(((r["score"], r["i"]) for r in got if r["u"] == u), reverse=True)
+        assert len(mine) <= 4 * 4 and all(abs(s - score[i]) < 1e-4 for s, i in mine)
+        assert all(abs(s - best) < 1e-4 for (s, _), best in zip(mine[:4], sorted(score.values(), reverse=True)[:4], strict=True))
+
+
 def test_auction_prices_are_predicted_far_better_than_by_their_median(spark, sf001):
     rows = models.auctions_price_model(spark, sf001).collect()
     assert len(rows) == len({r["auctionId"] for r in rows}) == read_table(spark, sf001, "bids").select("auctionId").distinct().count()
