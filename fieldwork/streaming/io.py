@@ -135,7 +135,8 @@ def merge_writer(folder: str, keys: list[str], merge: Callable[[DataFrame, DataF
             before = [versions[-1][1] for p in touched if (versions := [v for v in stored.get(p, []) if v[0] < batch_id])]
             columns = schema or batch.schema
             held = spark.read.schema(columns).parquet(*before) if before else spark.createDataFrame([], columns)
-            merge(rows, held).withColumn(PART_COLUMN, part).repartition(PART_COLUMN).write.partitionBy(PART_COLUMN).parquet(f"{folder}/versions/{name}")
+            # A large part is written by several tasks, since one would have to sort it whole.
+            merge(rows, held).withColumn(PART_COLUMN, part).hint("rebalance", PART_COLUMN).write.partitionBy(PART_COLUMN).parquet(f"{folder}/versions/{name}")
         delete_folder(spark, arrived)
         written.add(name)
         for versions in _stored_parts(spark, folder).values():

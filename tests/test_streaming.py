@@ -1,5 +1,6 @@
 """Streams: final results equal the batch answers, across restarts and in any arrival order."""
 
+import glob
 import os
 import random
 
@@ -9,6 +10,7 @@ from pyspark.sql import types as T
 
 from fieldwork.plans import crime, rating_history, words
 from fieldwork.schemas import TABLE_SCHEMAS
+from fieldwork.session import setting
 from fieldwork.streaming import districts, jobs, queries
 from fieldwork.streaming.io import current_rows, merge_writer, stream_files
 from tests.oracle import check, duck, rows_equal
@@ -163,3 +165,13 @@ def test_a_table_of_several_files_streams_like_one(spark, sf0001, scratch, query
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     rows = lambda base: sorted(map(str, query(spark, base).collect()))
     assert rows(scratch) == rows(sf0001) != []
+
+
+def test_a_large_part_of_a_merged_table_is_written_by_several_tasks(spark, scratch):
+    rows = spark.range(40_000).selectExpr("id", "uuid() AS text")
+    # Sizes scaled down with the data.
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100KB"), setting(
+            spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "10KB"):
+        merge_writer(f"{scratch}/t", ["id"], parts=1)(rows, 0)
+    assert len(glob.glob(f"{scratch}/t/versions/*/part=0/*.parquet")) > 3
+    assert current_rows(spark, f"{scratch}/t", rows.schema).distinct().count() == 40_000
