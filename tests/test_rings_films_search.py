@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,27 @@ def test_rings_among_many_meetings(spark, monkeypatch):
     assert len(want) > 20 and got == want
 
 
+def test_rings_are_complete_in_their_groups(spark, monkeypatch):
+    monkeypatch.setattr(rings, "GROUP_MEETINGS", 60)
+    rows = [(f"b{b:02d}", str(a)) for a in range(30) for b in range(24) if (a * b + a + b) % 5 < 2]
+    found = rings.rings(spark.createDataFrame(rows, "bidder string, auctionId string"))
+    held = {b: {a for x, a in rows if x == b} for b, _ in rows}
+    want = sorted((a, b, c, len(held[a] & held[b] & held[c])) for a, b, c in combinations(sorted(held), 3)
+                  if min(len(held[a] & held[b]), len(held[a] & held[c]), len(held[b] & held[c])) > 1)
+    assert len(want) > 20 and sorted(tuple(r) for r in found.collect()) == want
+    # Far more numerous than links, they are not joined with anything.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_triangles_some_at_a_time(monkeypatch):
+    monkeypatch.setattr(rings, "PATHS", 7)
+    pairs = [(a, b) for a, b in combinations(range(20), 2) if (a * b) % 3 != 1]
+    a, b = np.array(pairs).T
+    parts = list(rings.triangles(a, b))
+    got = sorted(tuple(sorted({*a[links], *b[links]})) for part in parts for links in part)
+    assert len(parts) > 5 and got == [t for t in combinations(range(20), 3) if set(combinations(t, 2)) <= set(pairs)]
+
+
 def test_one_large_auction_links_nobody(spark):
     rows = [(f"b{i}", "large") for i in range(300)] + [(f"b{i}", f"own{i}") for i in range(300)]
     assert rings.links(spark.createDataFrame(rows, "bidder string, auctionId string")).count() == 0
