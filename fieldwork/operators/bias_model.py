@@ -12,8 +12,10 @@ reach the driver. The reduced matrix is at least ``lam`` times the identity,
 so a residual norm of ``lam * tol`` bounds every offset's error by ``tol``.
 
 Ratings are first reduced to one row per (user, item) with a count ``c`` and
-a residual sum ``s``; frequent users and items are joined map-side
-(``split_join``), and lineage is cut every step.
+a residual sum ``s``. Users and items get numbers, and the pairs are stored
+twice, packed into lists by user and by item. So a step joins a vector with
+one row per list instead of one per pair, and sums by number. Frequent users and
+items are joined map-side (``split_join``), and lineage is cut every step.
 """
 
 from __future__ import annotations
@@ -21,56 +23,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.operators.joins import hot_keys, split_join
+from fieldwork.operators.joins import HOT_SHARE, split_join
 from fieldwork.session import cut_lineage
 
 
+#: A list holds about so many pairs; frequent users and items have several.
+LIST_PAIRS = 1000
+
+
 class _System:
+    """The reduced matrix and its right side. Vectors are keyed by the numbers ``u`` of users and ``i`` of items."""
+
     def __init__(self, pairs: DataFrame, user: str, item: str, lam: float):
-        self.pairs, self.user, self.item, self.lam = pairs, user, item, lam
-        self.hot_users = cut_lineage(hot_keys(pairs, user))
-        self.hot_items = cut_lineage(hot_keys(pairs, item))
-        self.users = cut_lineage(pairs.groupBy(user).agg(
-            F.sum("c").alias("n_u"), F.sum("s").alias("s_u")))
-        self.items = cut_lineage(pairs.groupBy(item).agg(
-            F.sum("c").alias("n_i"), F.sum("s").alias("s_i")))
+        self.lam = lam
+        sums = lambda key, x: cut_lineage(pairs.groupBy(key).agg(
+            F.count(F.lit(1)).alias(f"k_{x}"), F.sum("c").alias(f"n_{x}"), F.sum("s").alias(f"s_{x}")).withColumn(x, F.monotonically_increasing_id()))
+        self.users, self.items = sums(user, "u"), sums(item, "i")
+        least = HOT_SHARE * _scalar(self.users, F.sum("k_u"))
+        hot_users, hot_items = self.users.where(F.col("k_u") >= least), self.items.where(F.col("k_i") >= least)
+        numbered = split_join(pairs, self.users.select(user, "u", "k_u"), user, hot_users.select(user))
+        numbered = cut_lineage(split_join(numbered, self.items.select(item, "i", "k_i"), item, hot_items.select(item)).select("u", "i", "c", "k_u", "k_i"))
+        self.hot = {"u": cut_lineage(hot_users.select("u")), "i": cut_lineage(hot_items.select("i"))}
+        self.lists = {x: cut_lineage(numbered.groupBy(x, F.pmod(F.hash(other), F.ceil(F.col(f"k_{x}") / LIST_PAIRS).cast("int")).alias("part")).agg(
+            F.collect_list(F.struct(other, "c")).alias("pairs")).drop("part")) for x, other in (("u", "i"), ("i", "u"))}
+
+    def _joined(self, v: DataFrame, key: str) -> DataFrame:
+        """Every pair's other number and ``c`` with the row of ``v`` for its ``key``."""
+        return split_join(self.lists[key], v, key, self.hot[key]).select(*[c for c in v.columns if c != key], F.inline("pairs"))
 
     def user_side(self, v: DataFrame, col: str) -> DataFrame:
         """Per user: sum_i c_ui v_i (v keyed by item, value column ``col``)."""
-        joined = split_join(self.pairs, v.select(self.item, F.col(col).alias("_v")), self.item, self.hot_items)
-        return joined.groupBy(self.user).agg(F.sum(F.col("c") * F.col("_v")).alias("cv"))
-
-    def item_side(self, w: DataFrame) -> DataFrame:
-        """Per item: sum_u c_ui w_u (w keyed by user, column ``w``)."""
-        joined = split_join(self.pairs, w.select(self.user, "w"), self.user, self.hot_users)
-        return joined.groupBy(self.item).agg(F.sum(F.col("c") * F.col("w")).alias("cw"))
+        return self._joined(v.select("i", F.col(col).alias("_v")), "i").groupBy("u").agg(F.sum(F.col("c") * F.col("_v")).alias("cv"))
 
     def apply(self, v: DataFrame, col: str) -> DataFrame:
         """The reduced matrix times ``v``: (lam + n_i) v_i - sum_u c_ui (sum_j c_uj v_j) / (lam + n_u)."""
-        w = self.user_side(v, col).join(self.users, self.user).select(
-            self.user, (F.col("cv") / (F.lit(self.lam) + F.col("n_u"))).alias("w"))
-        back = self.item_side(w)
-        return v.join(self.items, self.item).join(back, self.item, "left").select(
-            self.item, ((F.lit(self.lam) + F.col("n_i")) * F.col(col) - F.coalesce("cw", F.lit(0.0))).alias("av"))
-
-    def diagonal(self) -> DataFrame:
-        """Diagonal of the reduced matrix: lam + n_i - sum_u c_ui^2 / (lam + n_u)."""
-        joined = split_join(self.pairs, self.users.select(self.user, "n_u"), self.user, self.hot_users)
-        dropped = joined.groupBy(self.item).agg(
-            F.sum(F.col("c") * F.col("c") / (F.lit(self.lam) + F.col("n_u"))).alias("d"))
-        return self.items.join(dropped, self.item, "left").select(
-            self.item, (F.lit(self.lam) + F.col("n_i") - F.coalesce("d", F.lit(0.0))).alias("m"))
-
-    def rhs(self) -> DataFrame:
-        w = self.users.select(self.user, (F.col("s_u") / (F.lit(self.lam) + F.col("n_u"))).alias("w"))
-        back = self.item_side(w)
-        return self.items.join(back, self.item, "left").select(
-            self.item, (F.col("s_i") - F.coalesce("cw", F.lit(0.0))).alias("g"))
-
-    def user_offsets(self, b_item: DataFrame) -> DataFrame:
-        cv = self.user_side(b_item, "x")
-        return self.users.join(cv, self.user, "left").select(
-            self.user, ((F.col("s_u") - F.coalesce("cv", F.lit(0.0))) / (F.lit(self.lam) + F.col("n_u"))).alias("b"))
+        w = self.user_side(v, col).join(self.users, "u").select("u", (F.col("cv") / (F.lit(self.lam) + F.col("n_u"))).alias("w"))
+        back = self._joined(w, "u").groupBy("i").agg(F.sum(F.col("c") * F.col("w")).alias("cw"))
+        return v.join(self.items.select("i", "n_i"), "i").join(back, "i", "left").select(
+            "i", ((F.lit(self.lam) + F.col("n_i")) * F.col(col) - F.coalesce("cw", F.lit(0.0))).alias("av"))
+
+    def start(self) -> DataFrame:
+        """Per item the right side ``g`` and the reduced matrix's diagonal ``m``: lam + n_i - sum_u c_ui^2 / (lam + n_u)."""
+        share = self.users.select("u", "s_u", (F.lit(self.lam) + F.col("n_u")).alias("d"))
+        back = self._joined(share, "u").groupBy("i").agg(
+            F.sum(F.col("c") * F.col("s_u") / F.col("d")).alias("cw"), F.sum(F.col("c") * F.col("c") / F.col("d")).alias("cc"))
+        return self.items.join(back, "i").select(
+            "i", (F.col("s_i") - F.col("cw")).alias("g"), (F.lit(self.lam) + F.col("n_i") - F.col("cc")).alias("m"))
+
+    def user_offsets(self, user: str, b_item: DataFrame) -> DataFrame:
+        return self.users.join(self.user_side(b_item, "x"), "u", "left").select(
+            user, ((F.col("s_u") - F.coalesce("cv", F.lit(0.0))) / (F.lit(self.lam) + F.col("n_u"))).alias("b"))
 
 
 def _scalar(df: DataFrame, expr) -> float:
@@ -93,9 +95,8 @@ def fit_biases(ratings: DataFrame, user: str, item: str, value: str, lam: float
         F.count(F.lit(1)).cast("double").alias("c"), F.sum(F.col(value) - F.lit(mu)).alias("s")))
     system = _System(pairs, user, item, lam)
     # Conjugate gradients preconditioned by the diagonal, from x = 0: r = g, z = r / m, p = z.
-    start = system.rhs().join(system.diagonal(), item)
-    state = cut_lineage(start.select(
-        item, "m", F.lit(0.0).alias("x"), F.col("g").alias("r"), (F.col("g") / F.col("m")).alias("p")), "bias-state")
+    state = cut_lineage(system.start().select(
+        "i", "m", F.lit(0.0).alias("x"), F.col("g").alias("r"), (F.col("g") / F.col("m")).alias("p")), "bias-state")
     rr = _scalar(state, F.sum(F.col("r") * F.col("r")))
     rz = _scalar(state, F.sum(F.col("r") * F.col("r") / F.col("m")))
     floor = rr * 1e-26
@@ -103,18 +104,16 @@ def fit_biases(ratings: DataFrame, user: str, item: str, value: str, lam: float
         if rr ** 0.5 <= lam * tol or rr <= floor:
             break
         ap = system.apply(state, "p")
-        step = cut_lineage(state.join(ap, item), "bias-step")
+        step = cut_lineage(state.join(ap, "i"), "bias-step")
         alpha = rz / _scalar(step, F.sum(F.col("p") * F.col("av")))
         new_r = F.col("r") - alpha * F.col("av")
         sums = step.agg(F.sum(new_r * new_r), F.sum(new_r * new_r / F.col("m"))).collect()[0]
         new_rr, new_rz = sums[0] or 0.0, sums[1] or 0.0
         beta = new_rz / rz
         state = cut_lineage(step.select(
-            item, "m", (F.col("x") + alpha * F.col("p")).alias("x"), new_r.alias("r"),
+            "i", "m", (F.col("x") + alpha * F.col("p")).alias("x"), new_r.alias("r"),
             (new_r / F.col("m") + beta * F.col("p")).alias("p")), "bias-state")
         rr, rz = new_rr, new_rz
     else:
         raise RuntimeError(f"offsets did not settle within {max_steps} steps")
-    b_item = state.select(item, "x")
-    b_user = system.user_offsets(b_item)
-    return mu, b_user, b_item.withColumnRenamed("x", "b")
+    return mu, system.user_offsets(user, state), system.items.join(state, "i").select(item, F.col("x").alias("b"))

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fieldwork.operators import clustering
+from fieldwork.operators import bias_model, clustering
 from fieldwork.operators.components import connected_components
 from fieldwork.plans import iterative
 from tests.oracle import duck
@@ -150,3 +151,21 @@ def test_clusters_settle_with_few_open_locations(spark, monkeypatch):
         for row, group in zip(rows, groups):
             assert row.n == len(group)
             assert [sum(c) / len(group) for c in zip(*group)] == pytest.approx([row.center_x, row.center_y], rel=1e-9)
+
+
+def test_offsets_from_lists_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(bias_model, "LIST_PAIRS", 4)
+    rows = [(f"u{u}", f"i{i}", float((u * i + u) % 5 + 1)) for u in range(30) for i in range(12) if i == 0 or (u + i) % 3 == 0] * 2
+    ratings = spark.createDataFrame(rows, "user string, item string, r double")
+    mu, users, items = bias_model.fit_biases(ratings, "user", "item", "r", lam=2.0)
+    names = sorted({u for u, _, _ in rows}) + sorted({i for _, i, _ in rows})
+    x = np.zeros((len(rows), len(names)))
+    for k, (u, i, _) in enumerate(rows):
+        x[k, names.index(u)] = x[k, names.index(i)] = 1
+    want = np.linalg.solve(x.T @ x + 2 * np.eye(len(names)), x.T @ (np.array([r for _, _, r in rows]) - mu))
+    got = {r[0]: r.b for r in users.unionByName(items.withColumnRenamed("item", "user")).collect()}
+    assert [got[n] for n in names] == pytest.approx(want, abs=1e-4)
+    # A step joins lists, not single pairs.
+    pairs = ratings.groupBy("user", "item").agg(F.count("r").cast("double").alias("c"), F.sum("r").alias("s"))
+    lists = bias_model._System(pairs, "user", "item", 2.0).lists
+    assert all(x.count() < pairs.count() / 2 for x in lists.values())
