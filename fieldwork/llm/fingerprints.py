@@ -106,11 +106,11 @@ class Words:
         return b" ".join(found.split()) if b"  " in found else found
 
 
-def text_runs(batches: Iterable[pd.DataFrame], column: str = "text") -> Iterator[pd.DataFrame]:
-    """The rows of ``batches`` in runs whose texts together are of bounded size."""
+def text_runs(batches: Iterable[pd.DataFrame], column: str = "text", size: int = RUN_BYTES) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in runs whose texts together have about ``size`` bytes at most."""
     for batch in batches:
         sizes = np.cumsum([len(t or b"") for t in batch[column]])
-        for _, run in batch.groupby(sizes // RUN_BYTES):
+        for _, run in batch.groupby(sizes // size):
             yield run.reset_index(drop=True)
 
 

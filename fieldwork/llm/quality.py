@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.fingerprints import Words, byte_table, mixed, text_runs
+from fieldwork.llm.fingerprints import RUN_BYTES, Words, byte_table, mixed, text_runs
 from fieldwork.llm.logistic import fit_logistic
 from fieldwork.session import RoundTables, setting
 
@@ -33,6 +33,8 @@ from fieldwork.session import RoundTables, setting
 LABELLED_DOCUMENTS = 20_000
 #: So many documents at a time are handed to Python, which bounds memory where texts are long.
 BATCH_DOCUMENTS = 1_000
+#: Word numbers are worked on in runs of so many bytes: each takes many times its own size while its terms are counted.
+WORD_BYTES = RUN_BYTES // 8
 ROUNDS = 4
 SURE = 0.95
 SOURCE_GROUPS = 8
@@ -97,7 +99,7 @@ class WordView:
     def log_odds(self, documents: pd.Series) -> np.ndarray:
         """Sums over terms, divided by the root of their number: neighbouring words are far from independent."""
         odds = [np.zeros(0)]
-        for run in text_runs([pd.DataFrame({"words": documents})], "words"):
+        for run in text_runs([pd.DataFrame({"words": documents})], "words", WORD_BYTES):
             found, doc = terms(list(run["words"]))
             n = np.bincount(doc, minlength=len(run))
             odds.append(np.bincount(doc, self.weights[found], len(run)) / np.sqrt(np.maximum(n, 1)))
@@ -135,7 +137,7 @@ def _fit_words(told: DataFrame) -> WordView:
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = np.zeros((2, TERMS), np.int64)
-        for run in text_runs(batches, "words"):
+        for run in text_runs(batches, "words", WORD_BYTES):
             found, doc = terms(list(run["words"]))
             good = (run["told"].to_numpy() == 1)[doc]
             n += [np.bincount(found[~good], minlength=TERMS), np.bincount(found[good], minlength=TERMS)]
@@ -183,15 +185,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
     views = rows.withColumn("text", F.col("text").cast("binary")).mapInPandas(_views, "y int, kept boolean, words binary, page array<double>")
     with setting(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_DOCUMENTS)):
         seen = tables.store("seen", views)
-    told = F.when(~F.col("kept"), F.col("y"))
-    for _ in range(rounds):
-        words = _fit_words(seen.select("words", told.alias("told")).where("told is not null"))
-        views = tables.store("views", seen.select("y", "kept", "page", _word_odds(words, F.col("words")).alias("odds")))
-        kept = views.where("kept").select("y", "page", "odds").toPandas()
-        y, by_words = kept["y"].to_numpy(float), kept["odds"].to_numpy()
-        page = _fit_page(views.select("page", _told(F.col("odds"), _curve(by_words, y), sure).alias("told")).where("told is not null"))
-        by_page = page.log_odds(np.stack(kept["page"]))
-        told = _told(_page_odds(page, F.col("page")), _curve(by_page, y), sure)
+        told = F.when(~F.col("kept"), F.col("y"))
+        for _ in range(rounds):
+            words = _fit_words(seen.select("words", told.alias("told")).where("told is not null"))
+            views = tables.store("views", seen.select("y", "kept", "page", _word_odds(words, F.col("words")).alias("odds")))
+            kept = views.where("kept").select("y", "page", "odds").toPandas()
+            y, by_words = kept["y"].to_numpy(float), kept["odds"].to_numpy()
+            page = _fit_page(views.select("page", _told(F.col("odds"), _curve(by_words, y), sure).alias("told")).where("told is not null"))
+            by_page = page.log_odds(np.stack(kept["page"]))
+            told = _told(_page_odds(page, F.col("page")), _curve(by_page, y), sure)
     tables.drop("views", "seen")
     return QualityModel(base, words, page, _curve(np.c_[by_words, by_page], y))
 
