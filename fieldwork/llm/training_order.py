@@ -7,13 +7,14 @@
 3. Permuted numbers are cut into equal ranges, one a shard. A task sorts its range and writes one file
    of sequences of equal size, so sequence n of a shard starts at byte n * stride.
 
-Texts are encoded once and token ids are shuffled once. A shard appears under its name only
+Texts are encoded once and token ids are shuffled once, compressed and without filling. A shard appears under its name only
 when complete, so tasks can be repeated at any time.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -48,6 +49,17 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """A sequence as it is shuffled: one pass of light compression takes more off token ids than the shuffle's own."""
+    return zlib.compress(tokens.tobytes(), 1)
+
+
+def filled(data: bytes, end: bytes) -> bytes:
+    """The bytes of a :func:`packed` sequence, filled up from ``end``, a whole sequence of end tokens."""
+    tokens = zlib.decompress(data)
+    return tokens + end[len(tokens):]
+
+
 def write_in_training_order(docs: DataFrame, encoder: Encoder, folder: str, end_token: int, key: int = 1, length: int = LENGTH,
                             shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Write the token ids of ``docs`` to ``folder``/shard-<n>.bin and tell where each sequence is.
@@ -62,6 +74,7 @@ def write_in_training_order(docs: DataFrame, encoder: Encoder, folder: str, end_
     kind = np.dtype("<u2" if end_token < 1 << 16 else "<u4")
     tasks = max(1, docs.select(F.spark_partition_id().alias("p")).agg(F.max("p")).first()[0] or 0) + 1
     size = tasks * TASK_NUMBERS
+    end = np.full(length, end_token, kind).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() % tasks * TASK_NUMBERS
@@ -69,10 +82,8 @@ def write_in_training_order(docs: DataFrame, encoder: Encoder, folder: str, end_
             for i in range(0, len(batch), 512):
                 ids, rows = batch["doc_id"].iloc[i:i + 512], []
                 for doc_id, tokens in zip(ids, encoder(batch["text"].iloc[i:i + 512].fillna("").tolist())):
-                    n = len(tokens) // length + 1
-                    filled = np.full(n * length, end_token, kind)
-                    filled[:len(tokens)] = tokens
-                    rows += [(doc_id, p, min(length, len(tokens) - p * length), filled[p * length:(p + 1) * length].tobytes()) for p in range(n)]
+                    parts = [tokens[at:at + length].astype(kind) for at in range(0, len(tokens) + 1, length)]
+                    rows += [(doc_id, p, len(part), packed(part)) for p, part in enumerate(parts)]
                 out = pd.DataFrame(rows, columns=["doc_id", "part", "tokens", "data"])
                 out["at"] = permute(np.arange(number, number + len(out)), size, key)
                 number += len(out)
@@ -87,7 +98,7 @@ def write_in_training_order(docs: DataFrame, encoder: Encoder, folder: str, end_
             if file is None:
                 store.create_dir(root, recursive=True)
                 file, shard = store.open_output_stream(part), int(batch["shard"].iloc[0])
-            file.write(b"".join(batch["data"]))
+            file.write(b"".join([filled(data, end) for data in batch["data"]]))
             yield batch[["doc_id", "part", "tokens", "shard"]].assign(place=np.arange(place, place + len(batch)))
             place += len(batch)
         if file is not None:

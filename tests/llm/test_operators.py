@@ -331,3 +331,12 @@ def test_training_shards_hold_every_token(spark):
         assert (tokens[r["tokens"]:] == encoder.end_token).all()
         parts[r["doc_id"], r["part"]] = bytes(tokens[:r["tokens"]].tolist())
     assert [b"".join(parts[k] for k in sorted(parts) if k[0] == i).decode() for i in range(5)] == [t or "" for t in texts]
+
+
+def test_sequences_are_shuffled_compressed():
+    tokens = np.tile(np.arange(500, 600, dtype="<u2"), 6)
+    end = np.full(1_024, 9, "<u2").tobytes()
+    data = training_order.packed(tokens)
+    assert len(data) < tokens.nbytes / 2
+    assert training_order.filled(data, end) == tokens.tobytes() + end[tokens.nbytes:]
+    assert training_order.filled(training_order.packed(tokens[:0]), end) == end
