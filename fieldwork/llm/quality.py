@@ -121,6 +121,11 @@ class PageView:
     def log_odds(self, x: np.ndarray) -> np.ndarray:
         return x @ self.weights + self.constant
 
+    def odds(self, features: Column) -> Column:
+        """:meth:`log_odds` of a stored array without Python: a task that counts words then needs one Python process, not two."""
+        weights = F.array(*[F.lit(float(w)) for w in self.weights])
+        return F.aggregate(F.zip_with(features, weights, lambda x, w: x * w), F.lit(float(self.constant)), lambda total, x: total + x)
+
 
 @dataclass
 class QualityModel:
@@ -193,7 +198,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: s
             y, by_words = kept["y"].to_numpy(float), kept["odds"].to_numpy()
             page = _fit_page(views.select("page", _told(F.col("odds"), _curve(by_words, y), sure).alias("told")).where("told is not null"))
             by_page = page.log_odds(np.stack(kept["page"]))
-            told = _told(_page_odds(page, F.col("page")), _curve(by_page, y), sure)
+            told = _told(page.odds(F.col("page")), _curve(by_page, y), sure)
     tables.drop("views", "seen")
     return QualityModel(base, words, page, _curve(np.c_[by_words, by_page], y))
 
@@ -205,14 +210,6 @@ def _views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"y": run["y"].astype("Int32"), "kept": run["kept"].astype("boolean"), "words": word_numbers(list(run["text"])), "page": list(page)})
 
 
-def _page_odds(page: PageView, features: Column) -> Column:
-    @F.pandas_udf("double")
-    def odds(found: pd.Series) -> pd.Series:
-        return pd.Series(page.log_odds(np.stack(found)) if len(found) else [], dtype=float)
-
-    return odds(features)
-
-
 def _word_odds(words: WordView, numbers: Column) -> Column:
     @F.pandas_udf("double")
     def odds(found: pd.Series) -> pd.Series:

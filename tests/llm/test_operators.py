@@ -313,6 +313,14 @@ def test_quality_knows_words(spark):
     assert len(got) == 200 and all((x["q"] > 0.5) == (x["doc_id"] % 2 == 1) for x in got)
 
 
+def test_page_odds_take_no_python_process(spark):
+    page = quality.PageView(np.array([0.5, -2.0, 3.0]), 0.25)
+    rows = spark.createDataFrame([([1.0, 2.0, 3.0],), ([0.0, 0.0, 0.0],)], "page array<double>")
+    got = rows.select("page", page.odds(F.col("page")).alias("odds"))
+    assert "Python" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [x["odds"] for x in got.collect()] == pytest.approx(page.log_odds(np.array([x["page"] for x in rows.collect()])).tolist())
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 1000, 65_537])
 def test_permutation(size):
     got = training_order.permute(np.arange(size), size, key=3)
