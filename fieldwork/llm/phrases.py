@@ -3,8 +3,8 @@
 1. Rabin-Karp fingerprints number all words and pairs of words, and their counts are summed by fingerprint. Only fingerprints
    travel, so nothing is spelled out for the many phrases that are rare.
 2. The same for longer phrases, but for those that hold a rare pair: they are rare themselves.
-3. Where a fingerprint is frequent, the text itself is looked up and counted. That settles collisions, and gives
-   each phrase a pointer to a document that has it.
+3. With its count, a fingerprint carries a pointer to one small group of documents. Frequent phrases are spelled out from there.
+4. It also carries a second hash. Where that differs between occurrences, phrases collide: they are counted again by their text.
 
 A phrase scores how many times more often it occurs than its two parts would meet by chance, at the cut where
 that is least. Phrases that nearly always are part of a longer one are left out.
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldwork.llm.fingerprints import KeyFilter, Words, byte_table, count_keys, mixed, text_runs
+from fieldwork.llm.fingerprints import KeyFilter, Words, byte_table, mixed, text_runs
 from fieldwork.operators.ranking import top_n_per_group
 from fieldwork.session import cut_lineage
 
@@ -31,6 +31,8 @@ PART_PERCENT = 100
 BEST = 2000
 #: The best phrases of a language are first sought in so many groups.
 GROUPS = 256
+#: Documents fall into groups by so many bits of a hash.
+GROUP_BITS = 16
 #: A task hands its phrases on when it holds so many.
 HELD_PHRASES = 500_000
 
@@ -49,11 +51,44 @@ def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, Word
         yield rows, Words.of(list(rows["text"]), _TABLE), rows["lang"].map(salts).to_numpy(np.uint64)
 
 
+def _marks(words: Words, salts: np.ndarray, groups: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A second, short hash of each phrase of ``size`` words that starts ``at``, above the group of its document, in one number of 32 bits."""
+    text = words.text[at]
+    check = salts[text]
+    for i in range(size):
+        check = mixed(check ^ words.hashes[at + i])
+    return ((check >> np.uint64(48) << np.uint64(GROUP_BITS)) | groups[text]).astype(np.uint32).view(np.int32)
+
+
+def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], held: int = 1 << 21) -> Iterator[pd.DataFrame]:
+    """``key, n, low, high`` of keys with marks: occurrences, least and greatest mark, taken over at least ``held`` keys at a time."""
+    taken, size = [], 0
+
+    def counted() -> pd.DataFrame:
+        keys, marks = (np.concatenate(x) for x in zip(*taken))
+        taken.clear()
+        order = np.argsort(keys)
+        keys, marks = keys[order], marks[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        return pd.DataFrame({"key": keys[first].view(np.int64), "n": np.diff(np.r_[first, len(keys)]),
+                             "low": np.minimum.reduceat(marks, first), "high": np.maximum.reduceat(marks, first)})
+
+    for keys, marks in found:
+        taken.append((keys, marks))
+        size += len(keys)
+        if size >= held:
+            yield counted()
+            size = 0
+    if size:
+        yield counted()
+
+
 def _frequent(texts: DataFrame, sizes: range, least: int, pairs: KeyFilter | None = None) -> DataFrame:
-    """``key, n`` of phrases of ``sizes`` words that occur ``least`` times, given the frequent ``pairs``."""
+    """``key, n, low, high`` of phrases of ``sizes`` words that occur ``least`` times, given the frequent ``pairs``."""
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
-        for _, words, salts in _texts(batches):
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, words, salts in _texts(batches):
+            groups = rows["group"].to_numpy(np.uint64)
             if pairs is not None:
                 keys, whole = _keys(words, salts, 2)
                 known = whole & pairs.has(keys)
@@ -62,10 +97,43 @@ def _frequent(texts: DataFrame, sizes: range, least: int, pairs: KeyFilter | Non
                 if pairs is not None:
                     for i in range(size - 1):
                         whole = whole & known[i:i + len(whole)]
-                yield keys[whole]
+                at = np.flatnonzero(whole)
+                yield keys[at], _marks(words, salts, groups, at, size)
+
+    counts = texts.mapInPandas(lambda batches: _counted(found(batches)), "key bigint, n bigint, low int, high int").groupBy("key").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return cut_lineage(counts.where(F.col("n") >= least), "frequent-keys")
+
+
+def _places(counts: DataFrame) -> KeyFilter:
+    """The keys of ``counts``, each for the least group of documents that has it."""
+    group = F.col("low").bitwiseAND(F.lit((1 << GROUP_BITS) - 1)).cast("bigint")
+    return KeyFilter.of(counts.select(F.col("key").bitwiseXOR(group).bitwiseXOR(F.shiftleft(group, 20)).bitwiseXOR(F.shiftleft(group, 40)).alias("key")))
+
+
+def _pointed(texts: DataFrame, places: KeyFilter, sizes: range) -> DataFrame:
+    """``key, low, lang, size, phrase, words, doc_id``: each phrase where ``places`` has its key in the document's group, and with size 0 the number of words.
+
+    Few documents share a group, so a phrase is spelled out about once, however many tasks and documents have it.
+    """
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, words, salts in _texts(batches):
+            groups = rows["group"].to_numpy(np.uint64)
+            spread = groups ^ groups << np.uint64(20) ^ groups << np.uint64(40)
+            langs, docs = rows["lang"].tolist(), rows["doc_id"].tolist()
+            n = np.bincount(words.text, minlength=len(rows))
+            out = {(0, 0, lang, 0, b""): (int(total), None) for lang, total in pd.Series(n).groupby(rows["lang"]).sum().items()}
+            for size in sizes:
+                keys, whole = _keys(words, salts, size)
+                at = np.flatnonzero(whole & places.has(keys ^ spread[words.text[:len(keys)]]))
+                for i, key, mark in zip(at.tolist(), keys[at].view(np.int64).tolist(), _marks(words, salts, groups, at, size).tolist()):
+                    text = words.text[i]
+                    out.setdefault((key, mark, langs[text], size, words.spell(i, size)), (0, docs[text]))
+            yield pd.DataFrame([(*place, phrase.decode("utf-8", "replace"), total, doc) for (*place, phrase), (total, doc) in out.items()],
+                               columns=["key", "low", "lang", "size", "phrase", "words", "doc_id"]).astype({"doc_id": object})
 
-    return cut_lineage(texts.mapInPandas(lambda batches: count_keys(found(batches)), "key bigint, n bigint").groupBy("key").agg(
-        F.sum("n").alias("n")).where(F.col("n") >= least), "frequent-keys")
+    return texts.mapInPandas(found, "key bigint, low int, lang string, size int, phrase string, words bigint, doc_id string")
 
 
 def _occurrences(keys: np.ndarray, at: np.ndarray, size: int, ids: np.ndarray, langs: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -83,8 +151,8 @@ def _occurrences(keys: np.ndarray, at: np.ndarray, size: int, ids: np.ndarray, l
     yield from ((i, 1) for i in at[~same].tolist())
 
 
-def _spelled(texts: DataFrame, frequent: KeyFilter, sizes: range) -> DataFrame:
-    """``lang, size, phrase, n, doc_id`` for the phrases in ``frequent``, and with size 0 the number of all words."""
+def _recounted(texts: DataFrame, collided: KeyFilter, sizes: range) -> DataFrame:
+    """``lang, size, phrase, n, doc_id`` for the phrases in ``collided``, counted by their text."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[tuple, list] = {}
@@ -98,11 +166,9 @@ def _spelled(texts: DataFrame, frequent: KeyFilter, sizes: range) -> DataFrame:
             ids = pd.factorize(np.array(words.data.split(), dtype=object))[0]
             codes, langs = pd.factorize(rows["lang"])
             codes, docs = codes[words.text], rows["doc_id"].tolist()
-            for code, n in enumerate(np.bincount(codes, minlength=len(langs)).tolist()):
-                held.setdefault((langs[code], 0, b""), [0, None])[0] += n
             for size in sizes:
                 keys, whole = _keys(words, salts, size)
-                for i, n in _occurrences(keys, np.flatnonzero(whole & frequent.has(keys)), size, ids, codes):
+                for i, n in _occurrences(keys, np.flatnonzero(whole & collided.has(keys)), size, ids, codes):
                     held.setdefault((langs[codes[i]], size, words.spell(i, size)), [0, docs[words.text[i]]])[0] += n
             if len(held) > HELD_PHRASES:
                 yield taken()
@@ -121,11 +187,20 @@ def frequent_phrases(docs: DataFrame, most_words: int = MOST_WORDS, least: int =
     the language. A NULL text has none, and a NULL language is ``und``.
     """
     texts = docs.select(F.col(id_col).cast("string").alias("doc_id"), F.col(text_col).cast("binary").alias("text"),
-                        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang")).where("text is not null")
+                        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang")).where("text is not null").withColumn(
+        "group", F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << GROUP_BITS) - 1)))
     short = _frequent(texts, range(1, 3), least)
     long = _frequent(texts, range(3, most_words + 1), least, KeyFilter.of(short))
-    spelled = _spelled(texts, KeyFilter.of(short.unionByName(long)), range(1, most_words + 1))
-    return cut_lineage(spelled.where((F.col("n") >= least) | (F.col("size") == 0)), "frequent-phrases")
+    sizes = range(1, most_words + 1)
+    found = short.unionByName(long).groupBy("key").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+    same = F.shiftright("low", GROUP_BITS) == F.shiftright("high", GROUP_BITS)
+    counts, collided = found.where(same), found.where(~same)
+    spelled = _pointed(texts, _places(counts), sizes).join(counts.select("key", "low", "n"), ["key", "low"], "left").where("n is not null or size = 0").groupBy(
+        "lang", "size", "phrase").agg(F.when(F.col("size") == 0, F.sum("words")).otherwise(F.max("n")).alias("n"), F.min("doc_id").alias("doc_id"))
+    if not collided.isEmpty():
+        again = _recounted(texts, KeyFilter.of(collided), sizes).where(F.col("n") >= least)
+        spelled = spelled.unionByName(again).dropDuplicates(["lang", "size", "phrase"])
+    return cut_lineage(spelled, "frequent-phrases")
 
 
 def collocations(phrases: DataFrame, best: int = BEST, part_percent: int = PART_PERCENT) -> DataFrame:

@@ -110,6 +110,16 @@ def test_collocations_match_brute_force(spark, best):
     assert phrases.collocations(phrases.frequent_phrases(table(spark, texts).limit(0))).collect() == []
 
 
+def test_phrases_are_spelled_out_about_once(spark):
+    """However many tasks have a phrase. The texts are made up for the test."""
+    texts = table(spark, ["one two three four"] * 4_000).repartition(40).selectExpr(
+        "cast(doc_id as string) as doc_id", "cast(text as binary) as text", "'en' as lang", "xxhash64(doc_id) & 65535 as group")
+    counts = phrases._frequent(texts, range(1, 5), 100)
+    rows = phrases._pointed(texts, phrases._places(counts), range(1, 5)).where("size > 0").collect()
+    assert {x["phrase"] for x in rows} == {"one", "two", "three", "four", "one two", "two three", "three four", "one two three", "two three four", "one two three four"}
+    assert len(rows) < 20
+
+
 def test_benchmark_overlap_matches_brute_force(spark):
     r = random.Random(9)
     words = [*"abcdefghij", "É", "漢字", "x1"]
