@@ -33,6 +33,8 @@ BEST = 2000
 GROUPS = 256
 #: Documents fall into groups by so many bits of a hash.
 GROUP_BITS = 16
+#: Counted keys are handed to Spark so many at a time.
+SENT_KEYS = 1 << 17
 #: A task hands its phrases on when it holds so many.
 HELD_PHRASES = 500_000
 
@@ -64,23 +66,25 @@ def _counted(found: Iterator[tuple[np.ndarray, np.ndarray]], held: int = 1 << 21
     """``key, n, low, high`` of keys with marks: occurrences, least and greatest mark, taken over at least ``held`` keys at a time."""
     taken, size = [], 0
 
-    def counted() -> pd.DataFrame:
+    def counted() -> Iterator[pd.DataFrame]:
         keys, marks = (np.concatenate(x) for x in zip(*taken))
         taken.clear()
         order = np.argsort(keys)
         keys, marks = keys[order], marks[order]
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        return pd.DataFrame({"key": keys[first].view(np.int64), "n": np.diff(np.r_[first, len(keys)]),
-                             "low": np.minimum.reduceat(marks, first), "high": np.maximum.reduceat(marks, first)})
+        out = pd.DataFrame({"key": keys[first].view(np.int64), "n": np.diff(np.r_[first, len(keys)]),
+                            "low": np.minimum.reduceat(marks, first), "high": np.maximum.reduceat(marks, first)})
+        # Spark holds a whole batch outside its heap, so batches are small.
+        return (out[i:i + SENT_KEYS] for i in range(0, len(out), SENT_KEYS))
 
     for keys, marks in found:
         taken.append((keys, marks))
         size += len(keys)
         if size >= held:
-            yield counted()
+            yield from counted()
             size = 0
     if size:
-        yield counted()
+        yield from counted()
 
 
 def _frequent(texts: DataFrame, sizes: range, least: int, pairs: KeyFilter | None = None) -> DataFrame:
